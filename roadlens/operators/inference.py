@@ -169,9 +169,8 @@ def poisson_fit(df: DataFrame, col: str, k_max: int = 9) -> DataFrame:
     k = F.col("k")
     pmf = F.exp(-F.col("lam") + k * F.log(F.col("lam")) - log_factorial(k))
     pmf = F.when(F.col("lam") == 0, F.when(k == 0, F.lit(1.0)).otherwise(F.lit(0.0))).otherwise(pmf)
-    return lam.select(F.explode(F.sequence(F.lit(0), F.lit(k_max))).cast("bigint").alias("k"), "lam").select(
-        "k", F.col("lam").alias("lambda"), pmf.alias("pmf")
-    )
+    ks = lam.select(F.explode(F.sequence(F.lit(0), F.lit(k_max))).alias("k"), "lam")
+    return ks.select(k.cast("bigint").alias("k"), F.col("lam").alias("lambda"), pmf.alias("pmf"))
 
 
 def binomial_fit(df: DataFrame, flag: str, trials: int = 10) -> DataFrame:
@@ -183,6 +182,5 @@ def binomial_fit(df: DataFrame, flag: str, trials: int = 10) -> DataFrame:
     choose = F.exp(log_factorial(F.lit(trials)) - log_factorial(k) - log_factorial(F.lit(trials) - k))
     p = F.col("p")
     pmf = choose * F.pow(p, k) * F.pow(1.0 - p, F.lit(trials) - k)
-    return share.select(F.explode(F.sequence(F.lit(0), F.lit(trials))).cast("bigint").alias("k"), "p").select(
-        "k", "p", pmf.alias("pmf")
-    )
+    ks = share.select(F.explode(F.sequence(F.lit(0), F.lit(trials))).alias("k"), "p")
+    return ks.select(k.cast("bigint").alias("k"), "p", pmf.alias("pmf"))
