@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,12 @@ from ..operators.star import (
     mart_risk_factors,
     mart_severity_summary,
 )
-from ..sources import publish_view
+from ..operators.suite import run_suite
+from ..sources import publish_view, replace_table, work_dir
 from . import common
 
+_LOG = logging.getLogger(__name__)
+
 
 def staged_crashes(spark: SparkSession, base: str) -> DataFrame:
     """Typed, cleaned crash rows, published as the view ``stg_traffic_crashes``."""
@@ -129,3 +134,86 @@ def raw_null_blank_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def raw_schema_report(spark: SparkSession, base: str) -> DataFrame:
     return Q.schema_report(common.raw(spark, base))
+
+
+def approx_distinct_crash_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and HyperLogLog++ distinct-id estimate per crash year (1% relative std. error).
+
+    Constant memory per group, so it stays cheap at any scale.
+    """
+    stg = common.staged(spark, base)
+    return stg.groupBy(F.col("crash_year")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.approx_count_distinct("crash_record_id", rsd=0.01).cast("bigint").alias("approx_distinct_ids"),
+    )
+
+
+def curated_tables(staged: DataFrame) -> dict[str, DataFrame]:
+    """The staged view and every table built from it, keyed by suite table name."""
+    fact = build_fact(staged)
+    return {
+        "staged": staged,
+        "dim_date": dim_date(staged),
+        "dim_weather": dim_weather(staged),
+        "dim_lighting": dim_lighting(staged),
+        "dim_severity": dim_severity(staged),
+        "fact": fact,
+        "mart_daily": mart_crashes_daily(fact),
+        "mart_risk": mart_risk_factors(staged),
+        "mart_severity": mart_severity_summary(fact),
+    }
+
+
+def quality_suite(spark: SparkSession, base: str) -> DataFrame:
+    """All 80 data tests over the raw, staged and curated tables: failing rows and pass flag."""
+    tables = curated_tables(common.staged(spark, base))
+    tables["raw"] = common.raw(spark, base)
+    return run_suite(tables)
+
+
+# Output names of the built objects, in build order.
+BUILT_NAMES = {
+    "staged": "staged_crashes",
+    "dim_date": "dim_date",
+    "dim_weather": "dim_weather",
+    "dim_lighting": "dim_lighting",
+    "dim_severity": "dim_severity",
+    "fact": "fact_crashes",
+    "mart_daily": "mart_crashes_daily",
+    "mart_risk": "mart_risk_factors",
+    "mart_severity": "mart_severity_summary",
+}
+
+
+def build_star_schema(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Full curated build: staged view, dimensions, fact and marts, then the tests.
+
+    Each table is written as a new committed version under ``target`` (by
+    default the session's shared work folder), so a failed step leaves the
+    previous versions readable. Marts are built from the stored fact and
+    dimensions, which cuts the lineage. The test results are stored next to
+    the tables; returns one row per built object with its row count.
+    """
+    root = target or f"{work_dir(spark)}/roadlens/warehouse"
+    staged = publish_view(common.staged(spark, base), "stg_traffic_crashes")
+    built = curated_tables(staged)
+    stored: dict[str, DataFrame] = {"staged": staged}
+    for name in ("dim_date", "dim_weather", "dim_lighting", "dim_severity", "fact"):
+        path = replace_table(built[name], f"{root}/{BUILT_NAMES[name]}")
+        stored[name] = spark.read.parquet(path)
+    fact = stored["fact"]
+    marts = {
+        "mart_daily": mart_crashes_daily(fact),
+        "mart_risk": mart_risk_factors(staged),
+        "mart_severity": mart_severity_summary(fact),
+    }
+    for name, df in marts.items():
+        stored[name] = spark.read.parquet(replace_table(df, f"{root}/{BUILT_NAMES[name]}"))
+    suite_input = dict(stored)
+    suite_input["raw"] = common.raw(spark, base)
+    results = spark.read.parquet(replace_table(run_suite(suite_input), f"{root}/quality_suite"))
+    failed = [r["test_name"] for r in results.where(~F.col("passed")).select("test_name").collect()]
+    if failed:
+        _LOG.warning("quality tests failing after build: %s", ", ".join(sorted(failed)))
+    counts = [(BUILT_NAMES[k], stored[k].count()) for k in BUILT_NAMES]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -45,25 +45,28 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``files`` holds one row per file with ``accepted``, ``first_bad_line`` and
     ``records``.
     """
+    # A trailing carriage return and a leading byte-order mark are not content.
+    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^﻿", "")).otherwise(text)
     # Repeated deliveries of the same line count once; two different texts for
     # one line number make the file unreadable.
-    dedup = lines.groupBy("file_name", "line_no").agg(
-        F.min("line").alias("line"), (F.count_distinct("line") > 1).alias("conflict")
-    )
-    body = dedup.where(F.col("line_no") > 1).withColumn(
-        "text", F.regexp_replace(F.col("line"), r"\r$", "")
+    dedup = lines.select("file_name", "line_no", text.alias("text")).groupBy("file_name", "line_no").agg(
+        F.min("text").alias("text"), (F.count_distinct("text") > 1).alias("conflict")
     )
+    body = dedup.where(F.col("line_no") > 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("text")), F.lit(_FIELD_AFTER_COMMA), 1)
     shaped = body.withColumns(
         {
             "well_formed": F.col("text").rlike(_RECORD),
-            "fields": F.regexp_extract_all(F.concat(F.lit(","), F.col("text")), F.lit(_FIELD_AFTER_COMMA), 1),
+            # Field texts, unquoted once as an array so later steps only index it.
+            "fields": F.transform(fields, _unquote),
         }
     )
     n = len(RAW_COLUMNS)
     values = {}
     typed_ok = F.col("well_formed") & (F.size("fields") == n)
     for i, (name, kind, _, _) in enumerate(RAW_COLUMNS):
-        v = _unquote(F.col("fields")[i])
+        v = F.col("fields")[i]
         values[name] = v
         if kind == "bigint":
             typed_ok = typed_ok & (v.isNull() | (v.rlike(_BIGINT) & v.try_cast("bigint").isNotNull()))
