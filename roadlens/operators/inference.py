@@ -115,10 +115,10 @@ def wilson_bounds(n: Column, cases: Column, z: float = Z_95) -> tuple[Column, Co
     n = n.cast("double")
     p = safe_divide(cases, n)
     z2 = z * z
-    centre = p + z2 / (2.0 * n)
-    half = z * F.sqrt(p * (1.0 - p) / n + z2 / (4.0 * n * n))
-    denom = 1.0 + z2 / n
-    return p, (centre - half) / denom, (centre + half) / denom
+    centre = p + safe_divide(F.lit(z2), 2.0 * n)
+    half = z * F.sqrt(safe_divide(p * (1.0 - p), n) + safe_divide(F.lit(z2), 4.0 * n * n))
+    denom = 1.0 + safe_divide(F.lit(z2), n)
+    return p, safe_divide(centre - half, denom), safe_divide(centre + half, denom)
 
 
 def wilson_intervals(counts: DataFrame, z: float = Z_95) -> DataFrame:

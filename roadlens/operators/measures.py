@@ -34,7 +34,10 @@ def _base_aggs() -> dict[str, Column]:
     }
 
 
-BASE_MEASURES = list(_base_aggs().keys())
+BASE_MEASURES = [
+    "total_crashes", "total_injuries", "total_fatal_injuries", "injury_crashes", "fatal_crashes",
+    "severe_or_fatal_crashes", "mapped_crashes", "mapped_injury_crashes", "mapped_fatal_crashes",
+]
 
 
 def ratio_measures() -> dict[str, Column]:
@@ -187,14 +190,13 @@ def grid_hotspots(star: DataFrame) -> DataFrame:
     )
 
 
-# Slicer name -> star column and how its member is written as text.
-SLICER_MEMBERS = {
-    "year": F.col("year").cast("string"),
-    "quarter": F.col("quarter").cast("string"),
-    "weather_group": F.col("weather_group"),
-    "lighting_group": F.col("lighting_group"),
-    "severity_group": F.col("severity_group"),
-}
+# Slicers and the star column each one selects on; members are compared as text.
+SLICERS = ["year", "quarter", "weather_group", "lighting_group", "severity_group"]
+
+
+def slicer_member(slicer: str) -> Column:
+    """The star's member of a slicer as text (years and quarters as decimal digits)."""
+    return F.col(slicer).cast("string")
 
 
 def render_views(star: DataFrame, views: DataFrame, filters: DataFrame) -> DataFrame:
@@ -208,8 +210,8 @@ def render_views(star: DataFrame, views: DataFrame, filters: DataFrame) -> DataF
     satisfies; a cell passes a view when it satisfies all the view's slicers.
     Only matching pairs are produced, never the full view × cell product.
     """
-    slicers = list(SLICER_MEMBERS)
-    cells = star.groupBy(*[SLICER_MEMBERS[s].alias(s) for s in slicers]).agg(
+    slicers = list(SLICERS)
+    cells = star.groupBy(*[slicer_member(s).alias(s) for s in slicers]).agg(
         *[c.alias(n) for n, c in _base_aggs().items()]
     )
     cells = cells.withColumn("cell_id", F.xxhash64(*slicers))

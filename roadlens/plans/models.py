@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import safe_divide
 from ..operators import modeling as ML
 from ..sources import read_table, replace_table, work_dir
 from . import common
@@ -155,7 +156,7 @@ def train_outcome_models(spark: SparkSession, base: str) -> DataFrame:
             F.count(F.lit(1)).alias("__n"),
         )
         sizes = s if sizes is None else sizes.unionByName(s)
-    sizes = sizes.withColumn("prevalence", F.col("positives") / F.col("__n")).drop("__n")
+    sizes = sizes.withColumn("prevalence", safe_divide("positives", "__n")).drop("__n")
     return (
         sizes.join(ML.roc_auc(scores), "outcome", "left")
         .join(ML.average_precision(scores), "outcome", "left")

@@ -1,3 +1,5 @@
 """DuckDB SQL stating what some jobs return, used by the tests as independent oracles."""
 
-ORACLE_SQL: dict[str, str] = {}
+from .reference_sql import ORACLE_SQL
+
+__all__ = ["ORACLE_SQL"]

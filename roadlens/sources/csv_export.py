@@ -66,7 +66,7 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     values = {}
     typed_ok = F.col("well_formed") & (F.size("fields") == n)
     for i, (name, kind, _, _) in enumerate(RAW_COLUMNS):
-        v = F.col("fields")[i]
+        v = F.get(F.col("fields"), i)  # NULL past the end of a short record
         values[name] = v
         if kind == "bigint":
             typed_ok = typed_ok & (v.isNull() | (v.rlike(_BIGINT) & v.try_cast("bigint").isNotNull()))
