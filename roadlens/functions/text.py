@@ -7,9 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space (tabs and no-break spaces included);
-# Spark's own trim() only strips ASCII spaces.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab to carriage return, space, next line,
+# no-break space, ogham space mark, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -17,8 +22,12 @@ def _col(c: Column | str) -> Column:
 
 
 def unicode_trim(c: Column | str) -> Column:
-    """Trim Unicode white space from both ends, keeping case and inner spaces."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Trim Unicode white space from both ends, keeping case and inner spaces.
+
+    Spark's plain ``trim`` strips only ASCII spaces; ``btrim`` with the full
+    white-space set does the job without a regular expression.
+    """
+    return F.btrim(_col(c), F.lit(UNICODE_WHITE_SPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -199,44 +199,55 @@ def slicer_member(slicer: str) -> Column:
     return F.col(slicer).cast("string")
 
 
+# Member text of a slicer that a view does not use: it stands for "any member".
+ANY_MEMBER = "*"
+
+
 def render_views(star: DataFrame, views: DataFrame, filters: DataFrame) -> DataFrame:
     """Measures of every view under its own slicer selections.
 
-    The star is first reduced to additive measure cells, one per combination
-    of slicer members (bounded by the member domains, not by the data). Each
-    cell is unpivoted into (slicer, member) pairs plus a catch-all pair that
-    unfiltered views select. Equi-joining those pairs with the views' distinct
-    selections yields, per (view, cell), the number of slicers the cell
-    satisfies; a cell passes a view when it satisfies all the view's slicers.
-    Only matching pairs are produced, never the full view × cell product.
+    1. The star is reduced to additive measure cells, one per combination of
+       slicer members: bounded by the member domains, not by the data.
+    2. A cube over those cells adds every roll-up, with ANY_MEMBER standing
+       for a slicer that is summed over (still bounded by the domains).
+    3. Each view's selection becomes the product of its selected values per
+       slicer, with ANY_MEMBER for unused slicers: one key per combination.
+    4. An equi-join of those keys with the cube picks exactly the rows the
+       view needs; summing them per view gives its measures.
+    Only the view's own combinations are produced, never a view × cell product,
+    and fact rows are aggregated once for all views.
     """
     slicers = list(SLICERS)
     cells = star.groupBy(*[slicer_member(s).alias(s) for s in slicers]).agg(
         *[c.alias(n) for n, c in _base_aggs().items()]
     )
-    cells = cells.withColumn("cell_id", F.xxhash64(*slicers))
-    pairs = F.array(
-        *[F.struct(F.lit(s).alias("slicer"), F.col(s).alias("member")) for s in slicers],
-        F.struct(F.lit("*").alias("slicer"), F.lit("*").alias("member")),
+    cube = cells.cube(*slicers).agg(
+        *[F.sum(m).alias(m) for m in BASE_MEASURES],
+        *[F.grouping(s).alias(f"__g_{s}") for s in slicers],
+    )
+    # A rolled-up slicer reads ANY_MEMBER; a NULL member (no date) stays NULL and never matches.
+    cube = cube.select(
+        *[F.when(F.col(f"__g_{s}") == 1, F.lit(ANY_MEMBER)).otherwise(F.col(s)).alias(s) for s in slicers],
+        *BASE_MEASURES,
     )
-    cell_members = cells.select("cell_id", *slicers, F.inline(pairs)).where(F.col("member").isNotNull())
 
     known = views.select("view_id")
     selected = filters.select("view_id", "slicer", "value").distinct().join(known, "view_id", "left_semi")
-    used = selected.groupBy("view_id").agg(F.count_distinct("slicer").alias("slicers_used"))
-    unfiltered = known.join(used, "view_id", "left_anti").select(
-        "view_id", F.lit("*").alias("slicer"), F.lit("*").alias("value")
+    chosen = selected.groupBy("view_id").pivot("slicer", slicers).agg(F.collect_set("value"))
+    keys = known.join(chosen, "view_id", "left").select(
+        "view_id",
+        *[
+            # An unused slicer pivots to NULL or an empty list: it selects any member.
+            F.when(F.coalesce(F.size(s), F.lit(0)) > 0, F.col(s)).otherwise(F.array(F.lit(ANY_MEMBER))).alias(s)
+            if s in chosen.columns
+            else F.array(F.lit(ANY_MEMBER)).alias(s)
+            for s in slicers
+        ],
     )
-    wanted = selected.unionByName(unfiltered)
-    matches = wanted.join(
-        cell_members,
-        (wanted.slicer == cell_members.slicer) & (wanted.value == cell_members.member),
-    ).select("view_id", "cell_id", wanted.slicer)
-    per_cell = matches.groupBy("view_id", "cell_id").agg(F.count_distinct("slicer").alias("satisfied"))
-    need = used.unionByName(unfiltered.select("view_id", F.lit(1).cast("bigint").alias("slicers_used")))
-    passing = per_cell.join(need, "view_id").where(F.col("satisfied") == F.col("slicers_used"))
-    joined = passing.join(cells.select("cell_id", *BASE_MEASURES), "cell_id")
-    per_view = sum_measures(joined, ["view_id"])
+    for s in slicers:
+        keys = keys.withColumn(s, F.explode(s))
+    picked = keys.join(cube, slicers)
+    per_view = sum_measures(picked, ["view_id"])
     out = views.select("view_id", "page").join(per_view, "view_id", "left")
     zero = {m: F.coalesce(F.col(m), F.lit(0)).cast(per_view.schema[m].dataType) for m in BASE_MEASURES}
     return with_ratios(out.withColumns(zero))

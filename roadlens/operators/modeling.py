@@ -227,8 +227,12 @@ def probability(z: Column) -> Column:
 # ------------------------------------------------------------------ evaluation
 
 def _score_buckets(scores: DataFrame, part: Sequence[str], score: str = "probability") -> DataFrame:
-    """Distinct scores per partition with positives/negatives and exclusive cumulative
-    counts above each score, computed with a two-level (bucket, then within-bucket) sum."""
+    """Distinct scores per partition with their positives and negatives, the counts
+    strictly above each score and the number of distinct scores above it.
+
+    Two levels: per-bucket totals (at most 2^16 buckets per partition) give
+    each bucket's offset, and a window inside each bucket adds the rest.
+    """
     n_buckets = 1 << BUCKET_BITS
     per_score = scores.groupBy(*part, score).agg(
         count_true(F.col("label") == 1).alias("pos"), count_true(F.col("label") == 0).alias("neg")
@@ -236,27 +240,35 @@ def _score_buckets(scores: DataFrame, part: Sequence[str], score: str = "probabi
     per_score = per_score.withColumn(
         "__b", F.least(F.floor(F.col(score) * n_buckets), F.lit(n_buckets - 1)).cast("int")
     )
-    buckets = per_score.groupBy(*part, "__b").agg(F.sum("pos").alias("bp"), F.sum("neg").alias("bn"))
+    buckets = per_score.groupBy(*part, "__b").agg(
+        F.sum("pos").alias("bp"), F.sum("neg").alias("bn"), F.count(F.lit(1)).alias("bd")
+    )
     higher = Window.partitionBy(*part).orderBy(F.desc("__b")).rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select(
         *part, "__b",
         F.coalesce(F.sum("bp").over(higher), F.lit(0)).alias("pos_before_bucket"),
         F.coalesce(F.sum("bn").over(higher), F.lit(0)).alias("neg_before_bucket"),
+        F.coalesce(F.sum("bd").over(higher), F.lit(0)).alias("scores_before_bucket"),
     )
-    inner = Window.partitionBy(*part, "__b").orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, -1)
+    in_bucket = Window.partitionBy(*part, "__b").orderBy(F.desc(score))
+    inner = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
     withinb = per_score.select(
         *part, score, "pos", "neg", "__b",
         F.coalesce(F.sum("pos").over(inner), F.lit(0)).alias("pos_in"),
         F.coalesce(F.sum("neg").over(inner), F.lit(0)).alias("neg_in"),
+        (F.row_number().over(in_bucket) - 1).alias("scores_in"),
     )
     out = withinb.join(buckets, [*part, "__b"])
     totals = scores.groupBy(*part).agg(
-        count_true(F.col("label") == 1).alias("P"), count_true(F.col("label") == 0).alias("N")
+        count_true(F.col("label") == 1).alias("P"),
+        count_true(F.col("label") == 0).alias("N"),
+        F.count_distinct(score).alias("D"),
     )
     return out.select(
         *part, score, "pos", "neg",
         (F.col("pos_before_bucket") + F.col("pos_in")).alias("pos_above"),
         (F.col("neg_before_bucket") + F.col("neg_in")).alias("neg_above"),
+        (F.col("scores_before_bucket") + F.col("scores_in")).cast("bigint").alias("scores_above"),
     ).join(totals, list(part))
 
 
@@ -265,14 +277,13 @@ def roc_curve(scores: DataFrame, part: Sequence[str] = ("outcome",)) -> DataFram
     s = _score_buckets(scores, part)
     tp = F.col("pos_above") + F.col("pos")
     fp = F.col("neg_above") + F.col("neg")
-    pts = s.select(*part, F.col("probability").alias("threshold"),
+    pts = s.select(*part, (F.col("scores_above") + 1).alias("point"), F.col("probability").alias("threshold"),
                    safe_divide(fp, "N").alias("fpr"), safe_divide(tp, "P").alias("tpr"))
     start = scores.select(*part).distinct().select(
-        *part, F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")
+        *part, F.lit(0).cast("bigint").alias("point"), F.lit(None).cast("double").alias("threshold"),
+        F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"),
     )
-    allp = start.unionByName(pts)
-    order = Window.partitionBy(*part).orderBy(F.desc_nulls_first("threshold"))
-    return allp.withColumn("point", (F.row_number().over(order) - 1).cast("bigint"))
+    return start.unionByName(pts)
 
 
 def pr_curve(scores: DataFrame, part: Sequence[str] = ("outcome",)) -> DataFrame:
@@ -280,14 +291,13 @@ def pr_curve(scores: DataFrame, part: Sequence[str] = ("outcome",)) -> DataFrame
     s = _score_buckets(scores, part)
     tp = F.col("pos_above") + F.col("pos")
     allr = tp + F.col("neg_above") + F.col("neg")
-    pts = s.select(*part, F.col("probability").alias("threshold"),
+    pts = s.select(*part, F.col("scores_above").alias("point"), F.col("probability").alias("threshold"),
                    safe_divide(tp, allr).alias("precision"), safe_divide(tp, "P").alias("recall"))
-    end = scores.select(*part).distinct().select(
-        *part, F.lit(None).cast("double").alias("threshold"), F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall")
+    end = scores.groupBy(*part).agg(F.count_distinct("probability").cast("bigint").alias("point")).select(
+        *part, "point", F.lit(None).cast("double").alias("threshold"), F.lit(1.0).alias("precision"),
+        F.lit(0.0).alias("recall"),
     )
-    allp = pts.unionByName(end)
-    order = Window.partitionBy(*part).orderBy(F.desc_nulls_last("threshold"))
-    return allp.withColumn("point", (F.row_number().over(order) - 1).cast("bigint"))
+    return pts.unionByName(end)
 
 
 def roc_auc(scores: DataFrame, part: Sequence[str] = ("outcome",)) -> DataFrame:

@@ -48,16 +48,18 @@ FACT_COLUMNS = [
 
 # ---------------------------------------------------------------- label rules
 
+# Dimension labels of a staged column: staging has already trimmed the text and
+# turned blanks into NULL, so only the missing label needs replacing.
 def weather_label(c: Column | str = "weather_condition") -> Column:
-    return label_or_unknown(c, D.UNKNOWN_LABEL)
+    return F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(D.UNKNOWN_LABEL))
 
 
 def lighting_label(c: Column | str = "lighting_condition") -> Column:
-    return label_or_unknown(c, D.UNKNOWN_LABEL)
+    return F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(D.UNKNOWN_LABEL))
 
 
 def severity_label(c: Column | str = "most_severe_injury") -> Column:
-    return label_or_unknown(c, D.UNKNOWN_LABEL)
+    return F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(D.UNKNOWN_LABEL))
 
 
 def weather_key(label: Column | str) -> Column:

@@ -14,6 +14,7 @@ from ..operators.analysis import analysis_extract, analysis_features
 from ..operators.staging import stage_crashes
 from ..operators.star import crash_star
 from ..sources import crash_reports
+from ..sources.tables import spread_input
 
 
 def raw(spark: SparkSession, base: str, with_row_id: bool = False) -> DataFrame:
@@ -29,7 +30,7 @@ def raw(spark: SparkSession, base: str, with_row_id: bool = False) -> DataFrame:
             F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1).alias("source_file"),
             F.col("_metadata.row_index").alias("row_index"),
         )
-    return df
+    return spread_input(df)
 
 
 def staged(spark: SparkSession, base: str, with_row_id: bool = False) -> DataFrame:
