@@ -182,7 +182,7 @@ def learn_features(train: DataFrame, min_frequency: float = 0.005) -> FeatureSpe
 
 def fit_penalised_logistic(
     train: DataFrame, spec: FeatureSpec, label: str, weight: str, ids: Sequence[str] = ID_COLS,
-    max_iter: int = 1000, tol: float = 1e-12,
+    max_iter: int = 1000, tol: float = 1e-10,
 ) -> tuple[list[float], float]:
     """Weighted logistic regression with an L2 penalty on all coefficients, intercept included.
 

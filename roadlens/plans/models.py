@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import safe_divide
 from ..operators import modeling as ML
-from ..sources import read_table, replace_table, work_dir
+from ..sources import replace_table, work_dir
 from . import common
 
 
@@ -33,10 +33,14 @@ _RUNS: dict[tuple[str, str], ModelRun] = {}
 def _build(spark: SparkSession, base: str) -> ModelRun:
     root = f"{work_dir(spark)}/roadlens/models"
     frame = ML.model_frame(common.features(spark, base, with_row_id=True))
+    # Each split step reads its input twice (bucket totals, then assignment), so
+    # the frame is stored once and every outcome's split is stored in turn:
+    # the lineage stays linear instead of doubling per outcome.
+    stored = spark.read.parquet(replace_table(frame, f"{root}/frame"))
+    frame_path = ""
     for o in ML.OUTCOMES:
-        frame = ML.stratified_test_flag(frame, o)
-    frame_path = replace_table(frame, f"{root}/frame_split")
-    stored = spark.read.parquet(frame_path)
+        frame_path = replace_table(ML.stratified_test_flag(stored, o), f"{root}/frame_split_{o}")
+        stored = spark.read.parquet(frame_path)
 
     coef_rows = []
     score_frames = []
@@ -170,4 +174,4 @@ def train_outcome_models(spark: SparkSession, base: str) -> DataFrame:
 
 def stored_split(spark: SparkSession, base: str) -> DataFrame:
     """The stored model frame with each row's split per outcome."""
-    return read_table(spark, model_run(spark, base).frame.rsplit("/", 1)[0])
+    return spark.read.parquet(model_run(spark, base).frame)

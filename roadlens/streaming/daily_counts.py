@@ -33,7 +33,7 @@ def daily_counts(staged: DataFrame) -> DataFrame:
 
 
 def start_daily_stream(
-    spark: SparkSession, source_dir: str, target: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, target: str, checkpoint: str, files_per_batch: int = 8
 ) -> StreamingQuery:
     """Stage raw Parquet records arriving in ``source_dir`` and keep daily counts in ``target``."""
     raw = (

@@ -41,7 +41,7 @@ def start_export_stream(
     source_dir: str,
     target: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 8,
 ) -> StreamingQuery:
     """Start loading export files from ``source_dir`` into ``target``.
 
