@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import domain as D
@@ -75,6 +75,21 @@ def analysis_features(extract: DataFrame) -> DataFrame:
     )
 
 
+def in_descriptive_scope() -> Column:
+    """True when weather and lighting are not an unknown/other label (NULL stays in)."""
+    w = F.coalesce(F.col("weather_condition").isin(D.EXCLUDED_WEATHER), F.lit(False))
+    lt = F.coalesce(F.col("lighting_condition").isin(D.EXCLUDED_LIGHTING), F.lit(False))
+    return ~w & ~lt
+
+
+def is_complete_case() -> Column:
+    """True when none of the complete-case columns is NULL."""
+    cond = F.lit(True)
+    for c in COMPLETE_CASE_COLUMNS:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def descriptive_scope(extract: DataFrame) -> DataFrame:
     """Rows whose weather and lighting are not an unknown/other label (NULL stays)."""
     from .staging import exclude_categories

@@ -118,13 +118,13 @@ def box_summary(df: DataFrame, col: str) -> DataFrame:
     q3 = q.select(F.col("q")[2]).scalar()
     lo = q1 - 1.5 * (q3 - q1)
     hi = q3 + 1.5 * (q3 - q1)
+    # Values outside [lo, hi] are exactly those outside the whiskers.
     summary = df.where(v.isNotNull()).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.min(F.when(v >= lo, v)).alias("lower_whisker"),
         F.max(F.when(v <= hi, v)).alias("upper_whisker"),
+        count_true((v < lo) | (v > hi)).alias("outlier_count"),
     )
-    outliers = df.where(v.isNotNull()).agg(count_true((v < lo) | (v > hi)).alias("outliers"))
-    # Values outside [lo, hi] are exactly those outside the whiskers.
     return summary.select(
         "n",
         q1.alias("q1"),
@@ -133,7 +133,7 @@ def box_summary(df: DataFrame, col: str) -> DataFrame:
         (q3 - q1).alias("iqr"),
         "lower_whisker",
         "upper_whisker",
-        outliers.scalar().alias("outlier_count"),
+        "outlier_count",
     )
 
 
@@ -143,14 +143,19 @@ def _as_text(c: Column, integral_double: bool = False) -> Column:
     return c.cast("string")
 
 
-def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def value_counts(df: DataFrame, cols: Sequence[str], scopes: dict[str, Column] | None = None) -> DataFrame:
     """Count per non-NULL value of each column: (column_name, value, crash_count).
 
     All columns are unpivoted first, so a single shuffle counts them all.
+    ``scopes`` optionally restricts a column to the rows where a predicate holds.
     """
-    pairs = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols]
-    )
+    scopes = scopes or {}
+
+    def member(c: str) -> Column:
+        v = F.col(c).cast("string")
+        return F.when(scopes[c], v) if c in scopes else v
+
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), member(c).alias("value")) for c in cols])
     long = df.select(F.inline(pairs)).where(F.col("value").isNotNull())
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).cast("bigint").alias("crash_count"))
 
@@ -179,22 +184,35 @@ def frequency_table(
                          (rel * 100.0).alias("percent"))
 
 
-def top_categories(df: DataFrame, col: str, k: int, numeric: bool = False) -> DataFrame:
-    """The k most frequent non-NULL values (ties by value), share of ALL rows."""
-    total = df.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
-    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(
-        F.count(F.lit(1)).cast("bigint").alias("frequency")
+def top_categories(df: DataFrame, specs: Sequence[tuple[str, int, bool]]) -> DataFrame:
+    """The k most frequent non-NULL values of each column, with their share of ALL rows.
+
+    ``specs``: (column, k, numeric). Ties break by value: numeric order for
+    numeric columns, text order otherwise. One scan unpivots every column and
+    one partially aggregated shuffle counts the values; ranking then runs on
+    the per-value counts only (one small window partition per column).
+    """
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(c).cast("string").alias("value"),
+                (F.col(c).cast("double") if numeric else F.lit(None).cast("double")).alias("num"),
+            )
+            for c, _, numeric in specs
+        ]
     )
-    # Distributed top-k (TakeOrderedAndProject); the window ranks only k rows.
-    top = counts.orderBy(F.desc("frequency"), F.asc(col)).limit(k)
-    rank = F.row_number().over(Window.orderBy(F.desc("frequency"), F.asc(col)))
-    return top.select(
-        F.lit(col).alias("column_name"),
-        rank.cast("bigint").alias("rank"),
-        F.col(col).cast("string").alias("value"),
-        "frequency",
-        safe_divide(F.col("frequency"), total).alias("share"),
+    counts = df.select(F.inline(pairs)).groupBy("column_name", "value", "num").agg(
+        F.count(F.lit(1)).cast("bigint").alias("frequency")
     )
+    by_col = Window.partitionBy("column_name")
+    order = by_col.orderBy(F.desc("frequency"), F.asc("num"), F.asc("value"))
+    ranked = counts.withColumn("share", safe_divide(F.col("frequency"), F.sum("frequency").over(by_col)))
+    ranked = ranked.where(F.col("value").isNotNull()).withColumn("rank", F.row_number().over(order).cast("bigint"))
+    limit = F.lit(0)
+    for c, k, _ in specs:
+        limit = F.when(F.col("column_name") == c, F.lit(k)).otherwise(limit)
+    return ranked.where(F.col("rank") <= limit).select("column_name", "rank", "value", "frequency", "share")
 
 
 def flag_counts(df: DataFrame, flags: Sequence[str]) -> DataFrame:

@@ -19,21 +19,28 @@ from ..functions import chi2_sf_1dof, count_true, log_factorial, safe_divide
 Z_95 = 1.959963984540054
 
 
-def event_probabilities(df: DataFrame, events: dict[str, Column]) -> DataFrame:
-    """Share of rows where each predicate holds (NULL counts as false).
+def event_probabilities(df: DataFrame, events: dict[str, Column | tuple[Column, Column]]) -> DataFrame:
+    """Share of rows where each predicate holds (NULL counts as false), in one scan.
 
+    An event is a predicate, or (predicate, population) to count it among the
+    rows where the population predicate holds only.
     Rows: (event, numerator, denominator, probability, percent).
     """
-    one = df.agg(F.count(F.lit(1)).alias("__n"), *[count_true(p).alias(n) for n, p in events.items()])
+    aggs = []
+    for i, (name, spec) in enumerate(events.items()):
+        pred, pop = spec if isinstance(spec, tuple) else (spec, F.lit(True))
+        pop = F.coalesce(pop, F.lit(False))
+        aggs += [count_true(pop & F.coalesce(pred, F.lit(False))).alias(f"n{i}"), count_true(pop).alias(f"d{i}")]
+    one = df.agg(*aggs)
     structs = [
         F.struct(
-            F.lit(n).alias("event"),
-            F.col(n).alias("numerator"),
-            F.col("__n").cast("bigint").alias("denominator"),
-            safe_divide(F.col(n), F.col("__n")).alias("probability"),
-            (safe_divide(F.col(n), F.col("__n")) * 100.0).alias("percent"),
+            F.lit(name).alias("event"),
+            F.col(f"n{i}").alias("numerator"),
+            F.col(f"d{i}").alias("denominator"),
+            safe_divide(F.col(f"n{i}"), F.col(f"d{i}")).alias("probability"),
+            (safe_divide(F.col(f"n{i}"), F.col(f"d{i}")) * 100.0).alias("percent"),
         )
-        for n in events
+        for i, name in enumerate(events)
     ]
     return one.select(F.inline(F.array(*structs)))
 
@@ -136,19 +143,21 @@ def wilson_intervals(counts: DataFrame, z: float = Z_95) -> DataFrame:
 
 
 def conditional_rows(
-    df: DataFrame, specs: Sequence[tuple[str, str, Column, Column, Sequence[bool]]]
+    df: DataFrame, specs: Sequence[tuple[str, str, Column, Column, Sequence[bool], Column]]
 ) -> DataFrame:
     """P(event | condition = holds) rows from one aggregate.
 
     ``specs``: (event name, condition name, event predicate, condition
-    predicate, which condition values to report). NULL predicates count false.
+    predicate, which condition values to report, population predicate).
+    NULL predicates count false.
     """
     aggs, structs = [], []
-    for i, (en, cn, ev, cond, holds) in enumerate(specs):
+    for i, (en, cn, ev, cond, holds, pop) in enumerate(specs):
         e = F.coalesce(ev, F.lit(False))
         c = F.coalesce(cond, F.lit(False))
+        pop = F.coalesce(pop, F.lit(False))
         for h in holds:
-            g = c if h else ~c
+            g = pop & (c if h else ~c)
             aggs += [count_true(g).alias(f"g{i}{int(h)}"), count_true(g & e).alias(f"e{i}{int(h)}")]
             structs.append(
                 F.struct(

@@ -16,6 +16,8 @@ from ..operators.analysis import (
     basic_event_flags,
     descriptive_scope,
     geo_rows,
+    in_descriptive_scope,
+    is_complete_case,
 )
 from . import common
 
@@ -91,12 +93,12 @@ def hour_box_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def category_value_counts(spark: SparkSession, base: str) -> DataFrame:
-    ex = common.extract(spark, base)
-    scoped = S.value_counts(
-        descriptive_scope(ex),
-        ["crash_hour", "crash_day_of_week", "crash_month", "weather_condition", "lighting_condition"],
+    """Counts per value; calendar and condition columns over the descriptive scope only."""
+    scoped = ["crash_hour", "crash_day_of_week", "crash_month", "weather_condition", "lighting_condition"]
+    scope = in_descriptive_scope()
+    return S.value_counts(
+        common.extract(spark, base), scoped + ["posted_speed_limit"], scopes={c: scope for c in scoped}
     )
-    return scoped.unionByName(S.value_counts(ex, ["posted_speed_limit"]))
 
 
 def frequency_tables(spark: SparkSession, base: str) -> DataFrame:
@@ -107,12 +109,8 @@ def frequency_tables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, base: str) -> DataFrame:
-    ex = common.extract(spark, base)
-    return (
-        S.top_categories(ex, "posted_speed_limit", 12)
-        .unionByName(S.top_categories(ex, "trafficway_type", 5))
-        .unionByName(S.top_categories(ex, "traffic_control_device", 5))
-    )
+    specs = [("posted_speed_limit", 12, True), ("trafficway_type", 5, False), ("traffic_control_device", 5, False)]
+    return S.top_categories(common.extract(spark, base), specs)
 
 
 def analysis_flag_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -148,23 +146,16 @@ def temporal_coverage(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------ probabilities
 
 def event_probabilities(spark: SparkSession, base: str) -> DataFrame:
-    ex = common.extract(spark, base)
-    scope = descriptive_scope(ex)
-    scoped = I.event_probabilities(
-        scope,
-        {
-            "rain": F.col("weather_condition") == D.RAIN_LABEL,
-            "darkness": F.col("lighting_condition").isin(D.DARK_LABELS),
-        },
-    )
-    # Rows with a NULL hour leave the peak-hours denominator.
-    peak = I.event_probabilities(
-        scope.where(F.col("crash_hour").isNotNull()),
-        {"peak_hours": F.col("crash_hour").between(*D.PEAK_HOURS)},
-    )
-    whole = I.event_probabilities(
-        ex,
+    """Shares of basic conditions and outcomes, all from one scan of the extract."""
+    scope = in_descriptive_scope()
+    hour = F.col("crash_hour")
+    return I.event_probabilities(
+        common.extract(spark, base),
         {
+            "rain": (F.col("weather_condition") == D.RAIN_LABEL, scope),
+            "darkness": (F.col("lighting_condition").isin(D.DARK_LABELS), scope),
+            # Rows with a NULL hour leave the peak-hours denominator.
+            "peak_hours": (hour.between(*D.PEAK_HOURS), scope & hour.isNotNull()),
             "speed_over_40": F.col("posted_speed_limit") > 40,
             "speed_over_50": F.col("posted_speed_limit") > 50,
             "any_injury": F.col("injuries_total") > 0,
@@ -172,7 +163,6 @@ def event_probabilities(spark: SparkSession, base: str) -> DataFrame:
             "incapacitating": F.col("severity_label") == D.INCAPACITATING_LABEL,
         },
     )
-    return scoped.unionByName(peak).unionByName(whole)
 
 
 def rain_darkness_joint_probability(spark: SparkSession, base: str) -> DataFrame:
@@ -183,23 +173,25 @@ def rain_darkness_joint_probability(spark: SparkSession, base: str) -> DataFrame
 
 
 def conditional_probabilities(spark: SparkSession, base: str) -> DataFrame:
-    ex = common.extract(spark, base)
-    scope = descriptive_scope(ex)
-    rain_dark = I.conditional_rows(
-        scope,
-        [("rain", "darkness", F.col("weather_condition") == D.RAIN_LABEL,
-          F.col("lighting_condition").isin(D.DARK_LABELS), [True])],
-    )
-    cc = basic_event_flags(ex)
-    rest = I.conditional_rows(
-        cc,
+    """Conditional shares over the descriptive scope and the complete-case rows, in one scan."""
+    scope = in_descriptive_scope()
+    complete = is_complete_case()
+    rain = F.col("weather_condition") == D.RAIN_LABEL
+    night = F.col("lighting_condition").isin(D.DARK_LABELS)
+    high_speed = F.col("posted_speed_limit") > D.HIGH_SPEED_LIMIT
+    injury = F.col("injuries_total") > 0
+    fatal = F.col("injuries_fatal") > 0
+    severe = F.col("severity_label") == D.INCAPACITATING_LABEL
+    both = [True, False]
+    return I.conditional_rows(
+        common.extract(spark, base),
         [
-            ("injury", "is_rain", F.col("injury"), F.col("is_rain"), [True, False]),
-            ("fatal", "high_speed", F.col("fatal"), F.col("high_speed"), [True, False]),
-            ("severe", "is_night", F.col("severe"), F.col("is_night"), [True, False]),
+            ("rain", "darkness", rain, night, [True], scope),
+            ("injury", "is_rain", injury, rain, both, complete),
+            ("fatal", "high_speed", fatal, high_speed, both, complete),
+            ("severe", "is_night", severe, night, both, complete),
         ],
     )
-    return rain_dark.unionByName(rest)
 
 
 def category_probability(spark: SparkSession, base: str, value: str = "STREET") -> DataFrame:

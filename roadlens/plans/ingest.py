@@ -43,3 +43,14 @@ def run_daily_stream(spark: SparkSession, source_dir: str, target: str) -> DataF
     query = start_daily_stream(spark, source_dir, f"{target}/updates", f"{target}/_checkpoint")
     query.awaitTermination()
     return current_daily_counts(spark, f"{target}/updates")
+
+
+def load_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per delivered export file: accepted or rejected, its first bad line and record count.
+
+    The same verdicts the strict load stores beside the raw table, so a data
+    team can see which deliveries to ask the publisher to resend.
+    """
+    lines = scan_table(spark, base, "crash_csv_lines", ["file_name", "line_no", "line"])
+    _, files = parse_export_lines(lines)
+    return files
