@@ -288,7 +288,114 @@ CRASHES_BY_YEAR_SQL = STAGED_CTE + """
 select year, count(*) as total_crashes from star where year is not null group by year
 """
 
+_FEATURES_CTE = STAGED_CTE + """
+, features as (
+    select *,
+        coalesce(crash_day_of_week in (1, 7), false) as is_weekend,
+        coalesce(crash_hour between 7 and 9 or crash_hour between 16 and 18, false) as is_rush_hour,
+        coalesce(intersection_related_flag, false) as is_intersection,
+        coalesce(hit_and_run_flag, false) as is_hit_and_run,
+        lighting_label in ('DARKNESS', 'DARKNESS, LIGHTED ROAD') as is_dark,
+        weather_label in ('RAIN', 'SNOW', 'FREEZING RAIN/DRIZZLE', 'SLEET/HAIL', 'BLOWING SNOW') as is_bad_weather,
+        coalesce(posted_speed_limit > 40, false) as high_speed,
+        coalesce(injuries_total, 0) > 0 as has_injury,
+        coalesce(injuries_fatal, 0) > 0 as is_fatal,
+        severity_label in ('INCAPACITATING INJURY', 'FATAL') as is_severe,
+        weather_label not in ('UNKNOWN', 'Unknown', 'OTHER', 'Other')
+            and lighting_label not in ('UNKNOWN', 'Unknown') as in_scope,
+        coalesce(latitude between 41 and 43 and longitude between -88 and -87, false) as in_geo
+    from star
+)
+"""
+
+ANALYSIS_FLAG_COUNTS_SQL = _FEATURES_CTE + """
+select flag, true_count from (
+    select
+        count(*) filter (where is_weekend) as is_weekend,
+        count(*) filter (where is_rush_hour) as is_rush_hour,
+        count(*) filter (where is_intersection) as is_intersection,
+        count(*) filter (where is_hit_and_run) as is_hit_and_run,
+        count(*) filter (where is_dark) as is_dark,
+        count(*) filter (where is_bad_weather) as is_bad_weather,
+        count(*) filter (where high_speed) as high_speed,
+        count(*) filter (where has_injury) as has_injury,
+        count(*) filter (where is_fatal) as is_fatal,
+        count(*) filter (where is_severe) as is_severe
+    from features
+) unpivot (true_count for flag in (is_weekend, is_rush_hour, is_intersection, is_hit_and_run, is_dark,
+    is_bad_weather, high_speed, has_injury, is_fatal, is_severe))
+"""
+
+ANNUAL_SUMMARY_SQL = _FEATURES_CTE + """
+select year(crash_datetime) as year,
+    count(crash_record_id) as crashes,
+    count(*) filter (where has_injury) as injury_crashes,
+    count(*) filter (where is_severe) as severe_crashes,
+    count(*) filter (where is_fatal) as fatal_crashes,
+    100.0 * (count(*) filter (where has_injury)) / nullif(count(crash_record_id), 0) as injury_pct,
+    100.0 * (count(*) filter (where is_severe)) / nullif(count(crash_record_id), 0) as severe_pct,
+    100.0 * (count(*) filter (where is_fatal)) / nullif(count(crash_record_id), 0) as fatal_pct
+from features where crash_datetime is not null
+group by 1
+"""
+
+STREET_SUMMARY_SQL = _FEATURES_CTE + """
+, streets as (
+    select upper(regexp_replace(street_name, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) as street, *
+    from features where in_geo
+)
+select street as street_name,
+    count(crash_record_id) as crashes,
+    100.0 * avg(case when has_injury then 1 else 0 end) as injury_pct,
+    100.0 * avg(case when is_severe then 1 else 0 end) as severe_pct,
+    100.0 * avg(case when is_fatal then 1 else 0 end) as fatal_pct
+from streets
+where street is not null and street <> '' and street not in ('UNKNOWN', 'NOT REPORTED', 'NOT APPLICABLE')
+group by street
+"""
+
+GEO_COVERAGE_SQL = _FEATURES_CTE + """
+select count(*) as total_rows,
+    count(*) filter (where in_geo) as geo_rows,
+    100.0 * (count(*) filter (where in_geo)) / count(*) as coverage_pct,
+    count(*) filter (where in_geo and street_name is not null) as geo_rows_with_street,
+    count(*) filter (where in_geo and beat_of_occurrence is not null) as geo_rows_with_beat
+from features
+"""
+
+RAIN_DARKNESS_JOINT_PROBABILITY_SQL = _FEATURES_CTE + """
+select count(*) as rows,
+    count(*) filter (where weather_label = 'RAIN' and is_dark) as both_rows,
+    (count(*) filter (where weather_label = 'RAIN' and is_dark)) / nullif(count(*), 0) as probability
+from features where in_scope
+"""
+
+CENTRAL_TENDENCY_SQL = _FEATURES_CTE + """
+, cols as (
+    select 'crash_hour' as column_name, cast(crash_hour as double) as v from features
+    union all select 'posted_speed_limit', posted_speed_limit from features
+    union all select 'injuries_total', coalesce(injuries_total, 0) from features
+    union all select 'injuries_fatal', coalesce(injuries_fatal, 0) from features
+),
+modes as (
+    select column_name, v as mode from (
+        select column_name, v, row_number() over (partition by column_name order by count(*) desc, v) as r
+        from cols where v is not null group by column_name, v
+    ) where r = 1
+)
+select c.column_name, avg(v) as mean, quantile_cont(v, 0.5) as median, any_value(m.mode) as mode,
+    stddev_samp(v) as std
+from cols c join modes m using (column_name)
+group by c.column_name
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "analysis_flag_counts": ANALYSIS_FLAG_COUNTS_SQL,
+    "annual_summary": ANNUAL_SUMMARY_SQL,
+    "street_summary": STREET_SUMMARY_SQL,
+    "geo_coverage": GEO_COVERAGE_SQL,
+    "rain_darkness_joint_probability": RAIN_DARKNESS_JOINT_PROBABILITY_SQL,
+    "central_tendency": CENTRAL_TENDENCY_SQL,
     "mart_risk_factors": MART_RISK_FACTORS_SQL,
     "mart_severity_summary": MART_SEVERITY_SUMMARY_SQL,
     "mart_crashes_daily": MART_CRASHES_DAILY_SQL,
