@@ -241,3 +241,41 @@ def metric_rows(one_row: DataFrame, metrics: Sequence[str]) -> DataFrame:
         one_row,
         [F.struct(F.lit(m).alias("metric"), F.col(m).cast("bigint").alias("value")) for m in metrics],
     )
+
+
+def with_total_count(df: DataFrame, name: str = "total_rows") -> DataFrame:
+    """Every row with the table's row count, read from a one-row scalar subquery."""
+    return df.withColumn(name, df.agg(F.count(F.lit(1))).scalar())
+
+
+def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
+    """The k first rows of each group under ``order`` (which should end in a unique tie-break).
+
+    Spark plans the rank filter as a window group limit, so each task keeps at
+    most k rows per group before the window runs.
+    """
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return df.withColumn("__rank", rank).where(F.col("__rank") <= k).drop("__rank")
+
+
+def sort_by_ordinal(df: DataFrame, ordinal: str | Column, limit: int | None = None) -> DataFrame:
+    """Order labels by a companion ordinal (month number, weekday, severity rank)."""
+    out = df.orderBy(ordinal)
+    return out.limit(limit) if limit is not None else out
+
+
+def stack_results(*frames: DataFrame) -> DataFrame:
+    """Union-all of result frames with the same columns, matched by name."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def unnest_fields(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (), as_text: bool = True) -> DataFrame:
+    """One (field_name, field_value) row per listed column of each row, plus ``keep`` columns."""
+    def value(c: str) -> Column:
+        return F.col(c).cast("string") if as_text else F.col(c)
+
+    pairs = F.array(*[F.struct(F.lit(c).alias("field_name"), value(c).alias("field_value")) for c in cols])
+    return df.select(*keep, F.inline(pairs))

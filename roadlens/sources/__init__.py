@@ -1,6 +1,6 @@
 """Sources and sinks: declared-schema scans, strict CSV export loading, table writes."""
 
-from .csv_export import parse_export_lines
+from .csv_export import parse_export_lines, read_export_files
 from .sinks import committed_versions, publish_view, read_table, replace_table, work_dir
 from .tables import crash_reports, scan_table, table_path
 
@@ -8,6 +8,7 @@ __all__ = [
     "committed_versions",
     "crash_reports",
     "parse_export_lines",
+    "read_export_files",
     "publish_view",
     "read_table",
     "replace_table",

@@ -95,3 +95,21 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     records = parsed.join(accepted, "file_name", "left_semi")
     cols = [name for name, _, _, _ in RAW_COLUMNS] + ["file_name", "line_no"]
     return records.select(*cols), files.select("file_name", "accepted", "first_bad_line", "records")
+
+
+def read_export_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Strictly load CSV export files stored under ``path`` (all or nothing per file).
+
+    Each file is read whole and split into numbered lines in the JVM, then
+    parsed like delivered lines: the declared 49-column schema, never inferred.
+    Returns ``(records, files)`` as :func:`parse_export_lines` does.
+    """
+    files = (
+        spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True).load(path)
+        .select(F.col("_metadata.file_name").alias("file_name"), "value")
+    )
+    body = F.regexp_replace(F.col("value"), r"\n$", "")
+    lines = files.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
+        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+    )
+    return parse_export_lines(lines)

@@ -88,3 +88,13 @@ def test_load_matches_given_export_lines(spark, small):
     assert out.groupBy("file_name", "line_no").count().where("count > 1").count() == 0
     again = load_raw_snapshot(spark, small)
     assert again.count() == out.count()
+
+
+def test_read_export_files_from_a_folder(spark, tmp_path):
+    (tmp_path / "good.csv").write_text("\n".join([HEADER, _record(), _record()]) + "\n")
+    (tmp_path / "bad.csv").write_text("\n".join([HEADER, _record({3: "x"})]) + "\n")
+    from roadlens.sources import read_export_files
+
+    records, files = read_export_files(spark, str(tmp_path))
+    assert {r.file_name: r.accepted for r in files.collect()} == {"good.csv": True, "bad.csv": False}
+    assert sorted(r.line_no for r in records.collect()) == [2, 3]

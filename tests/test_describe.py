@@ -48,3 +48,14 @@ def test_value_counts_with_scope(spark):
     df = spark.createDataFrame([(1, True), (1, False), (2, True)], "h bigint, keep boolean")
     out = {(r.column_name, r.value): r.crash_count for r in S.value_counts(df, ["h"], {"h": F.col("keep")}).collect()}
     assert out == {("h", "1"): 1, ("h", "2"): 1}
+
+
+def test_small_helpers(spark):
+    df = spark.createDataFrame([("a", 3), ("a", 1), ("b", 2), ("a", 2)], "g string, v bigint")
+    assert {r.total_rows for r in S.with_total_count(df).collect()} == {4}
+    top = S.top_k_per_group(df, ["g"], [F.desc("v")], 2).collect()
+    assert sorted((r.g, r.v) for r in top) == [("a", 2), ("a", 3), ("b", 2)]
+    assert [r.v for r in S.sort_by_ordinal(df, "v", 2).collect()] == [1, 2]
+    assert S.stack_results(df, df).count() == 8
+    long = S.unnest_fields(df, ["g", "v"], keep=["g"]).collect()
+    assert len(long) == 8 and {r.field_name for r in long} == {"g", "v"}
