@@ -180,13 +180,128 @@ def learn_features(train: DataFrame, min_frequency: float = 0.005) -> FeatureSpe
     return FeatureSpec(medians, levels, has_rare, frequent)
 
 
+def _newton_terms(beta: list[float]):
+    """Per-partition gradient, Hessian and loss of the weighted log-loss at ``beta``."""
+    b = list(beta)
+    p = len(b)
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        coef = np.asarray(b, dtype=float)
+        g = np.zeros(p)
+        h = np.zeros((p, p))
+        loss = 0.0
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.vstack(pdf["x"].to_numpy())
+            y = pdf["y"].to_numpy(dtype=float)
+            w = pdf["w"].to_numpy(dtype=float)
+            z = x @ coef
+            prob = 0.5 * (1.0 + np.tanh(0.5 * z))
+            g += x.T @ (w * (prob - y))
+            h += (x * (w * prob * (1.0 - prob))[:, None]).T @ x
+            loss += float(np.sum(w * (np.logaddexp(0.0, z) - y * z)))
+        yield pd.DataFrame({"g": [g.tolist()], "h": [h.ravel().tolist()], "loss": [loss]})
+
+    return run
+
+
+def _summer():
+    """Partial-sum reducer; built by a factory so it ships by value to Python workers."""
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        g = h = None
+        loss = 0.0
+        for pdf in batches:
+            for gi, hi, li in zip(pdf["g"], pdf["h"], pdf["loss"]):
+                g = np.asarray(gi) if g is None else g + np.asarray(gi)
+                h = np.asarray(hi) if h is None else h + np.asarray(hi)
+                loss += li
+        if g is not None:
+            yield pd.DataFrame({"g": [g.tolist()], "h": [h.tolist()], "loss": [loss]})
+
+    return run
+
+
+def newton_logistic(
+    rows: DataFrame, n_features: int, max_iter: int = 50, tol: float = 1e-12, combine_width: int = 32
+) -> list[float]:
+    """Minimise ½‖β‖² + Σ w · logloss(y, x·β) by damped Newton steps.
+
+    ``rows`` holds ``x`` (array of doubles), ``y`` and ``w``. Each evaluation is
+    one distributed pass: every task reduces its rows to a gradient, a
+    Hessian (size fixed by the feature count, not the data) and a loss; the
+    partials are summed in a second small stage of at most ``combine_width``
+    tasks before the driver solves the p × p system. The objective is strongly
+    convex, so a handful of passes reaches machine precision.
+    """
+    import numpy as np
+
+    p = n_features
+    schema = "g array<double>, h array<double>, loss double"
+
+    def evaluate(beta):
+        partials = rows.mapInPandas(_newton_terms(list(beta)), schema)
+        width = max(1, min(combine_width, rows.rdd.getNumPartitions()))
+        total = partials.repartition(width).mapInPandas(_summer(), schema).collect()
+        g = np.sum([np.asarray(r["g"]) for r in total], axis=0) + beta
+        h = np.sum([np.asarray(r["h"]) for r in total], axis=0).reshape(p, p) + np.eye(p)
+        obj = sum(r["loss"] for r in total) + 0.5 * float(beta @ beta)
+        return obj, g, h
+
+    beta = np.zeros(p)
+    obj, g, h = evaluate(beta)
+    for _ in range(max_iter):
+        step = np.linalg.solve(h, g)
+        t = 1.0
+        while True:
+            cand = beta - t * step
+            c_obj, c_g, c_h = evaluate(cand)
+            if c_obj <= obj + 1e-12 * abs(obj) or t < 1e-8:
+                break
+            t *= 0.5
+        beta, obj, g, h = cand, c_obj, c_g, c_h
+        if np.max(np.abs(t * step)) < tol * max(1.0, np.max(np.abs(beta))):
+            break
+    return beta.tolist()
+
+
 def fit_penalised_logistic(
     train: DataFrame, spec: FeatureSpec, label: str, weight: str, ids: Sequence[str] = ID_COLS,
-    max_iter: int = 1000, tol: float = 1e-10,
+    solver: str = "newton", max_iter: int = 1000, tol: float = 1e-10,
 ) -> tuple[list[float], float]:
     """Weighted logistic regression with an L2 penalty on all coefficients, intercept included.
 
-    Minimises ½‖w‖² + ½b² + Σ weight · logloss. MLlib leaves its own intercept
+    Minimises ½‖w‖² + ½b² + Σ weight · logloss. The default solver is
+    :func:`newton_logistic`, exact to machine precision in a few passes; the
+    feature count is bounded by the vocabulary rule, so its Hessian is small.
+    ``solver="lbfgs"`` uses MLlib instead, for feature spaces too wide for a
+    Hessian.
+    """
+    if solver == "newton":
+        rows = train.select(
+            F.array(*spec.columns(), F.lit(1.0)).alias("x"),
+            F.col(label).cast("double").alias("y"),
+            F.col(weight).cast("double").alias("w"),
+        ).persist()
+        try:
+            beta = newton_logistic(rows, len(spec.names()) + 1)
+        finally:
+            rows.unpersist()
+        return beta[:-1], beta[-1]
+    return _fit_mllib(train, spec, label, weight, ids, max_iter, tol)
+
+
+def _fit_mllib(
+    train: DataFrame, spec: FeatureSpec, label: str, weight: str, ids: Sequence[str], max_iter: int, tol: float
+) -> tuple[list[float], float]:
+    """The same objective with MLlib's L-BFGS. MLlib leaves its own intercept
     unpenalised, so the intercept is a feature of ones. MLlib also ignores a
     constant feature, so about half the rows are reflected to (−x, 1 − y),
     which leaves every row's loss unchanged while the ones-column varies.

@@ -71,7 +71,7 @@ def test_fit_matches_newton_solve_with_penalised_intercept(spark):
     pdf = train.select(*[c.alias(f"f{i}") for i, c in enumerate(spec.columns())], "has_injury", "weight").toPandas()
     X = np.hstack([pdf[[f"f{i}" for i in range(len(spec.names()))]].to_numpy(float), np.ones((len(pdf), 1))])
     beta = _newton(X, pdf["has_injury"].to_numpy(float), pdf["weight"].to_numpy(float))
-    assert np.allclose(np.array(coefs + [intercept]), beta, atol=1e-4)
+    assert np.allclose(np.array(coefs + [intercept]), beta, atol=1e-8)
 
 
 def test_class_weights_sum_to_n(spark):
@@ -87,3 +87,13 @@ def test_extreme_coefficients(spark):
     assert [r.coefficient for r in out] == [3.0, 2.0, 1.0, 0.5, -0.1, -1.0, -2.0, -3.0]
     big = ML.with_odds(spark.createDataFrame([("o", "x", 50.0)], "outcome string, feature string, coefficient double"))
     assert big.first().odds_ratio == pytest.approx(np.exp(20))
+
+
+def test_lbfgs_solver_reaches_the_same_minimiser(spark):
+    frame = _frame(spark, n=300)
+    spec = ML.learn_features(frame)
+    weights = ML.class_weights(frame, "has_injury").select(F.col("class").alias("has_injury"), "weight")
+    train = frame.join(weights, "has_injury")
+    newton = ML.fit_penalised_logistic(train, spec, "has_injury", "weight")
+    lbfgs = ML.fit_penalised_logistic(train, spec, "has_injury", "weight", solver="lbfgs")
+    assert np.allclose(newton[0] + [newton[1]], lbfgs[0] + [lbfgs[1]], atol=1e-3)
