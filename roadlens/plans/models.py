@@ -9,6 +9,7 @@ run is reused for the same input folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,15 +43,24 @@ def _build(spark: SparkSession, base: str) -> ModelRun:
         frame_path = replace_table(ML.stratified_test_flag(stored, o), f"{root}/frame_split_{o}")
         stored = spark.read.parquet(frame_path)
 
-    coef_rows = []
-    score_frames = []
-    for o in ML.OUTCOMES:
+    def fit(o: str):
         train = stored.where(~F.col(f"test_{o}"))
         weights = ML.class_weights(train, o)
         # Two rows at most: a bounded broadcast.
         train_w = train.join(F.broadcast(weights.select(F.col("class").alias(o), "weight")), o)
         spec = ML.learn_features(train)
         coefs, intercept = ML.fit_penalised_logistic(train_w, spec, o, "weight")
+        return spec, coefs, intercept
+
+    # The three fits are independent: their Spark jobs run side by side, so
+    # the executors stay busy while the driver solves each Newton step.
+    with ThreadPoolExecutor(max_workers=len(ML.OUTCOMES)) as pool:
+        fitted = dict(zip(ML.OUTCOMES, pool.map(fit, ML.OUTCOMES)))
+
+    coef_rows = []
+    score_frames = []
+    for o in ML.OUTCOMES:
+        spec, coefs, intercept = fitted[o]
         coef_rows += ML.coefficient_rows(o, spec, coefs)
         p = ML.probability(ML.linear_score(spec, coefs, intercept))
         test = stored.where(F.col(f"test_{o}"))
