@@ -19,7 +19,7 @@ from roadlens.functions import (
 
 
 def test_parse_local_datetime_keeps_wall_clock(spark):
-    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         rows = spark.createDataFrame(
             [

@@ -8,6 +8,7 @@ from roadlens.operators import modeling as ML
 
 
 def _frame(spark, n=400, seed=3):
+    # Made-up model rows: random features with an outcome drawn from a known logistic score.
     rng = np.random.default_rng(seed)
     rows = []
     for i in range(n):
