@@ -389,7 +389,107 @@ from cols c join modes m using (column_name)
 group by c.column_name
 """
 
+CRASHES_YOY_SQL = STAGED_CTE + """
+, dates as (select distinct crash_date as d, year(crash_date) as y from star where crash_date is not null),
+daily as (select crash_date as d, count(*) as n from star where crash_date is not null group by 1),
+cur as (select dates.y, coalesce(sum(daily.n), 0) as c from dates left join daily using (d) group by 1),
+prior_dates as (
+    select distinct y, cast(dates.d - interval 12 month as date) as pd from dates
+),
+kept as (select p.y, p.pd from prior_dates p where p.pd in (select d from dates)),
+pri as (select k.y, coalesce(sum(daily.n), 0) as p from kept k left join daily on daily.d = k.pd group by 1)
+select cur.y as year, cur.c as current_crashes, coalesce(pri.p, 0) as prior_crashes,
+    (cur.c - coalesce(pri.p, 0)) / nullif(coalesce(pri.p, 0), 0) as crashes_yoy
+from cur left join pri using (y)
+"""
+
+INJURY_RATE_BY_WEATHER_SQL = STAGED_CTE + """
+, visible as (select * from star where weather_group <> 'Blowing particles'),
+overall as (
+    select (count(*) filter (where is_injury_crash)) / count(*) as ir,
+           (count(*) filter (where is_fatal_crash)) / count(*) as fr
+    from star
+)
+select weather_group,
+    count(*) as total_crashes,
+    count(*) filter (where is_injury_crash) as injury_crashes,
+    count(*) filter (where is_fatal_crash) as fatal_crashes,
+    (count(*) filter (where is_injury_crash)) / count(*) as injury_rate,
+    (count(*) filter (where is_fatal_crash)) / count(*) as fatality_rate,
+    sum(coalesce(injuries_total, 0)) / count(*) as average_injuries_per_crash,
+    count(*) / (select count(*) from visible) as condition_crash_share,
+    (count(*) filter (where is_injury_crash)) / count(*) - (select ir from overall) as injury_rate_vs_overall,
+    (count(*) filter (where is_fatal_crash)) / count(*) - (select fr from overall) as fatality_rate_vs_overall
+from visible group by weather_group
+"""
+
+EVENT_PROBABILITIES_SQL = _FEATURES_CTE + """
+, counts as (
+    select 'rain' as event, count(*) filter (where in_scope and weather_label = 'RAIN') as numerator,
+        count(*) filter (where in_scope) as denominator from features
+    union all select 'darkness', count(*) filter (where in_scope and is_dark), count(*) filter (where in_scope) from features
+    union all select 'peak_hours', count(*) filter (where in_scope and crash_hour between 14 and 18),
+        count(*) filter (where in_scope and crash_hour is not null) from features
+    union all select 'speed_over_40', count(*) filter (where posted_speed_limit > 40), count(*) from features
+    union all select 'speed_over_50', count(*) filter (where posted_speed_limit > 50), count(*) from features
+    union all select 'any_injury', count(*) filter (where has_injury), count(*) from features
+    union all select 'any_death', count(*) filter (where is_fatal), count(*) from features
+    union all select 'incapacitating', count(*) filter (where severity_label = 'INCAPACITATING INJURY'), count(*) from features
+)
+select event, numerator, denominator, numerator / nullif(denominator, 0) as probability,
+    100.0 * numerator / nullif(denominator, 0) as percent
+from counts
+"""
+
+SEVERITY_MIX_BY_WEATHER_SQL = STAGED_CTE + """
+, visible as (select * from star where weather_group not in ('Windy', 'Blowing particles'))
+select weather_group, severity_group,
+    count(*) as total_crashes,
+    count(*) / sum(count(*)) over (partition by weather_group) as share_in_weather,
+    count(*) filter (where is_injury_crash) as injury_crashes,
+    count(*) filter (where is_fatal_crash) as fatal_crashes,
+    (count(*) filter (where is_injury_crash)) / count(*) as injury_rate,
+    (count(*) filter (where is_fatal_crash)) / count(*) as fatality_rate,
+    (count(*) filter (where severity_group in ('Fatal injury', 'Incapacitating injury'))) / count(*) as severe_or_fatal_rate
+from visible group by weather_group, severity_group
+"""
+
+MONTHLY_TREND_SQL = STAGED_CTE + """
+select cast(date_trunc('month', crash_date) as date) as month_start,
+    count(*) as total_crashes,
+    count(*) filter (where is_injury_crash) as injury_crashes,
+    count(*) filter (where is_fatal_crash) as fatal_crashes,
+    (count(*) filter (where is_injury_crash)) / count(*) as injury_rate,
+    (count(*) filter (where is_fatal_crash)) / count(*) as fatality_rate
+from star where crash_date is not null group by 1
+"""
+
+TOP_CATEGORIES_SQL = STAGED_CTE + """
+, vals as (
+    select 'posted_speed_limit' as column_name, cast(posted_speed_limit as varchar) as value,
+        cast(posted_speed_limit as double) as num, 12 as k from star
+    union all select 'trafficway_type', trafficway_type, null, 5 from star
+    union all select 'traffic_control_device', traffic_control_device, null, 5 from star
+),
+counts as (
+    select column_name, value, num, any_value(k) as k, count(*) as frequency,
+        count(*) / sum(count(*)) over (partition by column_name) as share
+    from vals group by column_name, value, num
+),
+ranked as (
+    select *, row_number() over (partition by column_name order by frequency desc, num, value) as rank
+    from counts where value is not null
+)
+select column_name, rank, value, frequency, share from ranked where rank <= k
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "severity_mix_by_weather": SEVERITY_MIX_BY_WEATHER_SQL,
+    "monthly_trend": MONTHLY_TREND_SQL,
+    "top_categories": TOP_CATEGORIES_SQL,
+    "crashes_yoy": CRASHES_YOY_SQL,
+    "injury_rate_by_weather": INJURY_RATE_BY_WEATHER_SQL,
+    "event_probabilities": EVENT_PROBABILITIES_SQL,
     "analysis_flag_counts": ANALYSIS_FLAG_COUNTS_SQL,
     "annual_summary": ANNUAL_SUMMARY_SQL,
     "street_summary": STREET_SUMMARY_SQL,
