@@ -248,7 +248,7 @@ def newton_logistic(
 
     def evaluate(beta):
         partials = rows.mapInPandas(_newton_terms(list(beta)), schema)
-        width = max(1, min(combine_width, rows.rdd.getNumPartitions()))
+        width = combine_width
         total = partials.repartition(width).mapInPandas(_summer(), schema).collect()
         g = np.sum([np.asarray(r["g"]) for r in total], axis=0) + beta
         h = np.sum([np.asarray(r["h"]) for r in total], axis=0).reshape(p, p) + np.eye(p)

@@ -85,7 +85,7 @@ def _build(spark: SparkSession, base: str) -> ModelRun:
 
 
 def model_run(spark: SparkSession, base: str) -> ModelRun:
-    key = (spark.sparkContext.applicationId, base)
+    key = (spark.conf.get("spark.app.id", str(id(spark))), base)
     if key not in _RUNS:
         _RUNS[key] = _build(spark, base)
     return _RUNS[key]

@@ -23,7 +23,10 @@ def work_dir(spark: SparkSession) -> str:
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
-    sc_dir = spark.sparkContext.getCheckpointDir()
+    try:
+        sc_dir = spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a local SparkContext
+        sc_dir = None
     if sc_dir:
         return sc_dir.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_roadlens"

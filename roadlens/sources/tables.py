@@ -38,7 +38,11 @@ def spread_input(df: DataFrame) -> DataFrame:
     unchanged, so no shuffle is added where the data is big. Round-robin
     repartitioning needs no key, so no hot key or group of copies can skew it.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext: leave the plan as it is
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores)
