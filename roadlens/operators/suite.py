@@ -152,11 +152,32 @@ def run_suite(tables: dict[str, DataFrame]) -> DataFrame:
             F.lit(name).alias("test_name"), F.lit(table).alias("table_name"), "failing_rows"
         )
 
+    # Uniqueness tests of one table share a single shuffle: the tested columns
+    # are unpivoted to (column, value) and counted together, with map-side
+    # partial counts, so even a hot value costs one row per task.
+    unique: dict[str, list[Test]] = {}
     for t in tests:
-        df = tables.get(t.table)
         if t.kind == "unique":
-            parts.append(one_count(t.name, t.table, Q.check_unique(df.select(t.column), t.column)))
-        elif t.kind == "relationships":
+            unique.setdefault(t.table, []).append(t)
+    for table, group in unique.items():
+        pairs = F.array(
+            *[F.struct(F.lit(t.column).alias("c"), F.col(t.column).cast("string").alias("v")) for t in group]
+        )
+        repeated = (
+            tables[table].select(F.inline(pairs)).where(F.col("v").isNotNull())
+            .groupBy("c", "v").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+        )
+        one = repeated.agg(*[count_true(F.col("c") == t.column).alias(f"u{i}") for i, t in enumerate(group)])
+        structs = [
+            F.struct(F.lit(t.name).alias("test_name"), F.lit(t.table).alias("table_name"),
+                     F.col(f"u{i}").alias("failing_rows"))
+            for i, t in enumerate(group)
+        ]
+        parts.append(one.select(F.inline(F.array(*structs))))
+
+    for t in tests:
+        df = tables.get(t.table)
+        if t.kind == "relationships":
             bad = Q.check_relationships(df.select(t.column), t.column, tables[t.arg], t.column)
             parts.append(one_count(t.name, t.table, bad))
         elif t.kind == "row" and t.column == "binary_flags":
