@@ -101,13 +101,19 @@ def relationship_violations(spark: SparkSession, base: str) -> DataFrame:
         ("lighting_key", dim_lighting(stg)),
         ("severity_key", dim_severity(stg)),
     ]
-    out = None
+    # One scan of the fact: its four keys unpivoted to (key_column, key_value),
+    # then one anti join against the union of the dimension keys (small).
+    pairs = F.array(
+        *[F.struct(F.lit(k).alias("key_column"), F.col(k).cast("bigint").alias("key_value")) for k, _ in rels]
+    )
+    child = fact.select("crash_record_id", F.inline(pairs)).where(F.col("key_value").isNotNull())
+    parents = None
     for key, dim in rels:
-        bad = Q.check_relationships(fact.select("crash_record_id", key), key, dim, key).select(
-            "crash_record_id", F.lit(key).alias("key_column"), F.col(key).cast("bigint").alias("key_value")
-        )
-        out = bad if out is None else out.unionByName(bad)
-    return out
+        p = dim.select(F.lit(key).alias("key_column"), F.col(key).cast("bigint").alias("key_value"))
+        parents = p if parents is None else parents.unionByName(p)
+    return child.join(parents.distinct(), ["key_column", "key_value"], "left_anti").select(
+        "crash_record_id", "key_column", "key_value"
+    )
 
 
 def binary_flag_violations(spark: SparkSession, base: str) -> DataFrame:

@@ -70,3 +70,12 @@ def test_build_star_schema_writes_versions(spark, small):
     assert first == second
     assert first["fact_crashes"] == first["staged_crashes"]
     assert len(first) == 9
+
+
+def test_relationship_check_reports_missing_parents(spark):
+    from roadlens.operators import quality as Q
+
+    child = spark.createDataFrame([("a", 1), ("b", 2), ("c", None)], "crash_record_id string, k bigint")
+    parent = spark.createDataFrame([(1,)], "k bigint")
+    bad = Q.check_relationships(child, "k", parent, "k").collect()
+    assert [(r.crash_record_id, r.k) for r in bad] == [("b", 2)]
