@@ -85,6 +85,22 @@ def share_within(agg: DataFrame, value: str, partition: Sequence[str], name: str
     return agg.withColumn(name, safe_divide(F.col(value), total))
 
 
+def severity_share(star: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each severity group's crashes over the crashes of all (selected) severity groups.
+
+    The denominator keeps every other grouping and filter, and drops only the
+    severity group: a window over the grouped measures, partitioned by ``by``.
+    """
+    grouped = measures(star, [*by, "severity_group"])
+    return share_within(grouped, "total_crashes", list(by), "severity_share")
+
+
+def condition_crash_share(star: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Crashes of each weather × lighting cell over all (selected) weather and lighting."""
+    grouped = measures(star, [*by, "weather_group", "lighting_group"])
+    return share_within(grouped, "total_crashes", list(by), "condition_crash_share")
+
+
 def weather_lighting_matrix(star: DataFrame) -> DataFrame:
     """Crash counts by weather × lighting group with row, column and grand totals."""
     cube = star.cube("weather_group", "lighting_group").agg(

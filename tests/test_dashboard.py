@@ -75,3 +75,11 @@ def test_yoy_counts_each_prior_date_once(spark):
     # 2021's Feb 28 moves to 2020-02-28; Feb 29 2020 is never reached.
     assert (out[2021].current_crashes, out[2021].prior_crashes) == (1, 3)
     assert out[2019].prior_crashes == 0 and out[2019].crashes_yoy is None
+
+
+def test_shares_sum_to_one_per_group(spark, small):
+    star = common.star(spark, small)
+    shares = M.severity_share(star, ["year"]).groupBy("year").agg(F.sum("severity_share").alias("s")).collect()
+    assert all(r.s == pytest.approx(1.0) for r in shares)
+    cells = M.condition_crash_share(star).agg(F.sum("condition_crash_share")).first()[0]
+    assert cells == pytest.approx(1.0)
