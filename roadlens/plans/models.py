@@ -30,6 +30,9 @@ class ModelRun:
 
 _RUNS: dict[tuple[str, str], ModelRun] = {}
 
+# Outcome models fitted at the same time (their Spark jobs share the executors).
+PARALLEL_FITS = 3
+
 
 def _build(spark: SparkSession, base: str) -> ModelRun:
     root = f"{work_dir(spark)}/roadlens/models"
@@ -54,7 +57,7 @@ def _build(spark: SparkSession, base: str) -> ModelRun:
 
     # The three fits are independent: their Spark jobs run side by side, so
     # the executors stay busy while the driver solves each Newton step.
-    with ThreadPoolExecutor(max_workers=len(ML.OUTCOMES)) as pool:
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
         fitted = dict(zip(ML.OUTCOMES, pool.map(fit, ML.OUTCOMES)))
 
     coef_rows = []
