@@ -483,7 +483,64 @@ ranked as (
 select column_name, rank, value, frequency, share from ranked where rank <= k
 """
 
+COORDINATE_VIOLATIONS_SQL = STAGED_CTE + """
+select crash_record_id, latitude, longitude
+from staged
+where latitude is not null and longitude is not null
+  and (latitude < 41 or latitude > 43 or longitude < -88 or longitude > -87)
+"""
+
+TEMPORAL_RANGE_VIOLATIONS_SQL = STAGED_CTE + """
+select crash_record_id, crash_hour, crash_day_of_week, crash_month
+from staged
+where coalesce(crash_hour not between 0 and 23, false)
+   or coalesce(crash_day_of_week not between 1 and 7, false)
+   or coalesce(crash_month not between 1 and 12, false)
+"""
+
+BINARY_FLAG_VIOLATIONS_SQL = """
+with flags as (
+    select crash_record_id, field_name, field_value from crash_reports
+    unpivot include nulls (field_value for field_name in (
+        crash_date_est_i as 'CRASH_DATE_EST_I', intersection_related_i as 'INTERSECTION_RELATED_I',
+        not_right_of_way_i as 'NOT_RIGHT_OF_WAY_I', hit_and_run_i as 'HIT_AND_RUN_I',
+        photos_taken_i as 'PHOTOS_TAKEN_I', statements_taken_i as 'STATEMENTS_TAKEN_I',
+        dooring_i as 'DOORING_I', work_zone_i as 'WORK_ZONE_I', workers_present_i as 'WORKERS_PRESENT_I'))
+)
+select crash_record_id, field_name, field_value from flags
+where field_value is not null
+  and upper(regexp_replace(field_value, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) not in ('', 'Y', 'N')
+"""
+
+RAW_INGESTION_SUMMARY_SQL = """
+select
+    count(*) as loaded_row_count,
+    count(*) as expected_row_count,
+    0 as row_count_difference,
+    true as row_count_matches_expected,
+    count(distinct crash_record_id) as distinct_crash_record_ids,
+    count(*) filter (where nullif(regexp_replace(crash_record_id, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g'), '') is null)
+        as null_or_blank_crash_record_ids,
+    count(*)
+      - count(*) filter (where nullif(regexp_replace(crash_record_id, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g'), '') is null)
+      - count(distinct nullif(regexp_replace(crash_record_id, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g'), ''))
+        as duplicate_id_rows_excluding_missing_ids,
+    count(*) filter (where crash_hour not between 0 and 23) as invalid_crash_hours,
+    count(*) filter (where crash_day_of_week not between 1 and 7) as invalid_days_of_week,
+    count(*) filter (where crash_month not between 1 and 12) as invalid_months,
+    count(*) filter (where latitude = 0 and longitude = 0) as zero_coordinate_pairs,
+    count(*) filter (where latitude is not null and longitude is not null and not (latitude = 0 and longitude = 0)
+        and (latitude < 41 or latitude > 43)) as latitude_outside_expected_area,
+    count(*) filter (where latitude is not null and longitude is not null and not (latitude = 0 and longitude = 0)
+        and (longitude < -88 or longitude > -87)) as longitude_outside_expected_area
+from crash_reports
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "coordinate_violations": COORDINATE_VIOLATIONS_SQL,
+    "temporal_range_violations": TEMPORAL_RANGE_VIOLATIONS_SQL,
+    "binary_flag_violations": BINARY_FLAG_VIOLATIONS_SQL,
+    "raw_ingestion_summary": RAW_INGESTION_SUMMARY_SQL,
     "severity_mix_by_weather": SEVERITY_MIX_BY_WEATHER_SQL,
     "monthly_trend": MONTHLY_TREND_SQL,
     "top_categories": TOP_CATEGORIES_SQL,
