@@ -47,6 +47,7 @@ class TextEncoder:
         tokenizer.no_padding()
         self._ids = _PieceIds(tokenizer)
         self._cut = cut
+        self.largest_id = max(tokenizer.get_vocab(with_added_tokens=True).values(), default=0)
 
     def encode(self, text: str | None) -> bytes:
         if not text:

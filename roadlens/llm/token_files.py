@@ -35,11 +35,15 @@ def _located(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class SequenceWriter:
-    """Cuts a stream of ids into rows of equal length; the last row is padded and masked."""
+    """Cuts a stream of ids into rows of equal length; the last row is padded and masked.
 
-    def __init__(self, sink, length: int):
+    Ids take two bytes if the vocabulary allows it, else four.
+    """
+
+    def __init__(self, sink, length: int, largest_id: int):
         self.length = length
-        self.schema = pa.schema({"ids": pa.list_(pa.uint32(), length), "mask": pa.list_(pa.bool_(), length)})
+        self.kind = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
+        self.schema = pa.schema({"ids": pa.list_(pa.from_numpy_dtype(self.kind), length), "mask": pa.list_(pa.bool_(), length)})
         self.file = pa.ipc.new_file(sink, self.schema)
         self.waiting = bytearray()
 
@@ -49,18 +53,19 @@ class SequenceWriter:
         self.file.write_batch(pa.RecordBatch.from_arrays(columns, schema=self.schema))
 
     def add(self, ids: bytes) -> None:
-        self.waiting += ids
-        size = 4 * self.length * BATCH_SEQUENCES
+        """Append little-endian unsigned 32-bit ids."""
+        self.waiting += np.frombuffer(ids, "<u4").astype(self.kind).tobytes()
+        size = self.kind.itemsize * self.length * BATCH_SEQUENCES
         whole = len(self.waiting) // size * size
         for i in range(0, whole, size):
-            self._write(np.frombuffer(bytes(self.waiting[i : i + size]), "<u4"), size // 4)
+            self._write(np.frombuffer(bytes(self.waiting[i : i + size]), self.kind), self.length * BATCH_SEQUENCES)
         del self.waiting[:whole]
 
     def close(self) -> None:
         if self.waiting:
-            filled = len(self.waiting) // 4
-            ids = np.zeros(-(-filled // self.length) * self.length, "<u4")
-            ids[:filled] = np.frombuffer(bytes(self.waiting), "<u4")
+            filled = len(self.waiting) // self.kind.itemsize
+            ids = np.zeros(-(-filled // self.length) * self.length, self.kind)
+            ids[:filled] = np.frombuffer(bytes(self.waiting), self.kind)
             self._write(ids, filled)
         self.file.close()
 
@@ -112,7 +117,7 @@ def write_token_files(
                 system, path = _located(names[0])
                 system.create_dir(path.rpartition("/")[0], recursive=True)
                 sink, index_sink = system.open_output_stream(path), system.open_output_stream(_located(names[1])[1])
-                writer = SequenceWriter(sink, length)
+                writer = SequenceWriter(sink, length, max(end_id, encoder.largest_id))
                 index_schema = pa.schema({"id": batch.column(0).type, "start": pa.int64(), "n_tokens": pa.int64()})
                 index = pa.ipc.new_file(index_sink, index_schema)
             sizes = []
@@ -157,10 +162,10 @@ def read_documents(manifest: DataFrame, id_col: str = "doc_id", id_type: str = "
                         for start, n in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
                             crc = 0
                             for ids in tokens.ids(start, n):
-                                crc = zlib.crc32(ids, crc)
+                                crc = zlib.crc32(ids.astype("<u4"), crc)
                             sums.append(crc)
                         starts = pa.array(part.column(1).to_numpy() + entry["first_token"])
                         yield pa.RecordBatch.from_arrays([part.column(0), starts, part.column(2), pa.array(sums, pa.int64())], ["id", "start", "n_tokens", "ids_crc32"])
 
-    files = manifest.repartition("part")  # else the few rows of the manifest are one task
+    files = manifest.repartition(max(1, manifest.count()), "part")  # with a number, as the rows are too few to be dealt out otherwise
     return files.mapInArrow(read, f"id {id_type}, start bigint, n_tokens bigint, ids_crc32 bigint").withColumnRenamed("id", id_col)
