@@ -117,8 +117,10 @@ class Layout:
     def element(self, element: Element) -> None:
         tag = element.tag
         if tag == "br":
-            self.lines.append(self.line.rstrip())
-            self.line = ""
+            if self.line.strip():
+                self.end_line()
+            else:
+                self.lines.append("")
         elif tag == "img":
             self.text(element.attributes.get("alt") or "")
         elif tag not in BLOCKS:

@@ -52,9 +52,9 @@ class WindowPacker:
     def best_level(self, length: int) -> int:
         """The level to fill up from (0: a new window) for the least sum of squares."""
         levels, room = self.levels, self.window - length
-        change = levels[length:].copy()  # by level: windows already at the level it would reach
-        change[room] = -1  # a full window leaves the array, which is better than joining an empty level
-        change[1:] -= levels[1 : room + 1]
+        change = 2 * levels[length:] + 1  # by level: what one more window adds at the level it would reach
+        change[room] = 0  # a full window leaves the array
+        change[1:] -= 2 * levels[1 : room + 1] - 1
         change[1:][levels[1 : room + 1] == 0] = np.iinfo(np.int64).max
         return room - int(np.argmin(change[::-1]))  # of equal levels, the fullest
 

@@ -120,7 +120,7 @@ class BlockMap(NamedTuple):
 
 
 class TokenCounter:
-    """Counts tokens as the tokenizers library does, for BPE tokenizer files."""
+    """Counts tokens as the tokenizers library does, for BPE tokenizers that drop white space."""
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -135,6 +135,8 @@ class TokenCounter:
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self.transducer = BpeTransducer(set(model["vocab"]) - set(special), merges, model.get("end_of_word_suffix") or "")
         self.words: dict[str, int] = {}
+        if self._run(" \n"):
+            raise ValueError("white space must make no tokens")
 
     def _run(self, text: str) -> int:
         if self.tokenizer.normalizer:
