@@ -9,7 +9,7 @@ from .text import _col
 
 # Source format of crash times: month/day/year on a 12-hour clock with AM/PM;
 # one-letter fields also accept unpadded values.
-LOCAL_DATETIME_FORMAT = "M/d/yyyy h:mm:ss a"
+LOCAL_DATETIME_FORMAT = "M/d/yyyy h:m:s a"
 
 
 def parse_local_datetime(c: Column | str, fmt: str = LOCAL_DATETIME_FORMAT) -> Column:

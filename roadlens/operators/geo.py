@@ -96,10 +96,17 @@ def hexbin_density(
 def sample_rows(df: DataFrame, n: int, seed: int, key_cols: list[str]) -> DataFrame:
     """Repeatable uniform sample of min(n, rows) rows without replacement.
 
-    Each row gets a seeded 64-bit hash of its content; the n smallest
-    (hash, content) rows are kept. Content ties are identical rows, so the
-    drawn multiset never depends on partitioning. ``orderBy().limit()`` is a
-    distributed top-n: each task keeps only its n best before the merge.
+    Each row gets a seeded 64-bit hash of its content and the n smallest are
+    kept; rows that tie are equal, so the drawn rows never depend on
+    partitioning. Counts per range of hashes show in which range the n-th row
+    lies: lower ranges are kept by a filter and only that one is ranked.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols])
-    return df.withColumn("__h", h).orderBy("__h", *key_cols).limit(n).drop("__h")
+    hashed = df.withColumn("__h", F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols])).withColumn("__range", F.shiftright("__h", 48))
+    upto = F.sum("count").over(Window.orderBy("__range"))  # at most 65,536 ranges
+    counts = hashed.groupBy("__range").count().withColumn("upto", upto)
+    cut = counts.where(F.col("upto") > n).agg(F.min_by(F.struct("__range", (F.col("upto") - F.col("count")).alias("before")), "__range")).first()[0]
+    if cut is None:
+        return df
+    rank = F.row_number().over(Window.partitionBy("__range").orderBy("__h", *key_cols))
+    last = hashed.where(F.col("__range") == cut["__range"]).withColumn("__rank", rank).where(F.col("__rank") <= n - cut["before"])
+    return hashed.where(F.col("__range") < cut["__range"]).unionByName(last.drop("__rank")).drop("__h", "__range")

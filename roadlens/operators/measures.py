@@ -123,12 +123,14 @@ def rate_vs_overall(
     ``exclude`` groups are hidden by the visual: they leave the share's
     denominator but stay in the overall baseline, which ignores the grouping.
     """
-    overall = measures(star)
-    grouped = measures(star.where(~F.col(group).isin(list(exclude))) if exclude else star, [group])
-    grouped = share_within(grouped, "total_crashes", [], "condition_crash_share")
-    for r in rate_names:
-        grouped = grouped.withColumn(f"{r}_vs_overall", F.col(r) - overall.select(r).scalar())
-    return grouped
+    grouped = measures(star, [group])
+    # The overall rates follow from the sums over the few groups, so the table is read once.
+    every = Window.partitionBy()
+    totals = grouped.select(F.struct(*grouped.columns).alias("own"), *[F.sum(m).over(every).alias(m) for m in BASE_MEASURES])
+    gaps = [(F.col("own")[r] - F.col(r)).alias(f"{r}_vs_overall") for r in rate_names]
+    compared = with_ratios(totals).select("own.*", *gaps)
+    visible = compared.where(~F.col(group).isin(list(exclude))) if exclude else compared
+    return share_within(visible, "total_crashes", [], "condition_crash_share")
 
 
 def crashes_yoy(star: DataFrame, dates: DataFrame) -> DataFrame:
@@ -215,8 +217,9 @@ def slicer_member(slicer: str) -> Column:
     return F.col(slicer).cast("string")
 
 
-# Member text of a slicer that a view does not use: it stands for "any member".
-ANY_MEMBER = "*"
+# Stands for "any member" of a slicer that a view does not use. Members carry a
+# prefix, so no selected value can read like it.
+ANY_MEMBER, MEMBER_PREFIX = "*", "="
 
 
 def render_views(star: DataFrame, views: DataFrame, filters: DataFrame) -> DataFrame:
@@ -243,7 +246,7 @@ def render_views(star: DataFrame, views: DataFrame, filters: DataFrame) -> DataF
     )
     # A rolled-up slicer reads ANY_MEMBER; a NULL member (no date) stays NULL and never matches.
     cube = cube.select(
-        *[F.when(F.col(f"__g_{s}") == 1, F.lit(ANY_MEMBER)).otherwise(F.col(s)).alias(s) for s in slicers],
+        *[F.when(F.col(f"__g_{s}") == 1, F.lit(ANY_MEMBER)).otherwise(F.concat(F.lit(MEMBER_PREFIX), s)).alias(s) for s in slicers],
         *BASE_MEASURES,
     )
 
@@ -254,7 +257,7 @@ def render_views(star: DataFrame, views: DataFrame, filters: DataFrame) -> DataF
         "view_id",
         *[
             # An unused slicer pivots to NULL or an empty list: it selects any member.
-            F.when(F.coalesce(F.size(s), F.lit(0)) > 0, F.col(s)).otherwise(F.array(F.lit(ANY_MEMBER))).alias(s)
+            F.when(F.coalesce(F.size(s), F.lit(0)) > 0, F.transform(s, lambda v: F.concat(F.lit(MEMBER_PREFIX), v))).otherwise(F.array(F.lit(ANY_MEMBER))).alias(s)
             if s in chosen.columns
             else F.array(F.lit(ANY_MEMBER)).alias(s)
             for s in slicers

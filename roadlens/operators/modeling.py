@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions import clipped_exp, count_true, safe_divide
 
-ID_COLS = ["source_file", "row_index"]
+ID_COLS = ["row_id"]
 NUMERIC = ["posted_speed_limit", "unit_count"]
 BINARY = ["is_weekend", "is_dark", "is_bad_weather", "is_intersection", "is_hit_and_run"]
 CATEGORICAL = ["crash_hour", "crash_month", "trafficway_type", "traffic_control_device"]
@@ -239,7 +239,8 @@ def newton_logistic(
     Hessian (size fixed by the feature count, not the data) and a loss; the
     partials are summed in a second small stage of at most ``combine_width``
     tasks before the driver solves the p × p system. The objective is strongly
-    convex, so a handful of passes reaches machine precision.
+    convex, so a handful of passes reaches machine precision. Raises an error
+    if it does not converge.
     """
     import numpy as np
 
@@ -259,6 +260,7 @@ def newton_logistic(
     obj, g, h = evaluate(beta)
     for _ in range(max_iter):
         step = np.linalg.solve(h, g)
+        decrease = float(g @ step)  # twice what the objective can still fall by
         t = 1.0
         while True:
             cand = beta - t * step
@@ -266,10 +268,12 @@ def newton_logistic(
             if c_obj <= obj + 1e-12 * abs(obj) or t < 1e-8:
                 break
             t *= 0.5
+        if t < 1e-8 and decrease > 1e-8 * max(1.0, abs(obj)):
+            raise RuntimeError(f"the fit found no descent although the objective can fall by {decrease / 2:.3g}")
         beta, obj, g, h = cand, c_obj, c_g, c_h
         if np.max(np.abs(t * step)) < tol * max(1.0, np.max(np.abs(beta))):
-            break
-    return beta.tolist()
+            return beta.tolist()
+    raise RuntimeError(f"the fit did not converge in {max_iter} iterations")
 
 
 def fit_penalised_logistic(

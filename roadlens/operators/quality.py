@@ -163,7 +163,7 @@ def null_blank_profile(raw: DataFrame, text_cols: Sequence[str], number_cols: Se
 
 
 def schema_report(df: DataFrame) -> DataFrame:
-    """Position, name, declared type and nullability of each column, plus the count.
+    """Position, name, type and nullability of each column, plus the count.
 
     Built from the DataFrame's schema (metadata only; no rows are read).
     """
@@ -177,6 +177,3 @@ def schema_report(df: DataFrame) -> DataFrame:
     return spark.createDataFrame(
         rows, "ordinal_position bigint, column_name string, data_type string, is_nullable string, loaded_column_count bigint"
     )
-
-
-RAW_NAMES_SET = {name for name, _, _, _ in RAW_COLUMNS}

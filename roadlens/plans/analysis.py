@@ -314,5 +314,5 @@ def hexbin_density(spark: SparkSession, base: str) -> DataFrame:
 
 def density_sample(spark: SparkSession, base: str, n: int = 250000, seed: int = 42) -> DataFrame:
     geo = geo_rows(common.features(spark, base, with_row_id=True))
-    drawn = G.sample_rows(geo, n, seed, ["source_file", "row_index"])
+    drawn = G.sample_rows(geo, n, seed, ["row_id"])
     return drawn.select("crash_record_id", "latitude", "longitude")

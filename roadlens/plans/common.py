@@ -14,27 +14,24 @@ from ..operators.analysis import analysis_extract, analysis_features
 from ..operators.staging import stage_crashes
 from ..operators.star import crash_star
 from ..sources import crash_reports
-from ..sources.tables import spread_input
 
 
 def raw(spark: SparkSession, base: str, with_row_id: bool = False) -> DataFrame:
-    """Raw crash rows; optionally with a stable row identity.
+    """Raw crash rows; optionally with ``row_id``, a hash of the row's whole content.
 
-    The identity is (source file name, row index within the file): unique,
-    independent of partitioning, and stable for the same stored input.
+    It does not depend on how the rows are stored or partitioned. Equal rows share
+    it; they are interchangeable.
     """
     df = crash_reports(spark, base)
     if with_row_id:
-        df = df.select(
-            "*",
-            F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1).alias("source_file"),
-            F.col("_metadata.row_index").alias("row_index"),
-        )
-    return spread_input(df)
+        # xxhash64 skips NULLs, so which columns are NULL is hashed as well.
+        missing = F.array(*[F.col(c).isNull() for c in df.columns])
+        df = df.withColumn("row_id", F.xxhash64(*df.columns, missing))
+    return df
 
 
 def staged(spark: SparkSession, base: str, with_row_id: bool = False) -> DataFrame:
-    keep = ["source_file", "row_index"] if with_row_id else []
+    keep = ["row_id"] if with_row_id else []
     return stage_crashes(raw(spark, base, with_row_id), keep=keep)
 
 
@@ -43,7 +40,7 @@ def star(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extract(spark: SparkSession, base: str, with_row_id: bool = False) -> DataFrame:
-    keep = ["source_file", "row_index"] if with_row_id else []
+    keep = ["row_id"] if with_row_id else []
     return analysis_extract(staged(spark, base, with_row_id), keep=keep)
 
 

@@ -19,7 +19,7 @@ from ..operators.star import (
     mart_severity_summary,
 )
 from ..operators.suite import run_suite
-from ..sources import publish_view, replace_table, work_dir
+from ..sources import publish_view, replace_table, scan_table, work_dir
 from . import common
 
 _LOG = logging.getLogger(__name__)
@@ -121,13 +121,11 @@ def binary_flag_violations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def raw_ingestion_summary(spark: SparkSession, base: str, expected_rows: int | None = None) -> DataFrame:
-    """Fidelity summary; the expected count defaults to the table's own row count.
+    """Fidelity summary against the count that the caller expects.
 
-    Callers pass the publisher's announced count when they have one.
+    Without one the expected count, the difference and the match are NULL.
     """
-    raw = common.raw(spark, base)
-    expected = raw.agg(F.count(F.lit(1))).scalar() if expected_rows is None else expected_rows
-    return Q.ingestion_summary(raw, expected)
+    return Q.ingestion_summary(common.raw(spark, base), expected_rows)
 
 
 def raw_null_blank_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -139,7 +137,7 @@ def raw_null_blank_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def raw_schema_report(spark: SparkSession, base: str) -> DataFrame:
-    return Q.schema_report(common.raw(spark, base))
+    return Q.schema_report(scan_table(spark, base, "crash_reports"))  # the stored schema, not the declared one
 
 
 def approx_distinct_crash_ids(spark: SparkSession, base: str) -> DataFrame:

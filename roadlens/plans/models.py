@@ -4,7 +4,7 @@ One training run stores, in the session's shared work folder, the model frame
 with each row's split per outcome, the fitted coefficients and the scored
 test rows. Reading those stored tables back cuts the lineage before fitting,
 and every evaluation job reads them instead of refitting. Within a session a
-run is reused for the same input folder.
+run is reused as long as the crash table has the same files.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import safe_divide
 from ..operators import modeling as ML
-from ..sources import replace_table, work_dir
+from ..sources import replace_table, stored_files, table_path, work_dir
 from . import common
 
 
@@ -28,7 +28,7 @@ class ModelRun:
     scores: str
 
 
-_RUNS: dict[tuple[str, str], ModelRun] = {}
+_RUNS: dict[tuple, ModelRun] = {}
 
 # Outcome models fitted at the same time (their Spark jobs share the executors).
 PARALLEL_FITS = 3
@@ -73,8 +73,7 @@ def _build(spark: SparkSession, base: str) -> ModelRun:
                 "crash_record_id",
                 F.col(o).cast("int").alias("label"),
                 p.alias("probability"),
-                "source_file",
-                "row_index",
+                *ML.ID_COLS,
             )
         )
     coef_df = spark.createDataFrame(coef_rows, "outcome string, feature string, coefficient double")
@@ -88,7 +87,7 @@ def _build(spark: SparkSession, base: str) -> ModelRun:
 
 
 def model_run(spark: SparkSession, base: str) -> ModelRun:
-    key = (spark.conf.get("spark.app.id", str(id(spark))), base)
+    key = (spark.conf.get("spark.app.id", str(id(spark))), base, stored_files(spark, table_path(base, "crash_reports")))
     if key not in _RUNS:
         _RUNS[key] = _build(spark, base)
     return _RUNS[key]
@@ -183,8 +182,3 @@ def train_outcome_models(spark: SparkSession, base: str) -> DataFrame:
             "accuracy", "balanced_accuracy", "precision", "recall", "f1",
         )
     )
-
-
-def stored_split(spark: SparkSession, base: str) -> DataFrame:
-    """The stored model frame with each row's split per outcome."""
-    return spark.read.parquet(model_run(spark, base).frame)

@@ -515,9 +515,9 @@ where field_value is not null
 RAW_INGESTION_SUMMARY_SQL = """
 select
     count(*) as loaded_row_count,
-    count(*) as expected_row_count,
-    0 as row_count_difference,
-    true as row_count_matches_expected,
+    cast(null as bigint) as expected_row_count,
+    cast(null as bigint) as row_count_difference,
+    cast(null as boolean) as row_count_matches_expected,
     count(distinct crash_record_id) as distinct_crash_record_ids,
     count(*) filter (where nullif(regexp_replace(crash_record_id, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g'), '') is null)
         as null_or_blank_crash_record_ids,

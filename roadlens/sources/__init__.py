@@ -1,7 +1,7 @@
 """Sources and sinks: declared-schema scans, strict CSV export loading, table writes."""
 
 from .csv_export import parse_export_lines, read_export_files
-from .sinks import committed_versions, publish_view, read_table, replace_table, work_dir
+from .sinks import committed_versions, publish_view, read_table, replace_table, stored_files, work_dir
 from .tables import crash_reports, scan_table, table_path
 
 __all__ = [
@@ -13,6 +13,7 @@ __all__ = [
     "read_table",
     "replace_table",
     "scan_table",
+    "stored_files",
     "table_path",
     "work_dir",
 ]

@@ -46,7 +46,7 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``records``.
     """
     # A trailing carriage return and a leading byte-order mark are not content.
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^﻿", "")).otherwise(text)
     # Repeated deliveries of the same line count once; two different texts for
     # one line number make the file unreadable.
@@ -108,7 +108,7 @@ def read_export_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
         spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True).load(path)
         .select(F.col("_metadata.file_name").alias("file_name"), "value")
     )
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     lines = files.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
     )

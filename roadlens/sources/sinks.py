@@ -38,6 +38,21 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def stored_files(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """Name, size and change time of every file under ``path``: equal as long as nothing was rewritten."""
+    fs, root = _fs(spark, path)
+    found, files = [], fs.listFiles(root, True)
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def _new_version() -> str:
     return f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 

@@ -27,22 +27,3 @@ def scan_table(
 def crash_reports(spark: SparkSession, base: str) -> DataFrame:
     """The raw crash table, always read under the declared 49-column schema."""
     return spark.read.schema(RAW_SCHEMA).parquet(table_path(base, "crash_reports"))
-
-
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer splits than cores.
-
-    A small input stored as one file (or one row group) is read by a single
-    task, so the per-row work of the whole job would run on one core. Large
-    inputs already have many more splits than cores and are returned
-    unchanged, so no shuffle is added where the data is big. Round-robin
-    repartitioning needs no key, so no hot key or group of copies can skew it.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without a local SparkContext: leave the plan as it is
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores)

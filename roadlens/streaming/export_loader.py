@@ -20,20 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..sources.csv_export import parse_export_lines
+from ..sources.sinks import path_exists
 
 
 def _files_to_lines(files: DataFrame) -> DataFrame:
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     return files.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
     )
 
 
 def _committed(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # nothing committed yet
-        return None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def start_export_stream(

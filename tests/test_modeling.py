@@ -22,11 +22,11 @@ def _frame(spark, n=400, seed=3):
         z = -1.5 + 0.04 * (speed or 30) - 1.0 + 0.6 * flags[1] + (0.5 if road == "ONE-WAY" else 0.0)
         y = int(rng.random() < 1 / (1 + np.exp(-z)))
         rows.append((f"id{i}", speed, units, *flags, hour, month, road, dev, y, int(rng.random() < 0.1), y,
-                     "file-a", i))
+                     i))
     schema = ("crash_record_id string, posted_speed_limit double, unit_count double, is_weekend int, is_dark int, "
               "is_bad_weather int, is_intersection int, is_hit_and_run int, crash_hour string, crash_month string, "
               "trafficway_type string, traffic_control_device string, has_injury int, is_severe int, is_fatal int, "
-              "source_file string, row_index bigint")
+              "row_id bigint")
     return spark.createDataFrame(rows, schema)
 
 
@@ -38,7 +38,7 @@ def test_split_sizes_are_exact_and_repeatable(spark):
         size = frame.where(F.col("has_injury") == cls).count()
         test = a.where((F.col("has_injury") == cls) & F.col("test_has_injury")).count()
         assert test == (2 * size + 5) // 10
-    key = ["source_file", "row_index", "test_has_injury"]
+    key = ["row_id", "test_has_injury"]
     assert sorted(a.select(*key).collect()) == sorted(b.select(*key).collect())
 
 
