@@ -34,8 +34,8 @@ def _without(text: Column, characters: str) -> Column:
 
 def _neighbours(hashes: str) -> Column:
     """A hash of every element with the next one."""
-    later = F.slice(hashes, 2, F.greatest(F.size(hashes) - 1, F.lit(0)))
-    return F.array_compact(F.zip_with(hashes, later, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))))
+    n = F.greatest(F.size(hashes) - 1, F.lit(0))
+    return F.zip_with(F.slice(hashes, 1, n), F.slice(hashes, 2, n), lambda a, b: F.xxhash64(a, b))
 
 
 def _analysed(docs: DataFrame, text_col: str) -> DataFrame:
@@ -49,9 +49,9 @@ def _analysed(docs: DataFrame, text_col: str) -> DataFrame:
     return rows.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))).withColumn("pairs", _neighbours("hashes"))
 
 
-def _buckets(buckets: int) -> Column:
-    """Bucket numbers of all words and pairs of neighbouring words."""
-    return F.transform(F.concat("hashes", "pairs"), lambda h: F.pmod(h, F.lit(buckets)).cast("int"))
+def _bucket(gram: Column, buckets: int) -> Column:
+    """The bucket of a hashed n-gram; ``buckets`` is a power of two."""
+    return gram.bitwiseAND(buckets - 1).cast("int")
 
 
 def _with_counts(rows: DataFrame) -> DataFrame:
@@ -82,8 +82,8 @@ def looks_clean() -> Column:
 def log_ratios(rows: DataFrame, trusted: Column, buckets: int) -> list[float]:
     """By bucket, the log of its share in trusted texts over its share in all texts, smoothed by one count."""
     # Two steps: what stands beside explode() is computed for every row that it makes.
-    grams = rows.select(trusted.alias("trusted"), _buckets(buckets).alias("buckets")).select("trusted", F.explode("buckets").alias("bucket"))
-    counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.count_if("trusted").alias("good")).collect()  # bounded by the buckets
+    grams = rows.select(trusted.alias("trusted"), F.concat("hashes", "pairs").alias("grams")).select("trusted", F.explode("grams").alias("gram"))
+    counts = grams.groupBy(_bucket(F.col("gram"), buckets).alias("bucket")).agg(F.count("*").alias("n"), F.count_if("trusted").alias("good")).collect()  # bounded by the buckets
     n, good = sum(r.n for r in counts) + buckets, sum(r.good for r in counts)
     if not good:
         return [0.0] * buckets
@@ -103,10 +103,12 @@ def apply_quality_rules(docs: DataFrame, trusted: Column | None = None, buckets:
     without it, those that look clean. If none is trusted all ratios are 0. A NULL text
     counts as empty and fails. Columns of the same names are replaced.
     """
+    if buckets < 1 or buckets & (buckets - 1):
+        raise ValueError("buckets must be a power of two")
     rows = _analysed(docs, text_col)
     table = log_ratios(rows, looks_clean() if trusted is None else trusted, buckets)
     values = F.split(F.lit(",".join(f"{x:.5f}" for x in table)), ",").cast("array<double>")
-    total = F.aggregate(_buckets(buckets), F.lit(0.0), lambda sum_, b: sum_ + F.get(values, b))
+    total = F.aggregate(F.concat("hashes", "pairs"), F.lit(0.0), lambda sum_, gram: sum_ + F.get(values, _bucket(gram, buckets)))
     n_grams = F.size("hashes") + F.size("pairs")
     counted = _with_counts(rows).withColumn("log_ratio", F.when(n_grams > 0, total / n_grams).otherwise(0.0))
     failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
