@@ -14,7 +14,7 @@ from roadlens.llm.jobs import ACCEPTED, END_ID, tokenizer_file
 from roadlens.llm.mixing import mixed_documents
 from roadlens.llm.packing import pack_documents
 from roadlens.llm.quality_model import learning_rows, score_quality, train_quality_model
-from roadlens.llm.quality_rules import apply_quality_rules
+from roadlens.llm.quality_rules import passing_documents
 from roadlens.llm.simhash import one_of_each_group
 from roadlens.llm.storage import stored
 from roadlens.sources.tables import scan_table
@@ -28,7 +28,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return apply_quality_rules(docs).where("kept").select(*docs.columns)
+    return passing_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

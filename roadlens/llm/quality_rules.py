@@ -114,3 +114,11 @@ def apply_quality_rules(docs: DataFrame, trusted: Column | None = None, buckets:
     failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
     judged = counted.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= threshold))
     return judged.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in ADDED), *ADDED)
+
+
+def passing_documents(docs: DataFrame, trusted: Column | None = None, buckets: int = BUCKETS, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
+    """The documents that the quality rules keep, with the input's columns."""
+    # A plain filter would be moved below the steps that prepare each text, and repeat them for every use.
+    # It stays above a column that numbers the rows.
+    judged = apply_quality_rules(docs.select(F.struct(*docs.columns).alias("document"), F.col(text_col).alias("text")), trusted, buckets, threshold)
+    return judged.withColumn("place", F.monotonically_increasing_id()).where(F.col("kept") & (F.col("place") >= 0)).select("document.*")
