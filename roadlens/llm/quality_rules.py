@@ -82,7 +82,8 @@ def looks_clean() -> Column:
 def log_ratios(rows: DataFrame, trusted: Column, buckets: int) -> list[float]:
     """By bucket, the log of its share in trusted texts over its share in all texts, smoothed by one count."""
     # Two steps: what stands beside explode() is computed for every row that it makes.
-    grams = rows.select(trusted.alias("trusted"), F.concat("hashes", "pairs").alias("grams")).select("trusted", F.explode("grams").alias("gram"))
+    # explode() itself would first filter the texts by the size of their n-grams, and prepare each text again for that.
+    grams = rows.select(trusted.alias("trusted"), F.concat("hashes", "pairs").alias("grams")).select("trusted", F.explode_outer("grams").alias("gram")).where("gram IS NOT NULL")
     counts = grams.groupBy(_bucket(F.col("gram"), buckets).alias("bucket")).agg(F.count("*").alias("n"), F.count_if("trusted").alias("good")).collect()  # bounded by the buckets
     n, good = sum(r.n for r in counts) + buckets, sum(r.good for r in counts)
     if not good:
