@@ -42,9 +42,13 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence) -> DataFram
 
 
 def check_relationships(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Child rows whose non-NULL foreign key has no parent row (anti join)."""
-    keys = parent.select(F.col(pk).alias("__pk")).distinct()
-    return child.where(F.col(fk).isNotNull()).join(keys, F.col(fk) == F.col("__pk"), "left_anti")
+    """Child rows whose non-NULL foreign key has no parent row.
+
+    Only distinct keys meet the parent, so a key that most rows share is no burden.
+    """
+    keys = child.where(F.col(fk).isNotNull()).select(F.col(fk).alias("__fk")).distinct()
+    missing = keys.join(parent.select(F.col(pk).alias("__pk")), F.col("__fk") == F.col("__pk"), "left_anti")
+    return child.join(missing, F.col(fk) == F.col("__fk"), "left_semi")
 
 
 def check_grain(df: DataFrame, keys: Sequence[str]) -> DataFrame:

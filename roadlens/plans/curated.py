@@ -19,7 +19,7 @@ from ..operators.star import (
     mart_severity_summary,
 )
 from ..operators.suite import run_suite
-from ..sources import publish_view, replace_table, scan_table, work_dir
+from ..sources import new_build, publish_build, publish_view, scan_table, work_dir, write_in_build
 from . import common
 
 _LOG = logging.getLogger(__name__)
@@ -101,8 +101,8 @@ def relationship_violations(spark: SparkSession, base: str) -> DataFrame:
         ("lighting_key", dim_lighting(stg)),
         ("severity_key", dim_severity(stg)),
     ]
-    # One scan of the fact: its four keys unpivoted to (key_column, key_value),
-    # then one anti join against the union of the dimension keys (small).
+    # The fact's four keys, unpivoted to (key_column, key_value). Its few distinct keys
+    # meet the dimensions; fact rows are only looked up for keys that are missing there.
     pairs = F.array(
         *[F.struct(F.lit(k).alias("key_column"), F.col(k).cast("bigint").alias("key_value")) for k, _ in rels]
     )
@@ -111,7 +111,8 @@ def relationship_violations(spark: SparkSession, base: str) -> DataFrame:
     for key, dim in rels:
         p = dim.select(F.lit(key).alias("key_column"), F.col(key).cast("bigint").alias("key_value"))
         parents = p if parents is None else parents.unionByName(p)
-    return child.join(parents.distinct(), ["key_column", "key_value"], "left_anti").select(
+    missing = child.select("key_column", "key_value").distinct().join(parents, ["key_column", "key_value"], "left_anti")
+    return child.join(missing, ["key_column", "key_value"]).select(
         "crash_record_id", "key_column", "key_value"
     )
 
@@ -192,19 +193,19 @@ BUILT_NAMES = {
 def build_star_schema(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Full curated build: staged view, dimensions, fact and marts, then the tests.
 
-    Each table is written as a new committed version under ``target`` (by
-    default the session's shared work folder), so a failed step leaves the
-    previous versions readable. Marts are built from the stored fact and
-    dimensions, which cuts the lineage. The test results are stored next to
-    the tables; returns one row per built object with its row count.
+    All tables are written into one build under ``target`` (by default the
+    session's shared work folder) and published together at the end, so a
+    failed step leaves the previous build in place. The daily and severity
+    marts are built from the stored fact, which cuts the lineage. The test
+    results are stored next to the tables; returns one row per built object
+    with its row count.
     """
-    root = target or f"{work_dir(spark)}/roadlens/warehouse"
-    staged = publish_view(common.staged(spark, base), "stg_traffic_crashes")
+    build = new_build(target or f"{work_dir(spark)}/roadlens/warehouse")
+    staged = common.staged(spark, base)
     built = curated_tables(staged)
     stored: dict[str, DataFrame] = {"staged": staged}
     for name in ("dim_date", "dim_weather", "dim_lighting", "dim_severity", "fact"):
-        path = replace_table(built[name], f"{root}/{BUILT_NAMES[name]}")
-        stored[name] = spark.read.parquet(path)
+        stored[name] = write_in_build(built[name], build, BUILT_NAMES[name])
     fact = stored["fact"]
     marts = {
         "mart_daily": mart_crashes_daily(fact),
@@ -212,10 +213,12 @@ def build_star_schema(spark: SparkSession, base: str, target: str | None = None)
         "mart_severity": mart_severity_summary(fact),
     }
     for name, df in marts.items():
-        stored[name] = spark.read.parquet(replace_table(df, f"{root}/{BUILT_NAMES[name]}"))
+        stored[name] = write_in_build(df, build, BUILT_NAMES[name])
     suite_input = dict(stored)
     suite_input["raw"] = common.raw(spark, base)
-    results = spark.read.parquet(replace_table(run_suite(suite_input), f"{root}/quality_suite"))
+    results = write_in_build(run_suite(suite_input), build, "quality_suite")
+    publish_build(spark, build)
+    publish_view(staged, "stg_traffic_crashes")
     failed = [r["test_name"] for r in results.where(~F.col("passed")).select("test_name").collect()]
     if failed:
         _LOG.warning("quality tests failing after build: %s", ", ".join(sorted(failed)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources import parse_export_lines, replace_table, scan_table, work_dir
+from ..sources import new_build, parse_export_lines, publish_build, scan_table, work_dir, write_in_build
 from ..streaming import (
     current_daily_counts,
     loaded_records,
@@ -16,15 +16,17 @@ from ..streaming import (
 def load_raw_snapshot(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Load the delivered export lines into the raw table, all or nothing per file.
 
-    The accepted records replace the raw table as a new committed version;
-    the per-file verdicts (accepted, first bad line) are stored beside it.
-    Returns the stored raw table.
+    The accepted records and the per-file verdicts (accepted, first bad line)
+    become the current ``crash_reports`` and ``load_report`` under ``target``
+    together, once both are written. Returns the stored raw table.
     """
-    root = target or f"{work_dir(spark)}/roadlens/raw"
+    build = new_build(target or f"{work_dir(spark)}/roadlens/raw")
     lines = scan_table(spark, base, "crash_csv_lines", ["file_name", "line_no", "line"])
     records, files = parse_export_lines(lines)
-    replace_table(files, f"{root}/load_report")
-    return spark.read.parquet(replace_table(records, f"{root}/crash_reports"))
+    write_in_build(files, build, "load_report")
+    raw = write_in_build(records, build, "crash_reports")
+    publish_build(spark, build)
+    return raw
 
 
 def run_export_stream(spark: SparkSession, source_dir: str, target: str) -> DataFrame:

@@ -1,18 +1,19 @@
 """Strict, all-or-nothing-per-file loading of delivered CSV export files.
 
 Input is the files' physical lines as rows ``(file_name, line_no, line)``.
-Records are split and type-checked with JVM regular expressions, so the whole
-load is two shuffles: one by (file, line) to drop repeated deliveries of a
-line, one partial aggregate per file for its verdict. The verdict table has
-one row per file and is semi-joined back to the records.
+Records are split and type-checked once with JVM regular expressions, after one
+shuffle by (file, line) that drops repeated deliveries of a line, and stored with
+their verdict. One partial aggregate then gives each file's verdict, which is
+semi-joined back to the stored records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..schema import RAW_COLUMNS
+from .sinks import replace_table, work_dir
 
 # One CSV field: a double-quoted field (a doubled quote is a literal quote) or
 # an unquoted run without commas or quotes. Unrolled, possessive loops keep
@@ -37,13 +38,18 @@ def _unquote(f: Column) -> Column:
     )
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    spark = df.sparkSession
+    return spark.read.parquet(replace_table(df, f"{work_dir(spark)}/roadlens/{name}"))
+
+
 def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validate and parse export lines.
 
     Returns ``(records, files)``: ``records`` holds one typed row per record of
     every accepted file (the 49 raw columns, ``file_name``, ``line_no``);
     ``files`` holds one row per file with ``accepted``, ``first_bad_line`` and
-    ``records``.
+    ``records``. Both read the lines as parsed once into the shared work folder.
     """
     # A trailing carriage return and a leading byte-order mark are not content.
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
@@ -53,10 +59,10 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     dedup = lines.select("file_name", "line_no", text.alias("text")).groupBy("file_name", "line_no").agg(
         F.min("text").alias("text"), (F.count_distinct("text") > 1).alias("conflict")
     )
-    body = dedup.where(F.col("line_no") > 1)
     fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("text")), F.lit(_FIELD_AFTER_COMMA), 1)
-    shaped = body.withColumns(
+    shaped = dedup.withColumns(
         {
+            "is_record": F.col("line_no") > 1,  # the first line is the header
             "well_formed": F.col("text").rlike(_RECORD),
             # Field texts, unquoted once as an array so later steps only index it.
             "fields": F.transform(fields, _unquote),
@@ -72,44 +78,54 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             typed_ok = typed_ok & (v.isNull() | (v.rlike(_BIGINT) & v.try_cast("bigint").isNotNull()))
         elif kind == "double":
             typed_ok = typed_ok & (v.isNull() | (v.rlike(_DOUBLE) & v.try_cast("double").isNotNull()))
-    checked = shaped.withColumn(
-        "good", F.coalesce(typed_ok & ~F.col("conflict"), F.lit(False))
+    good = (~F.col("is_record") | F.coalesce(typed_ok, F.lit(False))) & ~F.col("conflict")
+    parsed = _stored(
+        shaped.select(
+            *[values[name].try_cast(kind).alias(name) for name, kind, _, _ in RAW_COLUMNS],
+            "file_name",
+            F.col("line_no").cast("bigint").alias("line_no"),
+            "is_record",
+            good.alias("good"),
+        ),
+        "parsed-export-lines",
     )
-    conflict_in_header = dedup.where(F.col("line_no") <= 1).select(
-        "file_name", F.when(F.col("conflict"), F.col("line_no")).alias("bad_line")
-    )
-    verdict_rows = checked.select(
-        "file_name", F.when(~F.col("good"), F.col("line_no")).alias("bad_line"), F.lit(1).alias("is_record")
-    ).unionByName(conflict_in_header.withColumn("is_record", F.lit(0)))
-    files = verdict_rows.groupBy("file_name").agg(
-        F.min("bad_line").alias("first_bad_line"),
-        F.sum("is_record").cast("bigint").alias("records"),
+    files = parsed.groupBy("file_name").agg(
+        F.min(F.when(~F.col("good"), F.col("line_no"))).alias("first_bad_line"),
+        F.count_if("is_record").alias("records"),
     ).withColumn("accepted", F.col("first_bad_line").isNull())
-
-    parsed = checked.select(
-        *[values[name].try_cast(kind).alias(name) for name, kind, _, _ in RAW_COLUMNS],
-        "file_name",
-        F.col("line_no").cast("bigint").alias("line_no"),
-    )
-    accepted = files.where("accepted").select("file_name")
-    records = parsed.join(accepted, "file_name", "left_semi")
+    records = parsed.where("is_record").join(files.where("accepted").select("file_name"), "file_name", "left_semi")
     cols = [name for name, _, _, _ in RAW_COLUMNS] + ["file_name", "line_no"]
     return records.select(*cols), files.select("file_name", "accepted", "first_bad_line", "records")
 
 
-def read_export_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
-    """Strictly load CSV export files stored under ``path`` (all or nothing per file).
+#: Reader options and columns from which :func:`number_lines` numbers the lines of text files.
+LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+LINE_COLUMNS = (
+    "_metadata.file_path AS path", "_metadata.file_name AS file_name", "_metadata.file_block_start AS block", "value AS line",
+)
+
 
-    Each file is read whole and split into numbered lines in the JVM, then
-    parsed like delivered lines: the declared 49-column schema, never inferred.
-    Returns ``(records, files)`` as :func:`parse_export_lines` does.
+def number_lines(read: DataFrame) -> DataFrame:
+    """Number the lines of text files, however many tasks read a file.
+
+    Takes rows of ``LINE_COLUMNS`` as the text reader gives them. A task reads a block of
+    a file from its start to its end, so a line's number is its place in the block after
+    the lines of all earlier blocks.
     """
-    files = (
-        spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True).load(path)
-        .select(F.col("_metadata.file_name").alias("file_name"), "value")
-    )
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+    placed = _stored(read.withColumn("place", F.monotonically_increasing_id()), "export-lines")
+    blocks = placed.groupBy("path", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1
+    return placed.join(blocks.select("path", "block", shift.alias("shift")), ["path", "block"]).select(
+        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line"
     )
-    return parse_export_lines(lines)
+
+
+def read_export_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Strictly load CSV export files stored under ``path`` (all or nothing per file).
+
+    Lines are read by as many tasks as a file has blocks, then parsed like delivered
+    lines: the declared 49-column schema, never inferred. Returns ``(records, files)`` as
+    :func:`parse_export_lines` does; a file without any line has no verdict.
+    """
+    return parse_export_lines(number_lines(spark.read.options(**LINE_OPTIONS).text(path).selectExpr(*LINE_COLUMNS)))

@@ -4,6 +4,9 @@ A replaced table is written as a new version folder next to the older ones and
 becomes visible only once Spark's commit protocol has written its ``_SUCCESS``
 marker; readers take the newest committed version. A failed write therefore
 leaves the previous version in place, and a rerun never duplicates rows.
+
+Tables that belong together are written into one build folder. They become
+visible together, when the last step puts the marker into that folder.
 """
 
 from __future__ import annotations
@@ -87,6 +90,31 @@ def read_table(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(versions[-1])
 
 
+def new_build(target: str) -> str:
+    """A folder for tables that :func:`publish_build` makes visible together."""
+    return f"{target.rstrip('/')}/{_new_version()}"
+
+
+def write_in_build(df: DataFrame, build: str, name: str) -> DataFrame:
+    """Write a table of a build and return it as stored."""
+    df.write.mode("errorifexists").parquet(f"{build}/{name}")
+    return df.sparkSession.read.parquet(f"{build}/{name}")
+
+
+def publish_build(spark: SparkSession, build: str) -> None:
+    """Make all tables of a build the current ones, by one marker file."""
+    fs, marker = _fs(spark, f"{build}/_SUCCESS")
+    fs.create(marker, False).close()
+
+
+def read_build(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """A table of the newest published build under ``target``."""
+    builds = committed_versions(spark, target)
+    if not builds:
+        raise FileNotFoundError(f"no published build under {target}")
+    return spark.read.parquet(f"{builds[-1]}/{name}")
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a DataFrame by name without storing it."""
     df.createOrReplaceTempView(name)

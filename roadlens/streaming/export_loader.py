@@ -1,16 +1,11 @@
 """Streaming load of CSV export files dropped into a folder.
 
-Each arriving file is one row of a ``wholetext`` text stream. Every
-micro-batch splits its files into numbered lines and applies the same strict,
+Every micro-batch numbers the lines of its files and applies the same strict,
 all-or-nothing-per-file rules as the batch loader. Accepted records and the
 per-file verdicts are written to folders named by the batch id, with
 overwrite, so a batch replayed after a failure rewrites the same output
 instead of appending twice; the stream checkpoint records progress. A file
 whose name was already loaded by an earlier batch adds nothing.
-
-Each export file is held as one value while it is split, so this path suits
-export files of ordinary size (up to a few hundred MB each); the number of
-files is unbounded.
 """
 
 from __future__ import annotations
@@ -19,17 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sources.csv_export import parse_export_lines
+from ..sources.csv_export import LINE_COLUMNS, LINE_OPTIONS, number_lines, parse_export_lines
 from ..sources.sinks import path_exists
 
 
-def _files_to_lines(files: DataFrame) -> DataFrame:
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    return files.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
-    )
-
-
 def _committed(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
@@ -48,22 +36,21 @@ def start_export_stream(
     """
     stream = (
         spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("recursiveFileLookup", True)
+        .options(**LINE_OPTIONS)
         .option("maxFilesPerTrigger", files_per_batch)
         .load(source_dir)
-        .select(F.col("_metadata.file_name").alias("file_name"), "value")
+        .selectExpr(*LINE_COLUMNS)
     )
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         seen = _committed(session, f"{target}/files")
-        arriving = batch.dropDuplicates(["file_name"])
+        arriving = number_lines(batch)
         if seen is not None:
             # Files of earlier batches only: a replayed batch must see its own files again.
             earlier = seen.where(F.col("batch_id") < batch_id).select("file_name")
             arriving = arriving.join(earlier, "file_name", "left_anti")
-        records, files = parse_export_lines(_files_to_lines(arriving))
+        records, files = parse_export_lines(arriving)
         records.write.mode("overwrite").parquet(f"{target}/records/batch_id={batch_id}")
         files.write.mode("overwrite").parquet(f"{target}/files/batch_id={batch_id}")
 

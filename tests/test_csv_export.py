@@ -98,3 +98,30 @@ def test_read_export_files_from_a_folder(spark, tmp_path):
     records, files = read_export_files(spark, str(tmp_path))
     assert {r.file_name: r.accepted for r in files.collect()} == {"good.csv": True, "bad.csv": False}
     assert sorted(r.line_no for r in records.collect()) == [2, 3]
+
+
+def test_lines_keep_their_numbers_when_several_tasks_read_a_file(spark, tmp_path):
+    from roadlens.sources import read_export_files
+
+    records = [_record({0: f'"id-{i}"'}) for i in range(2, 402)]
+    (tmp_path / "long.csv").write_text("\n".join([HEADER, *records]) + "\n")
+    (tmp_path / "late.csv").write_text("\n".join([HEADER, *records[:299], _record({3: "x"}), *records[300:]]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 8
+        loaded, files = read_export_files(spark, str(tmp_path))
+        verdicts = {r.file_name: (r.accepted, r.first_bad_line, r.records) for r in files.collect()}
+        rows = loaded.select("crash_record_id", "line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert verdicts == {"long.csv": (True, None, 400), "late.csv": (False, 301, 400)}
+    assert sorted(r.line_no for r in rows) == list(range(2, 402))
+    assert all(r.crash_record_id == f"id-{r.line_no}" for r in rows)
+
+
+def test_an_empty_last_record_rejects_the_file(spark, tmp_path):
+    from roadlens.sources import read_export_files
+
+    (tmp_path / "blank.csv").write_text("\n".join([HEADER, _record(), ""]) + "\n")
+    _, files = read_export_files(spark, str(tmp_path))
+    assert files.first().first_bad_line == 3

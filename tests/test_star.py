@@ -72,6 +72,24 @@ def test_build_star_schema_writes_versions(spark, small):
     assert len(first) == 9
 
 
+def test_failed_build_leaves_the_previous_one(spark, small, tmp_path, monkeypatch):
+    from roadlens.sources import committed_versions, read_build
+
+    target = str(tmp_path / "warehouse")
+    curated.build_star_schema(spark, small, target)
+    before = committed_versions(spark, target)
+
+    def broken(tables):
+        raise RuntimeError("made to fail")
+
+    monkeypatch.setattr(curated, "run_suite", broken)
+    with pytest.raises(RuntimeError, match="made to fail"):
+        curated.build_star_schema(spark, small, target)
+    assert committed_versions(spark, target) == before
+    fact, daily = (read_build(spark, target, name) for name in ("fact_crashes", "mart_crashes_daily"))
+    assert daily.agg(F.sum("crash_count")).first()[0] == fact.where("date_key IS NOT NULL").count()
+
+
 def test_relationship_check_reports_missing_parents(spark):
     from roadlens.operators import quality as Q
 
