@@ -122,13 +122,13 @@ def check_binary_flags(raw: DataFrame) -> DataFrame:
     return unpivot_flags(raw).where(F.col("field_value").isNotNull() & (v != "") & ~v.isin("Y", "N"))
 
 
-def ingestion_summary(raw: DataFrame, expected_rows: int | Column | None) -> DataFrame:
-    """One-row fidelity and plausibility summary of the loaded raw table."""
+def loaded_row_counts() -> list[Column]:
+    """Aggregates over raw rows from which :func:`fidelity_columns` follow."""
     rid = F.col("crash_record_id")
     trimmed = blank_to_null(rid)
     lat, lon = F.col("latitude"), F.col("longitude")
     complete = lat.isNotNull() & lon.isNotNull() & ~((lat == 0) & (lon == 0))
-    one = raw.agg(
+    return [
         F.count(F.lit(1)).cast("bigint").alias("loaded_row_count"),
         F.count_distinct(rid).cast("bigint").alias("distinct_crash_record_ids"),
         count_true(trimmed.isNull()).alias("null_or_blank_crash_record_ids"),
@@ -139,10 +139,14 @@ def ingestion_summary(raw: DataFrame, expected_rows: int | Column | None) -> Dat
         count_true((lat == 0) & (lon == 0)).alias("zero_coordinate_pairs"),
         count_true(complete & ((lat < 41) | (lat > 43))).alias("latitude_outside_expected_area"),
         count_true(complete & ((lon < -88) | (lon > -87))).alias("longitude_outside_expected_area"),
-    )
-    e = F.lit(expected_rows).cast("bigint")
+    ]
+
+
+def fidelity_columns(expected_rows: Column) -> list[Column | str]:
+    """Loaded rows against the announced number, and how plausible they are."""
+    e = expected_rows.cast("bigint")
     rows = F.col("loaded_row_count")
-    return one.select(
+    return [
         "loaded_row_count",
         e.alias("expected_row_count"),
         (rows - e).alias("row_count_difference"),
@@ -153,7 +157,12 @@ def ingestion_summary(raw: DataFrame, expected_rows: int | Column | None) -> Dat
         .alias("duplicate_id_rows_excluding_missing_ids"),
         "invalid_crash_hours", "invalid_days_of_week", "invalid_months", "zero_coordinate_pairs",
         "latitude_outside_expected_area", "longitude_outside_expected_area",
-    )
+    ]
+
+
+def ingestion_summary(raw: DataFrame, expected_rows: int | Column | None) -> DataFrame:
+    """One-row fidelity and plausibility summary of the loaded raw table."""
+    return raw.agg(*loaded_row_counts()).select(*fidelity_columns(F.lit(expected_rows)))
 
 
 def null_blank_profile(raw: DataFrame, text_cols: Sequence[str], number_cols: Sequence[str]) -> DataFrame:

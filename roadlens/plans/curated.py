@@ -202,6 +202,15 @@ def build_star_schema(spark: SparkSession, base: str, target: str | None = None)
     """
     build = new_build(target or f"{work_dir(spark)}/roadlens/warehouse")
     staged = common.staged(spark, base)
+    stored = write_curated(build, common.raw(spark, base), staged)
+    publish_build(spark, build)
+    publish_view(staged, "stg_traffic_crashes")
+    counts = [(BUILT_NAMES[k], stored[k].count()) for k in BUILT_NAMES]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def write_curated(build: str, raw: DataFrame, staged: DataFrame) -> dict[str, DataFrame]:
+    """Write dimensions, fact, marts and test results into a build; return the tables as stored."""
     built = curated_tables(staged)
     stored: dict[str, DataFrame] = {"staged": staged}
     for name in ("dim_date", "dim_weather", "dim_lighting", "dim_severity", "fact"):
@@ -214,13 +223,8 @@ def build_star_schema(spark: SparkSession, base: str, target: str | None = None)
     }
     for name, df in marts.items():
         stored[name] = write_in_build(df, build, BUILT_NAMES[name])
-    suite_input = dict(stored)
-    suite_input["raw"] = common.raw(spark, base)
-    results = write_in_build(run_suite(suite_input), build, "quality_suite")
-    publish_build(spark, build)
-    publish_view(staged, "stg_traffic_crashes")
+    results = write_in_build(run_suite(stored | {"raw": raw}), build, "quality_suite")
     failed = [r["test_name"] for r in results.where(~F.col("passed")).select("test_name").collect()]
     if failed:
         _LOG.warning("quality tests failing after build: %s", ", ".join(sorted(failed)))
-    counts = [(BUILT_NAMES[k], stored[k].count()) for k in BUILT_NAMES]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return stored
