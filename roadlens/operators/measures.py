@@ -18,7 +18,7 @@ from .. import domain as D
 from ..functions import count_true, safe_divide, shift_months
 
 # Additive base measures: name -> aggregate over star rows.
-def _base_aggs() -> dict[str, Column]:
+def base_measures() -> dict[str, Column]:
     severe = F.col("severity_group").isin(D.SEVERE_OR_FATAL_GROUPS)
     mapped = F.col("mapped")
     return {
@@ -55,7 +55,7 @@ def ratio_measures() -> dict[str, Column]:
 
 def measures(star: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All simple measures, overall or per ``by`` group (groups with no rows are omitted)."""
-    aggs = [c.alias(n) for n, c in _base_aggs().items()]
+    aggs = [c.alias(n) for n, c in base_measures().items()]
     base = star.groupBy(*by).agg(*aggs) if by else star.agg(*aggs)
     return with_ratios(base)
 
@@ -222,6 +222,21 @@ def slicer_member(slicer: str) -> Column:
 ANY_MEMBER, MEMBER_PREFIX = "*", "="
 
 
+def view_selections(views: DataFrame, filters: DataFrame) -> DataFrame:
+    """Add to every view, per slicer, the members it selects; an unused slicer selects any member.
+
+    Filters of unknown views or slicers are ignored, and repeated ones count once.
+    """
+    selected = filters.select("view_id", "slicer", "value").distinct().join(views, "view_id", "left_semi")
+    chosen = selected.groupBy("view_id").pivot("slicer", SLICERS).agg(F.collect_set("value"))
+    # An unused slicer pivots to NULL or an empty list.
+    members = {
+        s: F.when(F.size(s) > 0, F.transform(s, lambda v: F.concat(F.lit(MEMBER_PREFIX), v))).otherwise(F.array(F.lit(ANY_MEMBER)))
+        for s in SLICERS
+    }
+    return views.join(chosen, "view_id", "left").withColumns(members)
+
+
 def render_views(star: DataFrame, views: DataFrame, filters: DataFrame) -> DataFrame:
     """Measures of every view under its own slicer selections.
 
@@ -238,7 +253,7 @@ def render_views(star: DataFrame, views: DataFrame, filters: DataFrame) -> DataF
     """
     slicers = list(SLICERS)
     cells = star.groupBy(*[slicer_member(s).alias(s) for s in slicers]).agg(
-        *[c.alias(n) for n, c in _base_aggs().items()]
+        *[c.alias(n) for n, c in base_measures().items()]
     )
     cube = cells.cube(*slicers).agg(
         *[F.sum(m).alias(m) for m in BASE_MEASURES],
@@ -250,19 +265,7 @@ def render_views(star: DataFrame, views: DataFrame, filters: DataFrame) -> DataF
         *BASE_MEASURES,
     )
 
-    known = views.select("view_id")
-    selected = filters.select("view_id", "slicer", "value").distinct().join(known, "view_id", "left_semi")
-    chosen = selected.groupBy("view_id").pivot("slicer", slicers).agg(F.collect_set("value"))
-    keys = known.join(chosen, "view_id", "left").select(
-        "view_id",
-        *[
-            # An unused slicer pivots to NULL or an empty list: it selects any member.
-            F.when(F.coalesce(F.size(s), F.lit(0)) > 0, F.transform(s, lambda v: F.concat(F.lit(MEMBER_PREFIX), v))).otherwise(F.array(F.lit(ANY_MEMBER))).alias(s)
-            if s in chosen.columns
-            else F.array(F.lit(ANY_MEMBER)).alias(s)
-            for s in slicers
-        ],
-    )
+    keys = view_selections(views.select("view_id"), filters)
     for s in slicers:
         keys = keys.withColumn(s, F.explode(s))
     picked = keys.join(cube, slicers)

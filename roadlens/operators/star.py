@@ -212,6 +212,19 @@ def star_join(fact: DataFrame, *dims: tuple[DataFrame, str], how: str = "inner")
     return out
 
 
+def joined_star(fact: DataFrame, dates: DataFrame, weather: DataFrame, lighting: DataFrame, severity: DataFrame) -> DataFrame:
+    """The dashboard star from stored tables; undated facts keep NULL date attributes."""
+    joined = star_join(
+        fact,
+        (dates.select("date_key", "year", "quarter"), "date_key"),
+        (weather.select("weather_key", "weather_group"), "weather_key"),
+        (lighting.select("lighting_key", "lighting_group"), "lighting_key"),
+        (severity.select("severity_key", "severity_group"), "severity_key"),
+        how="left",
+    )
+    return geo_grid(joined.withColumns({"month_start": month_start("crash_date"), "mapped": is_mapped()}))
+
+
 # ---------------------------------------------------------------- marts
 
 def _crash_measures() -> list[Column]:

@@ -14,6 +14,7 @@ from ..operators.star import (
     dim_lighting,
     dim_severity,
     dim_weather,
+    joined_star,
     mart_crashes_daily,
     mart_risk_factors,
     mart_severity_summary,
@@ -209,6 +210,16 @@ def build_star_schema(spark: SparkSession, base: str, target: str | None = None)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def stored_star(spark: SparkSession, base: str) -> DataFrame:
+    """Store the fact and its dimensions as one build, and join the dashboard star from them."""
+    build = new_build(f"{work_dir(spark)}/roadlens/star")
+    tables = curated_tables(common.staged(spark, base))
+    names = ("fact", "dim_date", "dim_weather", "dim_lighting", "dim_severity")
+    stored = [write_in_build(tables[n], build, BUILT_NAMES[n]) for n in names]
+    publish_build(spark, build)
+    return joined_star(*stored)
+
+
 def write_curated(build: str, raw: DataFrame, staged: DataFrame) -> dict[str, DataFrame]:
     """Write dimensions, fact, marts and test results into a build; return the tables as stored."""
     built = curated_tables(staged)

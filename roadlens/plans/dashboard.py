@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import measures as M
+from ..operators import pages
 from ..operators.star import dim_date
-from ..sources import scan_table
-from . import common
+from ..sources import replace_table, scan_table, work_dir
+from . import common, curated
 
 STAR_KEYS = ["year", "weather_group", "lighting_group", "severity_group"]
 
@@ -141,3 +142,13 @@ def render_dashboard_views(spark: SparkSession, base: str) -> DataFrame:
         "view_id", "page", "total_crashes", "total_injuries", "injury_crashes", "fatal_crashes", "injury_rate",
         "fatality_rate", "severe_or_fatal_rate", "mapped_crashes", "coordinate_coverage",
     )
+
+
+def render_dashboard_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every card and chart of every requested view, answered from the stored star."""
+    views = scan_table(spark, base, "dashboard_views", ["view_id", "page"])
+    filters = scan_table(spark, base, "view_filters", ["view_id", "slicer", "value"])
+    cells = pages.visual_cells(pages.measure_cells(curated.stored_star(spark, base)))
+    # Stored, because the views and their baselines both read the cells.
+    stored = spark.read.parquet(replace_table(cells, f"{work_dir(spark)}/roadlens/visual_cells"))
+    return pages.render_pages(stored, views, filters)
