@@ -9,6 +9,7 @@ run is reused as long as the crash table has the same files.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -34,6 +35,15 @@ _RUNS: dict[tuple, ModelRun] = {}
 PARALLEL_FITS = 3
 
 
+def _fit(train: DataFrame, outcome: str) -> tuple[ML.FeatureSpec, list[float], float]:
+    """Features, coefficients and intercept of a class-weighted model."""
+    weights = ML.class_weights(train, outcome)
+    # Two rows at most: a bounded broadcast.
+    weighted = train.join(F.broadcast(weights.select(F.col("class").alias(outcome), "weight")), outcome)
+    spec = ML.learn_features(train)
+    return spec, *ML.fit_penalised_logistic(weighted, spec, outcome, "weight")
+
+
 def _build(spark: SparkSession, base: str) -> ModelRun:
     root = f"{work_dir(spark)}/roadlens/models"
     frame = ML.model_frame(common.features(spark, base, with_row_id=True))
@@ -46,19 +56,10 @@ def _build(spark: SparkSession, base: str) -> ModelRun:
         frame_path = replace_table(ML.stratified_test_flag(stored, o), f"{root}/frame_split_{o}")
         stored = spark.read.parquet(frame_path)
 
-    def fit(o: str):
-        train = stored.where(~F.col(f"test_{o}"))
-        weights = ML.class_weights(train, o)
-        # Two rows at most: a bounded broadcast.
-        train_w = train.join(F.broadcast(weights.select(F.col("class").alias(o), "weight")), o)
-        spec = ML.learn_features(train)
-        coefs, intercept = ML.fit_penalised_logistic(train_w, spec, o, "weight")
-        return spec, coefs, intercept
-
     # The three fits are independent: their Spark jobs run side by side, so
     # the executors stay busy while the driver solves each Newton step.
     with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        fitted = dict(zip(ML.OUTCOMES, pool.map(fit, ML.OUTCOMES)))
+        fitted = dict(zip(ML.OUTCOMES, pool.map(lambda o: _fit(stored.where(~F.col(f"test_{o}")), o), ML.OUTCOMES)))
 
     coef_rows = []
     score_frames = []
@@ -182,3 +183,32 @@ def train_outcome_models(spark: SparkSession, base: str) -> DataFrame:
             "accuracy", "balanced_accuracy", "precision", "recall", "f1",
         )
     )
+
+
+def model_quality_by_year(spark: SparkSession, base: str, last_training_year: int = 2021) -> DataFrame:
+    """How well models of the years up to ``last_training_year`` rank and predict each later year.
+
+    Class weights shift the predicted odds; multiplying them by the ratio of positives to
+    negatives in the training rows makes the probabilities comparable with observed rates.
+    An outcome without both classes in its training rows has no rows.
+    """
+    frame = ML.model_frame(common.features(spark, base, with_row_id=True).where("year IS NOT NULL"), keep=[*ML.ID_COLS, "year"])
+    rows = spark.read.parquet(replace_table(frame, f"{work_dir(spark)}/roadlens/models/frame_by_year"))
+    train, later = rows.where(F.col("year") <= last_training_year), rows.where(F.col("year") > last_training_year)
+    n, *positives = train.agg(F.count("*"), *[F.count_if(F.col(o) == 1) for o in ML.OUTCOMES]).first()
+    scores = spark.createDataFrame([], "outcome string, test_year bigint, training_rows bigint, label int, probability double")
+    for o, positive in zip(ML.OUTCOMES, positives):
+        if 0 < positive < n:
+            score = ML.linear_score(*_fit(train, o)) + math.log(positive / (n - positive))
+            scores = scores.unionAll(later.select(F.lit(o), "year", F.lit(n), F.col(o), ML.probability(score)))
+    scores = spark.read.parquet(replace_table(scores, f"{work_dir(spark)}/roadlens/models/scores_by_year"))
+    key = ["outcome", "test_year"]
+    rates = scores.groupBy(*key).agg(
+        F.first("training_rows").alias("training_rows"),
+        F.count("*").alias("test_rows"),
+        F.sum("label").alias("positives"),
+        F.avg("label").alias("observed_rate"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg((F.col("probability") - F.col("label")) ** 2).alias("brier_score"),
+    )
+    return rates.join(ML.roc_auc(scores, key), key).join(ML.average_precision(scores, key), key)
