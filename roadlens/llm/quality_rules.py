@@ -2,24 +2,26 @@
 
 Word n-grams are hashed into buckets. One multinomial is estimated on trusted documents,
 one on all documents. A document's score is its log-likelihood ratio between the two,
-divided by its number of n-grams; documents below the threshold go. Both passes are
-plain DataFrame expressions: one partially aggregated count per bucket, then a lookup in
-the table of log ratios, whose size is a parameter.
+divided by its number of n-grams; documents below the threshold go. The number of buckets
+follows the number of distinct n-grams, so that as many share a bucket in a large corpus as
+in a small one. The log ratios are a stored table: tasks look them up in an array while it
+is small enough to be held by each, and otherwise the n-grams are joined with it.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .storage import stored
 from .words import SEPARATORS, word_array
 
 #: Characters that prose has few of.
 SYMBOLS = "#*$%&|<>"
-#: Buckets for hashed n-grams.
-BUCKETS = 1 << 16
+#: The most distinct n-grams for each bucket, on average; there are more than half as many.
+LOAD = 20
+#: The most log ratios that a task holds as an array, 4 bytes each.
+HELD = 1 << 22
 #: The lowest mean log ratio of a document that is kept.
 THRESHOLD = -0.1
 #: The columns that the rules add.
@@ -79,45 +81,79 @@ def looks_clean() -> Column:
     return (n >= 50) & (symbols * 100 <= n) & (F.size(F.array_distinct("words")) * 8 >= n) & (F.col("text") != F.upper("text"))
 
 
-def log_ratios(rows: DataFrame, trusted: Column, buckets: int) -> list[float]:
-    """By bucket, the log of its share in trusted texts over its share in all texts, smoothed by one count."""
+def _grams(rows: DataFrame, *others: Column) -> DataFrame:
+    """A row with the hash ``gram`` for every word and pair."""
     # Two steps: what stands beside explode() is computed for every row that it makes.
     # explode() itself would first filter the texts by the size of their n-grams, and prepare each text again for that.
-    grams = rows.select(trusted.alias("trusted"), F.concat("hashes", "pairs").alias("grams")).select("trusted", F.explode_outer("grams").alias("gram")).where("gram IS NOT NULL")
-    counts = grams.groupBy(_bucket(F.col("gram"), buckets).alias("bucket")).agg(F.count("*").alias("n"), F.count_if("trusted").alias("good")).collect()  # bounded by the buckets
-    n, good = sum(r.n for r in counts) + buckets, sum(r.good for r in counts)
-    if not good:
-        return [0.0] * buckets
-    empty = math.log(n / (good + buckets))
-    table = [empty] * buckets
-    for r in counts:
-        table[r.bucket] = empty + math.log((r.good + 1) / (r.n + 1))
-    return table
-
-
-def apply_quality_rules(docs: DataFrame, trusted: Column | None = None, buckets: int = BUCKETS, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
+    arrays = rows.select(*others, F.concat("hashes", "pairs").alias("grams"))
+    return arrays.select(*arrays.columns[:-1], F.explode_outer("grams").alias("gram")).where("gram IS NOT NULL")
+
+
+def bucket_count(rows: DataFrame) -> int:
+    """The smallest power of two that gives a bucket at most ``LOAD`` distinct n-grams."""
+    sixteenth = _grams(rows).where(F.col("gram").between(0, (1 << 60) - 1))  # of all hashes, so of the distinct n-grams
+    distinct = 16 * sixteenth.agg(F.approx_count_distinct("gram", 0.02)).first()[0]
+    return 1 << max(0, -(-distinct // LOAD) - 1).bit_length()
+
+
+def log_ratios(rows: DataFrame, trusted: Column, buckets: int) -> DataFrame:
+    """``bucket`` and ``ratio``: the log of its share in trusted texts over its share in all texts, smoothed by one count."""
+    grams = _grams(rows, trusted.alias("trusted")).groupBy(_bucket(F.col("gram"), buckets).alias("bucket"))
+    counts = stored(grams.agg(F.count("*").alias("n"), F.count_if("trusted").alias("good")), "n-gram-counts")
+    n, good = (x or 0 for x in counts.agg(F.sum("n"), F.sum("good")).first())
+    ratio = F.log((F.col("good") + 1) / (F.col("n") + 1) * ((n + buckets) / (good + buckets))) if good else F.lit(0.0)
+    return counts.select("bucket", ratio.cast("float").alias("ratio"))
+
+
+def _as_array(table: DataFrame, buckets: int) -> DataFrame:
+    """One row with the log ratios in the order of their buckets."""
+    every = table.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket")).join(table, "bucket", "left")
+    ratio = F.struct("bucket", F.coalesce("ratio", F.lit(0).cast("float")).alias("ratio"))
+    parts = every.groupBy(F.shiftright("bucket", 12).alias("part")).agg(F.sort_array(F.collect_list(ratio))["ratio"].alias("ratios"))
+    return stored(parts.agg(F.flatten(F.sort_array(F.collect_list(F.struct("part", "ratios")))["ratios"]).alias("ratios")), "log-ratios")
+
+
+def _with_total(rows: DataFrame, table: DataFrame, buckets: int, held: int) -> DataFrame:
+    """Add ``total``, the sum of the log ratios of each text's n-grams."""
+    if buckets <= held:
+        # As a column of its own the array would be copied for every text. The numbered rows keep that column apart
+        # from the steps before it, and the optimizer then puts the subquery where the column is used.
+        numbered = rows.withColumn("number", F.monotonically_increasing_id())
+        with_ratios = numbered.select("*", _as_array(table, buckets).scalar().alias("ratios"))
+        total = F.aggregate(F.concat("hashes", "pairs"), F.lit(0.0), lambda sum_, gram: sum_ + F.get("ratios", _bucket(gram, buckets)))
+        return with_ratios.select(*rows.columns, F.when(F.col("number") >= 0, total).alias("total"))
+    # Counted by text first: a frequent word is then one row per text.
+    counts = _grams(rows, F.col("place")).groupBy("place", _bucket(F.col("gram"), buckets).alias("bucket")).count()
+    totals = counts.join(table, "bucket").groupBy("place").agg(F.sum(F.col("count") * F.col("ratio").cast("double")).alias("total"))
+    return rows.join(totals, "place", "left")
+
+
+def apply_quality_rules(docs: DataFrame, trusted: Column | None = None, buckets: int | None = None, threshold: float = THRESHOLD, text_col: str = "text", held: int = HELD) -> DataFrame:
     """Add the base counts, ``base_failed``, ``log_ratio`` and ``kept`` to every document.
 
     ``base_failed``: fewer than 50 words, or more than half of them in runs of three words
     that the text repeats. ``kept``: not failed, and ``log_ratio`` at least ``threshold``.
     ``trusted`` marks the documents of the target distribution by the fields of ``row``;
     without it, those that look clean. If none is trusted all ratios are 0. A NULL text
-    counts as empty and fails. Columns of the same names are replaced.
+    counts as empty and fails. Columns of the same names are replaced. Without ``buckets``,
+    their number follows the distinct n-grams; a table of more than ``held`` is joined.
     """
-    if buckets < 1 or buckets & (buckets - 1):
+    if buckets is not None and (buckets < 1 or buckets & (buckets - 1)):
         raise ValueError("buckets must be a power of two")
     rows = _analysed(docs, text_col)
+    buckets = buckets or bucket_count(rows)
     table = log_ratios(rows, looks_clean() if trusted is None else trusted, buckets)
-    values = F.split(F.lit(",".join(f"{x:.5f}" for x in table)), ",").cast("array<double>")
-    total = F.aggregate(F.concat("hashes", "pairs"), F.lit(0.0), lambda sum_, gram: sum_ + F.get(values, _bucket(gram, buckets)))
+    if buckets > held:  # the join finds each text again by its place, which must not change between two reads
+        placed = stored(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("place")), "placed-texts")
+        rows = _analysed(placed.select("row.*", F.col("place").alias("_place")), text_col).withColumn("place", F.col("row._place"))
     n_grams = F.size("hashes") + F.size("pairs")
-    counted = _with_counts(rows).withColumn("log_ratio", F.when(n_grams > 0, total / n_grams).otherwise(0.0))
+    counted = _with_counts(_with_total(rows, table, buckets, held)).withColumn("log_ratio", F.when(n_grams > 0, F.col("total") / n_grams).otherwise(0.0))
     failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
     judged = counted.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= threshold))
     return judged.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in ADDED), *ADDED)
 
 
-def passing_documents(docs: DataFrame, trusted: Column | None = None, buckets: int = BUCKETS, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
+def passing_documents(docs: DataFrame, trusted: Column | None = None, buckets: int | None = None, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
     """The documents that the quality rules keep, with the input's columns."""
     # A plain filter would be moved below the steps that prepare each text, and repeat them for every use.
     # It stays above a column that numbers the rows.

@@ -13,7 +13,7 @@ from roadlens.llm.html_text import render_pages, visible_text
 from roadlens.llm.mixing import mix_sources, mixed_documents
 from roadlens.llm.neighbours import nearest_neighbours
 from roadlens.llm.quality_model import fit_quality_model, learning_rows, score_quality, train_quality_model
-from roadlens.llm.quality_rules import apply_quality_rules
+from roadlens.llm.quality_rules import apply_quality_rules, bucket_count, passing_documents
 from roadlens.llm.sharding import shard_documents
 from roadlens.llm.simhash import fingerprint, one_of_each_group, simhash_groups
 
@@ -92,6 +92,19 @@ def test_rules_reject_what_trusted_texts_lack(spark):
     assert all(r.kept != r.bad for r in rows if not r.base_failed)
 
 
+def test_buckets_follow_distinct_ngrams(spark):
+    for n in (4_000, 64_000):
+        words = spark.range(n, numPartitions=2).select(F.array(F.xxhash64("id")).alias("hashes"), F.array().cast("array<bigint>").alias("pairs"))
+        assert 9 < n / bucket_count(words.unionAll(words)) < 22
+
+
+def test_joined_log_ratios_equal_held_ones(docs):
+    held, joined = ({(r.doc_id, r.text): r.log_ratio for r in apply_quality_rules(docs, buckets=64, held=h).collect()} for h in (64, 32))
+    assert held == pytest.approx(joined)
+    assert len(set(held.values())) > 100
+    assert passing_documents(docs).columns == docs.columns
+
+
 def test_mix_meets_its_targets(docs):
     rows = mix_sources(docs).collect()
     source = {r.doc_id: r.source for r in docs.collect()}
