@@ -29,8 +29,8 @@ _NEAR = "array<struct<score:float,node:bigint>>"
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Half-precision vectors of an Arrow binary column, one per row."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(len(column), -1).astype(np.float32)
+    """Single-precision vectors of an Arrow binary column, one per row."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(len(column), -1)
 
 
 def _neighbour_rows(parts: Iterable[tuple[int, np.ndarray, np.ndarray, np.ndarray]]) -> pa.Table:
@@ -38,7 +38,7 @@ def _neighbour_rows(parts: Iterable[tuple[int, np.ndarray, np.ndarray, np.ndarra
     schema = pa.schema({"segment": pa.int32(), "node": pa.int64(), "near": pa.list_(pa.struct({"score": pa.float32(), "node": pa.int64()}))})
     tables = []
     for segment, nodes, near, scores in parts:
-        flat = pa.StructArray.from_arrays([pa.array(scores.ravel().round(4)), pa.array(near.ravel())], ["score", "node"])
+        flat = pa.StructArray.from_arrays([pa.array(scores.ravel()), pa.array(near.ravel())], ["score", "node"])
         lists = pa.ListArray.from_arrays(pa.array(np.arange(0, near.size + 1, near.shape[1]), pa.int32()), flat)
         tables.append(pa.table([np.full(len(nodes), segment, np.int32), nodes, lists], names=schema.names).cast(schema))
     return pa.concat_tables(tables) if tables else schema.empty_table()
@@ -53,8 +53,14 @@ def nearest_within(nodes: np.ndarray, vectors: np.ndarray, n: int) -> tuple[np.n
     return nodes[best], np.take_along_axis(scores, best, 1)
 
 
-def _best(lists: Column) -> Column:
-    return F.slice(F.sort_array(F.array_distinct(F.flatten(lists)), asc=False), 1, NEAR)
+def best_links(lists: DataFrame) -> DataFrame:
+    """One list for each node with the best of all its links, every neighbour once."""
+    by_node = F.transform(F.flatten(F.collect_list("near")), lambda x: F.struct(x["node"].alias("node"), x["score"].alias("score")))
+    found = lists.groupBy("segment", "node").agg(F.sort_array(by_node).alias("found"))
+    # Scores of one pair may differ in their last digits; the last of a neighbour's entries has the best.
+    once = F.filter("found", lambda x, i: ~x["node"].eqNullSafe(F.get("found", i + 1)["node"]))
+    by_score = F.sort_array(F.transform(once, lambda x: F.struct(x["score"].alias("score"), x["node"].alias("node"))), asc=False)
+    return found.select("segment", "node", F.slice(by_score, 1, NEAR).alias("near"))
 
 
 def first_lists(points: DataFrame) -> DataFrame:
@@ -72,7 +78,7 @@ def first_lists(points: DataFrame) -> DataFrame:
 
     turns = points.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))))
     lists = turns.groupBy("segment", "turn").applyInArrow(compare, f"segment int, node bigint, near {_NEAR}")
-    return lists.groupBy("segment", "node").agg(_best(F.collect_list("near")).alias("near"))
+    return best_links(lists)
 
 
 def descend(points: DataFrame, graph: DataFrame) -> DataFrame:
@@ -92,7 +98,7 @@ def descend(points: DataFrame, graph: DataFrame) -> DataFrame:
     around = back.select("segment", "centre", F.explode("near.node").alias("node")).unionAll(links.select("segment", F.col("node").alias("centre"), F.col("other").alias("node")))
     members = around.distinct().join(points, ["segment", "node"]).groupBy("segment", "centre").agg(F.collect_list(F.struct("node", "vector")).alias("members"))
     found = members.select("segment", "members").mapInArrow(compare, f"segment int, node bigint, near {_NEAR}")
-    return found.unionAll(graph.select("segment", "node", "near")).groupBy("segment", "node").agg(_best(F.collect_list("near")).alias("near"))
+    return best_links(found.unionAll(graph.select("segment", "node", "near")))
 
 
 def greedy_search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,20 +183,20 @@ def nearest_neighbours(table: DataFrame, is_query: Column, n: int = 20, id_col:
     length, scale = length or 1, scale or 1.0
     rows = rows.where(F.size("v") == length)
 
-    def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Vectors in half precision, enough to walk the graph by."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Vectors in single precision, which keeps short ones beside long ones; scaled so that products stay finite."""
         for batch in batches:
-            values = (batch.column(1).flatten().to_numpy().reshape(-1, length) / scale).astype(np.float16)
+            values = (batch.column(1).flatten().to_numpy().reshape(-1, length) / scale).astype(np.float32)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in values], pa.binary())], ["id", "vector"])
 
-    def halved(ids: DataFrame, id_name: str) -> DataFrame:
-        return ids.select("id", "v").mapInArrow(halve, "id bigint, vector binary").withColumnRenamed("id", id_name)
+    def packed(ids: DataFrame, id_name: str) -> DataFrame:
+        return ids.select("id", "v").mapInArrow(pack, "id bigint, vector binary").withColumnRenamed("id", id_name)
 
     same = Window.partitionBy("v").orderBy("id")
     copies = stored(rows.select("id", "v", F.row_number().over(same).alias("copy"), F.first("id").over(same).alias("node")).where(F.col("copy") <= n + 1), "distinct-vectors")
     distinct, asking = copies.where("copy = 1"), rows.where("asks")
     segments, blocks = max(1, round(distinct.count() / SEGMENT)), max(1, round(asking.count() / QUERY_BLOCK))
-    points = stored(halved(distinct, "node").withColumn("segment", F.pmod(F.xxhash64("node"), F.lit(segments)).cast("int")), "vector-points")
+    points = stored(packed(distinct, "node").withColumn("segment", F.pmod(F.xxhash64("node"), F.lit(segments)).cast("int")), "vector-points")
     graph = stored(first_lists(points), "neighbour-graph")
     for _ in range(ROUNDS):
         graph = stored(descend(points, graph), "neighbour-graph")
@@ -198,7 +204,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, n: int = 20, id_col:
     near = F.coalesce("near", F.array().cast(_NEAR)).alias("near")  # a node alone in its segment has no list
     whole = points.join(graph, ["segment", "node"], "left").select("segment", "node", "vector", near, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int").alias("block")
-    sent = halved(asking, "query_id").select("query_id", "vector", block, F.explode(F.sequence(F.lit(0), F.lit(segments - 1))).alias("segment"))
+    sent = packed(asking, "query_id").select("query_id", "vector", block, F.explode(F.sequence(F.lit(0), F.lit(segments - 1))).alias("segment"))
     pairs = whole.groupBy("segment", "block").cogroup(sent.groupBy("segment", "block"))
     found = pairs.applyInArrow(lambda g, q: _search(g, q, 2 * n), "query_id bigint, node bigint, near_score float")
 

@@ -157,6 +157,19 @@ def test_neighbours_recall(spark):
     assert nearest_neighbours(table.where("vec_id < 3"), F.lit(True), n=10).count() == 6
 
 
+def test_neighbours_beside_very_long_vectors(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(1500, 16)).astype(np.float32)
+    vectors[:3] *= 1e8
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = defaultdict(set)
+    for r in nearest_neighbours(table, F.col("vec_id") % 20 == 5, n=10).collect():
+        found[r.query_id].add(r.vec_id)
+    scores = vectors.astype(float) @ vectors.astype(float).T
+    np.fill_diagonal(scores, -np.inf)
+    assert sum(len(near & set(np.argsort(-scores[q])[:10].tolist())) for q, near in found.items()) / (10 * 75) >= 0.9
+
+
 def test_quality_model_on_held_out_labels(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     model = train_quality_model(docs, labels.where(learning_rows()))
