@@ -29,6 +29,8 @@ IMPLIED_ENDS = (
     | {t: ({"thead", "tbody", "tfoot"}, {"table"}) for t in ("thead", "tbody", "tfoot")}
     | {"option": ({"option"}, {"select"})}
 )
+#: What may stand in the head; anything else ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.IGNORECASE)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 #: Deeper nesting is read as text of the element at this depth.
@@ -53,6 +55,8 @@ class TreeBuilder(HTMLParser):
         self.open = [Element("html", {})]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         ended, bounds = IMPLIED_ENDS.get(tag, (set(), set()))
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in ended:
@@ -71,7 +75,13 @@ class TreeBuilder(HTMLParser):
                 del self.open[i:]
                 return
 
+    def end_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def handle_data(self, data: str) -> None:
+        if _SPACE.sub("", data):
+            self.end_head()
         self.open[-1].children.append(data)
 
 

@@ -190,6 +190,11 @@ def test_visible_text():
     ]
 
 
+def test_head_ends_without_its_end_tag():
+    assert visible_text("<head><title>T</title><p>Hello") == "Hello"
+    assert visible_text("<head><meta charset=x><style>p{}</style>\n Hello <b>you</b>") == "Hello you"
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "u"), (2, "", "v"), (3, "<div>" * 5000 + "deep", None), (4, "</p><td>x", "w")], "page_id long, html string, text string")
     assert {r.page_id: r.text for r in render_pages(pages).collect()} == {1: "", 2: "", 3: "deep", 4: "x"}
