@@ -163,11 +163,13 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col:
 def one_of_each_group(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The document with the smallest id of each near-duplicate group, all columns kept.
 
-    Rows without an id can't be told apart and all stay; of rows that repeat the chosen id, one stays.
+    Rows without an id can't be told apart and all stay. Other texts may share an id: each group keeps its own row.
     """
-    groups = simhash_groups(docs, shingle, distance, id_col, text_col)
-    chosen = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_chosen")).distinct()
+    key = F.when(F.col(id_col).isNotNull(), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
+    docs, columns = docs.withColumn("_key", key), docs.columns
+    groups = simhash_groups(docs, shingle, distance, "_key", text_col)
+    chosen = groups.where(F.col("_key") == F.col("component_id")).select(F.col("_key").alias("_chosen")).distinct()
     own = F.when(F.col(id_col).isNull(), F.monotonically_increasing_id()).otherwise(-1)
-    rows = docs.withColumn("_own", own).join(chosen, F.col(id_col) == F.col("_chosen"), "left")
+    rows = docs.withColumn("_own", own).join(chosen, F.col("_key") == F.col("_chosen"), "left")
     kept = rows.where(F.col("_chosen").isNotNull() | F.col(id_col).isNull())
-    return kept.dropDuplicates([id_col, "_own"]).select(*docs.columns)
+    return kept.dropDuplicates(["_key", "_own"]).select(*columns)

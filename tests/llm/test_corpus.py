@@ -65,6 +65,12 @@ def test_one_document_of_each_group_stays(docs):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(groups)
 
 
+def test_unrelated_texts_with_one_id_both_stay(spark):
+    unlike = ["a b c d e f g h", "one two three four five six seven", "red green blue white black pink"]
+    rows = spark.createDataFrame([(1, unlike[0]), (1, unlike[1]), (2, unlike[0]), (2, unlike[2])], "doc_id long, text string")
+    assert sorted(map(tuple, one_of_each_group(rows).collect())) == [(1, unlike[0]), (1, unlike[1]), (2, unlike[2])]
+
+
 def test_rule_counts(docs):
     def counts(text):
         text = text or ""
