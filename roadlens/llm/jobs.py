@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import scan_table
 from .html_text import render_pages
+from .lexical_search import search_documents
 from .mixing import mix_sources
 from .neighbours import nearest_neighbours
 from .packing import pack_documents
@@ -21,6 +22,7 @@ from .quality_rules import apply_quality_rules
 from .sharding import shard_documents
 from .simhash import simhash_groups
 from .storage import new_folder
+from .token_alignment import align_tokenizers
 from .token_counts import count_tokens
 from .token_files import read_documents, write_token_files
 
@@ -92,3 +94,15 @@ def token_file_index(spark: SparkSession, base: str) -> DataFrame:
     """Write the corpus as Arrow token files and report each document as read back from them."""
     docs = scan_table(spark, base, "documents")
     return read_documents(write_token_files(docs, new_folder(spark, "token-files"), tokenizer_file("byte_bpe_50k.json"), END_ID))
+
+
+def benchmark_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item, to see where a corpus holds its text."""
+    return search_documents(scan_table(spark, base, "documents"), scan_table(spark, base, "benchmark"), n=20)
+
+
+def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, with a digest of the groups."""
+    aligned = align_tokenizers(scan_table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
