@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from .encoding import PIECE, LatinWords
+
 #: Compiled transitions and counted words that a Python process keeps at a time.
 KEPT_TRANSITIONS, KEPT_WORDS = 400_000, 500_000
 #: Characters in a block.
@@ -31,12 +33,9 @@ _WORD = re.compile(r"[^ \t\n\r]+")
 _SEPARATOR_CONTROL = re.compile("[\x1c-\x1f]")
 
 
-class _Start(NamedTuple):
-    """A place at which the token that covers the current position may have begun."""
-
-    read: str  # the symbols since then, a beginning of some token
-    before: str  # the token that ends there; empty at the start of a word
-    tokens: int  # tokens up to there, less those up to the current position
+#: A place at which the token that covers the current position may have begun: the symbols read since then, a beginning
+#: of some token; the token that ends there, empty at the start of a word; the tokens up to there less those up to here.
+_Start = tuple[str, str, int]
 
 
 class _State(dict):
@@ -58,13 +57,15 @@ class BpeTransducer:
         self.rank = {pair: i for i, pair in enumerate(merges)}
         self.tokens, self.word_end = vocabulary, word_end
         self.beginnings = {t[:i] for t in vocabulary for i in range(1, len(t) + 1)}
+        self.parts = {a + b: (i, a, b) for i, (a, b) in reversed(list(enumerate(merges)))}
         self.clear()
 
     def clear(self) -> None:
         self.states: dict[tuple[_Start, ...], _State] = {}
         self.adjacent: dict[tuple[str, str], bool] = {}
+        self.edges: dict[tuple[str, int], list[tuple[str, float]]] = {}
         self.compiled = 0
-        self.initial = _State(self, (_Start("", "", 0),))
+        self.initial = _State(self, (("", "", 0),))
 
     def merged(self, symbols: list[str]) -> list[str]:
         """Apply the merges in order of rank, leftmost first."""
@@ -82,20 +83,38 @@ class BpeTransducer:
             return [*text[:-1], text[-1] + self.word_end]
         return list(text)
 
+    def edge(self, token: str, side: int) -> list[tuple[str, float]]:
+        """The tokens that stand at one end of a token while it is merged, each with the rank of the merge that takes it in.
+
+        ``side`` is 1 for the beginning, 2 for the end. Empty if its symbols don't merge into this token.
+        """
+        if (known := self.edges.get((token, side))) is None:
+            known, piece, until = [], token, float("inf")
+            if self.merged(self.symbols(token)) == [token]:
+                known.append((piece, until))
+                while found := self.parts.get(piece):
+                    until, piece = found[0], found[side]
+                    known.append((piece, until))
+            self.edges[token, side] = known
+        return known
+
     def can_follow(self, before: str, token: str) -> bool:
-        """Whether two tokens stay apart when their symbols are encoded together."""
-        if not before:
-            return True
+        """Whether two tokens stay apart when their symbols are encoded together.
+
+        They don't if, while both are merged, a pair across their border comes first. Of equal ranks the leftmost goes first.
+        """
         if (known := self.adjacent.get((before, token))) is None:
-            together = self.merged([*self.symbols(before), *self.symbols(token)])
-            known = self.adjacent[before, token] = together == [before, token]
+            right = self.edge(token, 1)
+            known = bool(right) and all(
+                (rank := self.rank.get((a, b))) is None or rank >= a_until or rank > b_until for a, a_until in (self.edge(before, 2) if before else ()) for b, b_until in right
+            )
+            self.adjacent[before, token] = known
         return known
 
     def compile(self, starts: tuple[_Start, ...], symbol: str) -> tuple[int, _State]:
-        grown = [s._replace(read=s.read + symbol) for s in starts if s.read + symbol in self.beginnings]
-        last = next(s for s in grown if s.read in self.tokens and self.can_follow(s.before, s.read))
-        added = last.tokens + 1
-        after = (*(s._replace(tokens=s.tokens - added) for s in grown), _Start("", last.read, 0))
+        grown = [(read + symbol, before, tokens) for read, before, tokens in starts if read + symbol in self.beginnings]
+        last, added = next((read, tokens + 1) for read, before, tokens in grown if read in self.tokens and self.can_follow(before, read))
+        after = (*((read, before, tokens - added) for read, before, tokens in grown), ("", last, 0))
         if (state := self.states.get(after)) is None:
             state = self.states[after] = _State(self, after)
         self.compiled += 1
@@ -119,6 +138,22 @@ class BlockMap(NamedTuple):
     tail: str  # the word that the block leaves open
 
 
+class _WordCounts(dict):
+    """Tokens by word, counted when a word is first met."""
+
+    def __init__(self, counter: TokenCounter):
+        super().__init__()
+        self.counter = counter
+
+    def __missing__(self, word: str) -> int:
+        tokens = self.counter.word(word)
+        if len(word) <= 48:
+            if len(self) >= KEPT_WORDS:
+                self.clear()
+            self[word] = tokens
+        return tokens
+
+
 class TokenCounter:
     """Counts tokens as the tokenizers library does, for BPE tokenizers that drop white space."""
 
@@ -134,7 +169,7 @@ class TokenCounter:
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self.transducer = BpeTransducer(set(model["vocab"]) - set(special), merges, model.get("end_of_word_suffix") or "")
-        self.words: dict[str, int] = {}
+        self.latin, self.words = LatinWords(self.tokenizer), _WordCounts(self)
         if self._run(" \n"):
             raise ValueError("white space must make no tokens")
 
@@ -145,14 +180,13 @@ class TokenCounter:
 
     def word(self, word: str) -> int:
         """Tokens of a run of text without white space."""
-        if (known := self.words.get(word)) is None:
-            parts = self.special.split(word)
-            known = len(parts) - 1 + sum(map(self._run, filter(None, parts)))
-            if len(self.words) >= KEPT_WORDS:
-                self.words.clear()
-            if len(word) <= 48:
-                self.words[word] = known
-        return known
+        if form := self.latin.form(word):
+            return self.transducer.count(form)
+        pieces = PIECE.findall(word)
+        if len(pieces) > 1:  # letters and the marks after them
+            return sum(map(self.words.__getitem__, pieces))
+        parts = self.special.split(word)
+        return len(parts) - 1 + sum(map(self._run, filter(None, parts)))
 
     def block_map(self, block: str) -> BlockMap:
         words = _WORD.findall(block) if _SEPARATOR_CONTROL.search(block) else block.split()
@@ -160,11 +194,7 @@ class TokenCounter:
             return BlockMap(block, None, "")
         head = words.pop(0) if words and block.startswith(words[0]) else ""
         tail = words.pop() if words and block.endswith(words[-1]) else ""
-        known = self.words
-        try:
-            return BlockMap(head, sum(map(known.__getitem__, words)), tail)
-        except KeyError:
-            return BlockMap(head, sum(map(self.word, words)), tail)
+        return BlockMap(head, sum(map(self.words.__getitem__, words)), tail)
 
     def compose(self, a: BlockMap, b: BlockMap) -> BlockMap:
         if a.tokens is None:
@@ -172,7 +202,7 @@ class TokenCounter:
         if b.tokens is None:
             return a._replace(tail=a.tail + b.head)
         between = a.tail + b.head
-        return BlockMap(a.head, a.tokens + b.tokens + (self.word(between) if between else 0), b.tail)
+        return BlockMap(a.head, a.tokens + b.tokens + (self.words[between] if between else 0), b.tail)
 
     def count(self, text: str | None) -> int:
         if not text:
@@ -181,7 +211,7 @@ class TokenCounter:
         while len(maps) > 1:
             maps = [self.compose(*maps[i : i + 2]) if i + 1 < len(maps) else maps[i] for i in range(0, len(maps), 2)]
         whole = maps[0]
-        return (whole.tokens or 0) + sum(self.word(w) for w in (whole.head, whole.tail) if w)
+        return (whole.tokens or 0) + sum(self.words[w] for w in (whole.head, whole.tail) if w)
 
 
 @lru_cache(maxsize=2)

@@ -98,19 +98,48 @@ def test_rules_reject_what_trusted_texts_lack(spark):
     assert all(r.kept != r.bad for r in rows if not r.base_failed)
 
 
-def test_buckets_follow_distinct_ngrams(spark):
-    for n in (4_000, 64_000):
-        words = spark.range(n, numPartitions=2).select(F.array(F.xxhash64("id")).alias("hashes"), F.array().cast("array<bigint>").alias("pairs"))
-        assert 9 < n / bucket_count(words.unionAll(words)) < 22
+def test_log_ratios_by_their_definition(docs):
+    buckets, rows = 64, docs.collect()
 
+    def hashed(*parts):
+        value = 42
+        for part in parts:
+            value = xxhash.xxh64_intdigest(part.encode(), value)
+        return value % buckets
 
-def test_joined_log_ratios_equal_held_ones(docs):
-    held, joined = ({(r.doc_id, r.text): r.log_ratio for r in apply_quality_rules(docs, buckets=64, held=h).collect()} for h in (64, 32))
-    assert held == pytest.approx(joined)
-    assert len(set(held.values())) > 100
+    grams = []
+    for r in rows:
+        words = WORD.findall(r.text or "")
+        grams.append([hashed(w[-3:]) for w in words] + [hashed(a[-2:], b[-2:]) for a, b in zip(words, words[1:])])
+    every = Counter(g for own in grams for g in own)
+    good = Counter(g for own, r in zip(grams, rows) if r.source == "a" for g in own)
+    smooth = (every.total() + buckets) / (good.total() + buckets)
+    expected = [(str(r.doc_id), r.text or "", np.mean([np.log((good[g] + 1) / (every[g] + 1) * smooth) for g in own]) if own else 0) for r, own in zip(rows, grams)]
+    found = apply_quality_rules(docs, trusted=F.col("row.source") == "a", buckets=buckets, threshold=0.01).collect()
+    by_text = {(i, t): x for i, t, x in expected}
+    for r in found:
+        assert r.log_ratio == pytest.approx(by_text[str(r.doc_id), r.text or ""], abs=1e-6)
+        assert r.kept == (not r.base_failed and r.log_ratio >= 0.01)
+    assert len({round(r.log_ratio, 6) for r in found}) > 100
     assert passing_documents(docs).columns == docs.columns
 
 
+def test_buckets_grow_with_the_corpus(spark):
+    one = spark.createDataFrame([("word " * 2000,)], "text string")
+    sizes = [bucket_count(spark.range(n).crossJoin(one)) for n in (1, 16, 256)]
+    assert sizes[1] == 4 * sizes[0] and sizes[2] == 16 * sizes[0] and bucket_count(one.limit(0)) == 1
+
+
+def test_scripts_without_capitals_are_kept(spark):
+    rng = random.Random(8)
+    scripts = {"latin": "abdeghilmnorstu", "arabic": "ابتثجحدرسعفقلمنهوي", "hindi": "कखगघचजटडतदनपबमयरलवसह"}
+    vocabulary = {name: ["".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(400)] for name, letters in scripts.items()}
+    rows = [(name, " ".join(rng.choices(words, k=120)).capitalize()) for name, words in vocabulary.items() for _ in range(90 if name == "latin" else 30)]
+    rows += [("junk", " | ".join(rng.choices(vocabulary["latin"], k=120))) for _ in range(20)]
+    found = apply_quality_rules(spark.createDataFrame(rows, "kind string, text string")).groupBy("kind").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()
+    assert {r.kind: r.kept for r in found} == {"latin": 1, "arabic": 1, "hindi": 1, "junk": 0}
+
+
 def test_mix_meets_its_targets(docs):
     rows = mix_sources(docs).collect()
     source = {r.doc_id: r.source for r in docs.collect()}
