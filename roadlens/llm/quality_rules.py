@@ -1,11 +1,11 @@
 """Quality rules: counts on the text itself, then a language-model style likelihood ratio.
 
-The language model reads how words end: its n-grams are the last three characters of every
-word, and the last two of every two neighbours, hashed into buckets. One multinomial is
-estimated on trusted documents, one on all documents. A document's score is its
-log-likelihood ratio between the two, divided by its number of n-grams; documents below the
-threshold go. New words mostly have known endings, so the model says something about every
-word, and the number of buckets need only grow with the square root of the corpus.
+The language model reads how words end: its n-grams are the last two characters of every
+word together with those of the next one, hashed into buckets. One multinomial is estimated
+on trusted documents, one on all documents. A document's score is its log-likelihood ratio
+between the two, divided by its number of n-grams; documents below the threshold go. New
+words mostly have known endings, so the model says something about every word, and the
+number of buckets need only grow with the square root of the corpus.
 """
 
 from __future__ import annotations
@@ -34,9 +34,9 @@ def _without(text: Column, characters: str) -> Column:
     return text
 
 
-def _neighbours(elements: str | Column, size: Column) -> Column:
+def _neighbours(elements: str) -> Column:
     """A hash of every element with the next one."""
-    n = F.greatest(size - 1, F.lit(0))
+    n = F.greatest(F.size(elements) - 1, F.lit(0))
     return F.zip_with(F.slice(elements, 1, n), F.slice(elements, 2, n), lambda a, b: F.xxhash64(a, b))
 
 
@@ -48,8 +48,7 @@ def _analysed(docs: DataFrame, text_col: str) -> DataFrame:
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.struct(*docs.columns).alias("row"), text.alias("text")).withColumn("words", word_array(F.col("text")))
-    rows = rows.withColumn("ends", F.transform("words", lambda w: F.substring(w, -2, 2)))
-    return rows.withColumn("grams", F.concat(F.transform("words", lambda w: F.xxhash64(F.substring(w, -3, 3))), _neighbours("ends", F.size("ends"))))
+    return rows.withColumn("ends", F.transform("words", lambda w: F.substring(w, -2, 2))).withColumn("grams", _neighbours("ends"))
 
 
 def _bucket(gram: Column, buckets: int) -> Column:
@@ -60,7 +59,7 @@ def _bucket(gram: Column, buckets: int) -> Column:
 def _with_counts(rows: DataFrame) -> DataFrame:
     """Add the base counts of each text as columns."""
     none = F.array(F.lit(None).cast("struct<h:bigint,i:int>"))
-    rows = rows.withColumn("pairs", _neighbours("words", F.size("words")))
+    rows = rows.withColumn("pairs", _neighbours("words"))
     rows = rows.withColumn("threes", F.zip_with(F.slice("pairs", 1, F.greatest(F.size("pairs") - 1, F.lit(0))), F.slice("words", 3, F.greatest(F.size("words") - 2, F.lit(0))), lambda a, b: F.xxhash64(a, b)))
     # Runs of three words in order of their hash, unless all differ; between each two neighbours, whether they are equal.
     some = F.size(F.array_distinct("threes")) < F.size("threes")

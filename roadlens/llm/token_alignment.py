@@ -85,31 +85,36 @@ class TokenAligner:
         self.a_bytes = {i: bytes(alphabet.get(c, 0) for c in t) for t, i in self.a.get_vocab(with_added_tokens=False).items()}
         pieces = ((i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size()))
         self.b_bytes = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
+        self.a_size, self.b_size = {i: len(t) for i, t in self.a_bytes.items()}, [len(t) for t in self.b_bytes]
+        self.names = [str(i) for i in range(max(*self.a_bytes, len(self.b_bytes)) + 1)]
         self.known: dict[str, Groups] = {}
 
     def align(self, expected: bytes, a: list[int], b: list[int]) -> Groups:
         """Groups and links of the tokens of one word."""
-        a_bytes, b_bytes = [self.a_bytes.get(i, b"") for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_bytes) != expected or b"".join(b_bytes) != expected:
+        if not (a and b and b"".join([self.a_bytes.get(i, b"") for i in a]) == expected == b"".join([self.b_bytes[i] for i in b])):
             return Groups(sound=False)
-        links, groups = array("Q"), []
-        i = j = first_a = first_b = 0
-        a_end, b_end = len(a_bytes[0]), len(b_bytes[0])
+        a_size, b_size, name = self.a_size, self.b_size, self.names
+        i = j = 0
+        x, y = a[0], b[0]
+        a_end, b_end, a_names, b_names = a_size[x], b_size[y], name[x], name[y]
+        links, groups = [x << 32 | y], []
         while True:
-            links.append(a[i] << 32 | b[j])
             if a_end == b_end:
+                groups.append(f"{a_names}|{b_names}")
                 i, j = i + 1, j + 1
-                groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
                 if i == len(a):
-                    return Groups(";".join(groups), links.tobytes(), len(a), len(b))
-                first_a, first_b = i, j
-                a_end, b_end = a_end + len(a_bytes[i]), b_end + len(b_bytes[j])
+                    return Groups(";".join(groups), array("Q", links).tobytes(), len(a), len(b))
+                x, y = a[i], b[j]
+                a_end, b_end, a_names, b_names = a_end + a_size[x], b_end + b_size[y], name[x], name[y]
             elif a_end < b_end:
                 i += 1
-                a_end += len(a_bytes[i])
+                x = a[i]
+                a_end, a_names = a_end + a_size[x], f"{a_names},{name[x]}"
             else:
                 j += 1
-                b_end += len(b_bytes[j])
+                y = b[j]
+                b_end, b_names = b_end + b_size[y], f"{b_names},{name[y]}"
+            links.append(x << 32 | y)
 
     def learn(self, texts: Iterable[list[str]]) -> None:
         """Align the words that are not known yet, with one call of each library."""

@@ -110,7 +110,7 @@ def test_log_ratios_by_their_definition(docs):
     grams = []
     for r in rows:
         words = WORD.findall(r.text or "")
-        grams.append([hashed(w[-3:]) for w in words] + [hashed(a[-2:], b[-2:]) for a, b in zip(words, words[1:])])
+        grams.append([hashed(a[-2:], b[-2:]) for a, b in zip(words, words[1:])])
     every = Counter(g for own in grams for g in own)
     good = Counter(g for own, r in zip(grams, rows) if r.source == "a" for g in own)
     smooth = (every.total() + buckets) / (good.total() + buckets)
