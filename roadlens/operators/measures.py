@@ -237,13 +237,31 @@ def view_selections(views: DataFrame, filters: DataFrame) -> DataFrame:
     return views.join(chosen, "view_id", "left").withColumns(members)
 
 
+def roll_up(cells: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """Sums of the cells for every combination of slicer members, ANY_MEMBER standing for a slicer that is summed over.
+
+    A NULL member (no date) stays NULL and never matches a selection. The number of rows
+    is bounded by the member domains, not by the data.
+    """
+    cube = cells.cube(*SLICERS).agg(*[F.sum(m).alias(m) for m in sums], *[F.grouping(s).alias(f"__g_{s}") for s in SLICERS])
+    members = [F.when(F.col(f"__g_{s}") == 1, F.lit(ANY_MEMBER)).otherwise(F.concat(F.lit(MEMBER_PREFIX), s)).alias(s) for s in SLICERS]
+    return cube.select(*members, *sums)
+
+
+def pick_for_views(cube: DataFrame, views: DataFrame, filters: DataFrame) -> DataFrame:
+    """The rolled-up rows that each view needs: one for every combination of its selected members."""
+    keys = view_selections(views.select("view_id"), filters)
+    for s in SLICERS:
+        keys = keys.withColumn(s, F.explode(s))
+    return keys.join(cube, SLICERS)
+
+
 def render_views(star: DataFrame, views: DataFrame, filters: DataFrame) -> DataFrame:
     """Measures of every view under its own slicer selections.
 
     1. The star is reduced to additive measure cells, one per combination of
        slicer members: bounded by the member domains, not by the data.
-    2. A cube over those cells adds every roll-up, with ANY_MEMBER standing
-       for a slicer that is summed over (still bounded by the domains).
+    2. A cube over those cells adds every roll-up.
     3. Each view's selection becomes the product of its selected values per
        slicer, with ANY_MEMBER for unused slicers: one key per combination.
     4. An equi-join of those keys with the cube picks exactly the rows the
@@ -251,25 +269,34 @@ def render_views(star: DataFrame, views: DataFrame, filters: DataFrame) -> DataF
     Only the view's own combinations are produced, never a view × cell product,
     and fact rows are aggregated once for all views.
     """
-    slicers = list(SLICERS)
-    cells = star.groupBy(*[slicer_member(s).alias(s) for s in slicers]).agg(
+    cells = star.groupBy(*[slicer_member(s).alias(s) for s in SLICERS]).agg(
         *[c.alias(n) for n, c in base_measures().items()]
     )
-    cube = cells.cube(*slicers).agg(
-        *[F.sum(m).alias(m) for m in BASE_MEASURES],
-        *[F.grouping(s).alias(f"__g_{s}") for s in slicers],
-    )
-    # A rolled-up slicer reads ANY_MEMBER; a NULL member (no date) stays NULL and never matches.
-    cube = cube.select(
-        *[F.when(F.col(f"__g_{s}") == 1, F.lit(ANY_MEMBER)).otherwise(F.concat(F.lit(MEMBER_PREFIX), s)).alias(s) for s in slicers],
-        *BASE_MEASURES,
-    )
-
-    keys = view_selections(views.select("view_id"), filters)
-    for s in slicers:
-        keys = keys.withColumn(s, F.explode(s))
-    picked = keys.join(cube, slicers)
-    per_view = sum_measures(picked, ["view_id"])
+    per_view = sum_measures(pick_for_views(roll_up(cells, BASE_MEASURES), views, filters), ["view_id"])
     out = views.select("view_id", "page").join(per_view, "view_id", "left")
     zero = {m: F.coalesce(F.col(m), F.lit(0)).cast(per_view.schema[m].dataType) for m in BASE_MEASURES}
     return with_ratios(out.withColumns(zero))
+
+
+def crashes_yoy_by_view(star: DataFrame, dates: DataFrame, views: DataFrame, filters: DataFrame) -> DataFrame:
+    """Year-over-year change of every view's crashes, under all of its slicer selections.
+
+    The dates that a view shows are moved back 12 months, each date once, and only observed
+    dates count. Moving a date back keeps its quarter and lowers its year by one, so the
+    earlier dates of two quarters never overlap. Crashes on earlier dates are therefore
+    additive over the quarters that show them, and answer every selection like other
+    measures: one more sum per cell, instead of a set of dates per view.
+    """
+    conditions = SLICERS[2:]
+    daily = star.groupBy("crash_date", *[slicer_member(s).alias(s) for s in SLICERS]).agg(F.count("*").alias("n"))
+    shown = dates.select(F.col("year").cast("string").alias("year"), F.col("quarter").cast("string").alias("quarter"), shift_months("full_date", -12).alias("crash_date"))
+    earlier = shown.distinct().join(dates.select(F.col("full_date").alias("crash_date")), "crash_date", "left_semi")
+    before = earlier.join(daily.select("crash_date", *conditions, "n"), "crash_date")
+    none = F.lit(0).cast("bigint")
+    cells = daily.select(*SLICERS, F.col("n").alias("current_crashes"), none.alias("prior_crashes")).unionByName(
+        before.select(*SLICERS, none.alias("current_crashes"), F.col("n").alias("prior_crashes"))
+    )
+    counts = ["current_crashes", "prior_crashes"]
+    per_view = pick_for_views(roll_up(cells, counts), views, filters).groupBy("view_id").agg(*[F.sum(c).alias(c) for c in counts])
+    out = views.select("view_id", "page").join(per_view, "view_id", "left").fillna(0, counts)
+    return out.withColumn("crashes_yoy", safe_divide(F.col("current_crashes") - F.col("prior_crashes"), F.col("prior_crashes")))

@@ -230,7 +230,7 @@ def _summer():
 
 
 def newton_logistic(
-    rows: DataFrame, n_features: int, max_iter: int = 50, tol: float = 1e-12, combine_width: int = 32
+    rows: DataFrame, n_features: int, max_iter: int = 50, tol: float = 1e-14, combine_width: int = 32
 ) -> list[float]:
     """Minimise ½‖β‖² + Σ w · logloss(y, x·β) by damped Newton steps.
 
@@ -239,8 +239,10 @@ def newton_logistic(
     Hessian (size fixed by the feature count, not the data) and a loss; the
     partials are summed in a second small stage of at most ``combine_width``
     tasks before the driver solves the p × p system. The objective is strongly
-    convex, so a handful of passes reaches machine precision. Raises an error
-    if it does not converge.
+    convex, so a handful of passes reaches machine precision. It ends when a
+    step would lower the objective by less than the share ``tol`` of it: that
+    last step squares what is left of the error, and rounding in sums over very
+    many rows can't hold it up. Raises an error if it does not converge.
     """
     import numpy as np
 
@@ -261,6 +263,8 @@ def newton_logistic(
     for _ in range(max_iter):
         step = np.linalg.solve(h, g)
         decrease = float(g @ step)  # twice what the objective can still fall by
+        if decrease <= tol * max(1.0, abs(obj)):
+            return (beta - step).tolist()
         t = 1.0
         while True:
             cand = beta - t * step
@@ -271,8 +275,6 @@ def newton_logistic(
         if t < 1e-8 and decrease > 1e-8 * max(1.0, abs(obj)):
             raise RuntimeError(f"the fit found no descent although the objective can fall by {decrease / 2:.3g}")
         beta, obj, g, h = cand, c_obj, c_g, c_h
-        if np.max(np.abs(t * step)) < tol * max(1.0, np.max(np.abs(beta))):
-            return beta.tolist()
     raise RuntimeError(f"the fit did not converge in {max_iter} iterations")
 
 

@@ -9,6 +9,8 @@ column, which Spark partially aggregates before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -199,7 +201,7 @@ def crash_star(staged: DataFrame) -> DataFrame:
     return geo_grid(star)
 
 
-def star_join(fact: DataFrame, *dims: tuple[DataFrame, str], how: str = "inner") -> DataFrame:
+def star_join(fact: DataFrame, *dims: tuple[DataFrame, str | Sequence[str]], how: str = "inner") -> DataFrame:
     """Equi-join a fact to stored dimensions on their keys.
 
     Dimensions read from stored tables carry file-size statistics, so the
@@ -213,10 +215,14 @@ def star_join(fact: DataFrame, *dims: tuple[DataFrame, str], how: str = "inner")
 
 
 def joined_star(fact: DataFrame, dates: DataFrame, weather: DataFrame, lighting: DataFrame, severity: DataFrame) -> DataFrame:
-    """The dashboard star from stored tables; undated facts keep NULL date attributes."""
+    """The dashboard star from stored tables; undated facts keep NULL date attributes.
+
+    A fact that is stored by ``year`` meets the dates on it too, which lets a selection of years reach its folders.
+    """
+    by_date = ["date_key", "year"] if "year" in fact.columns else ["date_key"]
     joined = star_join(
         fact,
-        (dates.select("date_key", "year", "quarter"), "date_key"),
+        (dates.select("date_key", "year", "quarter"), by_date),
         (weather.select("weather_key", "weather_group"), "weather_key"),
         (lighting.select("lighting_key", "lighting_group"), "lighting_key"),
         (severity.select("severity_key", "severity_group"), "severity_key"),
@@ -248,24 +254,32 @@ def mart_crashes_daily(fact: DataFrame) -> DataFrame:
     return daily.select(*keep, *measures)
 
 
+def _with_rates(labelled: DataFrame) -> DataFrame:
+    return labelled.select(
+        "weather_key", "weather_condition", "weather_group", "lighting_key", "lighting_condition", "lighting_group",
+        "crash_count", "injury_crash_count", "fatal_crash_count", "total_injuries",
+        "total_fatal_injuries", "average_posted_speed_limit", "average_units_per_crash",
+        safe_divide("injury_crash_count", "crash_count").alias("injury_crash_rate"),
+        safe_divide("fatal_crash_count", "crash_count").alias("fatal_crash_rate"),
+    )
+
+
 def mart_risk_factors(staged: DataFrame) -> DataFrame:
     """Measures and rates per observed weather label × lighting label."""
     rows = zero_fill_measures(staged, INJURY_MEASURES).withColumns(
         {"weather_condition": weather_label(), "lighting_condition": lighting_label()}
     )
     agg = rows.groupBy("weather_condition", "lighting_condition").agg(*_crash_measures())
-    return agg.select(
-        weather_key("weather_condition").alias("weather_key"),
-        "weather_condition",
-        weather_group("weather_condition").alias("weather_group"),
-        lighting_key("lighting_condition").alias("lighting_key"),
-        "lighting_condition",
-        lighting_group("lighting_condition").alias("lighting_group"),
-        "crash_count", "injury_crash_count", "fatal_crash_count", "total_injuries",
-        "total_fatal_injuries", "average_posted_speed_limit", "average_units_per_crash",
-        safe_divide("injury_crash_count", "crash_count").alias("injury_crash_rate"),
-        safe_divide("fatal_crash_count", "crash_count").alias("fatal_crash_rate"),
-    )
+    return _with_rates(agg.withColumns({
+        "weather_key": weather_key("weather_condition"), "weather_group": weather_group("weather_condition"),
+        "lighting_key": lighting_key("lighting_condition"), "lighting_group": lighting_group("lighting_condition"),
+    }))
+
+
+def mart_risk_from_fact(fact: DataFrame, weather: DataFrame, lighting: DataFrame) -> DataFrame:
+    """The same table from a stored fact; only its few sums meet the dimensions."""
+    agg = fact.groupBy("weather_key", "lighting_key").agg(*_crash_measures())
+    return _with_rates(agg.join(weather, "weather_key").join(lighting, "lighting_key"))
 
 
 def mart_severity_summary(fact: DataFrame) -> DataFrame:

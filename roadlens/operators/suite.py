@@ -2,7 +2,8 @@
 
 Each test is declared as data (kind, table, column, argument). Row-level
 tests of a table (not NULL, accepted values, hand-written row predicates) are
-fused into a single aggregate per table, so they cost one scan. Key tests
+fused into a single aggregate per table, so they cost one scan, or none if the
+violations were counted while the table was written. Key tests
 (uniqueness, grain, relationships) each need a grouping or an anti join and
 are one small job each. Failing rows count violating rows; a test passes with
 zero.
@@ -126,20 +127,36 @@ def _row_predicate(test: Test) -> Column:
     raise ValueError(test.name)
 
 
-def run_suite(tables: dict[str, DataFrame]) -> DataFrame:
+def _row_tests(table: str) -> list[Test]:
+    return [
+        t for t in declared_tests()
+        if t.table == table and (t.kind in ("not_null", "accepted_values") or (t.kind == "row" and t.column != "binary_flags"))
+    ]
+
+
+def row_violations(table: str) -> dict[str, Column]:
+    """For every row-level test of a table, an aggregate that counts the rows violating it."""
+    return {t.name: count_true(F.coalesce(_row_predicate(t), F.lit(False))) for t in _row_tests(table)}
+
+
+def run_suite(tables: dict[str, DataFrame], counted: dict[str, int] | None = None) -> DataFrame:
     """Run every declared test over ``tables`` (keyed by the names used above).
 
-    Returns (test_name, table_name, failing_rows, passed).
+    ``counted`` holds violations by test name that are known already, as from
+    :func:`row_violations`. Returns (test_name, table_name, failing_rows, passed).
     """
-    tests = declared_tests()
+    tests, counted = declared_tests(), counted or {}
     parts: list[DataFrame] = []
-    fused: dict[str, list[Test]] = {}
-    for t in tests:
-        if t.kind in ("not_null", "accepted_values") or (t.kind == "row" and t.column != "binary_flags"):
-            fused.setdefault(t.table, []).append(t)
-    for table, group in fused.items():
-        aggs = [count_true(F.coalesce(_row_predicate(t), F.lit(False))).alias(f"t{i}") for i, t in enumerate(group)]
-        one = tables[table].agg(*aggs)
+    known = [(t.name, t.table, counted[t.name]) for t in tests if t.name in counted]
+    if known:
+        spark = next(iter(tables.values())).sparkSession
+        parts.append(spark.createDataFrame(known, "test_name string, table_name string, failing_rows bigint"))
+    for table in dict.fromkeys(t.table for t in tests):
+        group = [t for t in _row_tests(table) if t.name not in counted]
+        if not group:
+            continue
+        violations = row_violations(table)
+        one = tables[table].agg(*[violations[t.name].alias(f"t{i}") for i, t in enumerate(group)])
         structs = [
             F.struct(F.lit(t.name).alias("test_name"), F.lit(t.table).alias("table_name"),
                      F.col(f"t{i}").alias("failing_rows"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality as Q
+from ..operators.staging import stage_crashes
 from ..operators.star import (
     build_fact,
     dim_date,
@@ -17,10 +18,11 @@ from ..operators.star import (
     joined_star,
     mart_crashes_daily,
     mart_risk_factors,
+    mart_risk_from_fact,
     mart_severity_summary,
 )
-from ..operators.suite import run_suite
-from ..sources import new_build, publish_build, publish_view, scan_table, work_dir, write_in_build
+from ..operators.suite import row_violations, run_suite
+from ..sources import Counted, new_build, publish_build, publish_view, scan_table, work_dir, write_in_build
 from . import common
 
 _LOG = logging.getLogger(__name__)
@@ -203,7 +205,7 @@ def build_star_schema(spark: SparkSession, base: str, target: str | None = None)
     """
     build = new_build(target or f"{work_dir(spark)}/roadlens/warehouse")
     staged = common.staged(spark, base)
-    stored = write_curated(build, common.raw(spark, base), staged)
+    stored = write_curated(build, common.raw(spark, base))
     publish_build(spark, build)
     publish_view(staged, "stg_traffic_crashes")
     counts = [(BUILT_NAMES[k], stored[k].count()) for k in BUILT_NAMES]
@@ -211,30 +213,44 @@ def build_star_schema(spark: SparkSession, base: str, target: str | None = None)
 
 
 def stored_star(spark: SparkSession, base: str) -> DataFrame:
-    """Store the fact and its dimensions as one build, and join the dashboard star from them."""
+    """Store the fact and its dimensions as one build, and join the dashboard star from them.
+
+    The fact lies in a folder per crash year. The star's year equals the folder's, so a
+    selection of years (:func:`roadlens.operators.measures.apply_slicers`) reads only theirs.
+    """
     build = new_build(f"{work_dir(spark)}/roadlens/star")
     tables = curated_tables(common.staged(spark, base))
+    tables["fact"] = tables["fact"].withColumn("year", F.year("crash_date").cast("bigint"))
     names = ("fact", "dim_date", "dim_weather", "dim_lighting", "dim_severity")
-    stored = [write_in_build(tables[n], build, BUILT_NAMES[n]) for n in names]
+    fact, dates, *others = [write_in_build(tables[n], build, BUILT_NAMES[n], ["year"] if n == "fact" else []) for n in names]
     publish_build(spark, build)
-    return joined_star(*stored)
+    return joined_star(fact, dates, *others)
+
 
+def write_curated(build: str, raw: DataFrame) -> dict[str, DataFrame]:
+    """Write dimensions, fact, marts and test results into a build; return the tables as stored.
 
-def write_curated(build: str, raw: DataFrame, staged: DataFrame) -> dict[str, DataFrame]:
-    """Write dimensions, fact, marts and test results into a build; return the tables as stored."""
-    built = curated_tables(staged)
+    Rows that violate a row-level test are counted while the tables are written, those of
+    the raw and staged tables in the writing of the fact.
+    """
+    counts = {"raw": Counted(raw, row_violations("raw"))}
+    counts["staged"] = Counted(stage_crashes(counts["raw"].rows), row_violations("staged"))
+    staged = stage_crashes(raw)
     stored: dict[str, DataFrame] = {"staged": staged}
-    for name in ("dim_date", "dim_weather", "dim_lighting", "dim_severity", "fact"):
-        stored[name] = write_in_build(built[name], build, BUILT_NAMES[name])
+
+    def write(name: str, df: DataFrame) -> None:
+        counts[name] = Counted(df, row_violations(name))
+        stored[name] = write_in_build(counts[name].rows, build, BUILT_NAMES[name])
+
+    write("fact", build_fact(counts["staged"].rows))
+    for name in ("dim_date", "dim_weather", "dim_lighting", "dim_severity"):
+        write(name, curated_tables(staged)[name])
     fact = stored["fact"]
-    marts = {
-        "mart_daily": mart_crashes_daily(fact),
-        "mart_risk": mart_risk_factors(staged),
-        "mart_severity": mart_severity_summary(fact),
-    }
-    for name, df in marts.items():
-        stored[name] = write_in_build(df, build, BUILT_NAMES[name])
-    results = write_in_build(run_suite(stored | {"raw": raw}), build, "quality_suite")
+    write("mart_daily", mart_crashes_daily(fact))
+    write("mart_risk", mart_risk_from_fact(fact, stored["dim_weather"], stored["dim_lighting"]))
+    write("mart_severity", mart_severity_summary(fact))
+    counted = {test: n for table in counts.values() for test, n in table.values().items()}
+    results = write_in_build(run_suite(stored | {"raw": raw}, counted), build, "quality_suite")
     failed = [r["test_name"] for r in results.where(~F.col("passed")).select("test_name").collect()]
     if failed:
         _LOG.warning("quality tests failing after build: %s", ", ".join(sorted(failed)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import measures as M
 from ..operators import pages
-from ..operators.star import dim_date
+from ..operators.star import crash_star, dim_date
 from ..sources import replace_table, scan_table, work_dir
 from . import common, curated
 
@@ -113,11 +113,17 @@ def severe_rate_by_lighting(spark: SparkSession, base: str) -> DataFrame:
 
 def crashes_yoy(spark: SparkSession, base: str) -> DataFrame:
     stg = common.staged(spark, base)
-    from ..operators.star import crash_star
-
     return M.crashes_yoy(crash_star(stg), dim_date(stg)).orderBy("year")
 
 
+def crashes_yoy_by_view(spark: SparkSession, base: str) -> DataFrame:
+    """Year-over-year change in crashes of every requested view under its slicer selections."""
+    stg = common.staged(spark, base)
+    views = scan_table(spark, base, "dashboard_views", ["view_id", "page"])
+    filters = scan_table(spark, base, "view_filters", ["view_id", "slicer", "value"])
+    return M.crashes_yoy_by_view(crash_star(stg), dim_date(stg), views, filters)
+
+
 def grid_hotspots(spark: SparkSession, base: str) -> DataFrame:
     return M.grid_hotspots(common.star(spark, base)).select(
         "geo_grid_id", "grid_latitude", "grid_longitude", "mapped_crashes", "mapped_injury_crashes",

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ..functions import blank_to_null, parse_local_datetime
 from ..operators import quality as Q
-from ..operators.staging import stage_crashes
 from ..schema import RAW_NAMES
 from ..sources import (
     committed_versions,
@@ -52,7 +51,7 @@ def merge_deliveries(spark: SparkSession, base: str, target: str | None = None)
 
     A delivered row replaces all earlier rows with its trimmed id; in one file the last
     line wins. Rows without an id replace nothing and stay. Rejected files and repeated
-    deliveries bring nothing. Returns the raw columns and ``batch_id``, the delivery that
+    deliveries bring nothing, but a rejected file counts when it is delivered again corrected. Returns the raw columns and ``batch_id``, the delivery that
     brought a row (NULL: it was in ``crash_reports``).
 
     The merged rows, the curated tables made from them and ``deliveries`` (every delivery
@@ -70,7 +69,7 @@ def merge_deliveries(spark: SparkSession, base: str, target: str | None = None)
             return current
         if batches.agg(F.min("delivered_at")).first()[0] < applied.agg(F.max("delivered_at")).first()[0]:
             raise ValueError("a new delivery is older than one already applied; merge again into a new target")
-        new = batches.join(applied, "file_name", "left_anti")
+        new = batches.join(applied.where("accepted"), "file_name", "left_anti")  # a rejected file may have been corrected
     else:
         current, applied = crash_reports(spark, base).withColumn("batch_id", F.lit(None).cast("bigint")), None
 
@@ -93,7 +92,7 @@ def merge_deliveries(spark: SparkSession, base: str, target: str | None = None)
 
     build = new_build(target)
     merged = write_in_build(kept.unionByName(delivered).drop("key"), build, "crash_reports")
-    write_curated(build, merged, stage_crashes(merged))
+    write_curated(build, merged)
     report = batches.join(files, "file_name", "left").select("batch_id", "file_name", "delivered_at", "accepted", "first_bad_line")
     write_in_build(report if applied is None else applied.unionByName(report), build, "deliveries")
     publish_build(spark, build)

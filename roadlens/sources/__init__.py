@@ -2,6 +2,7 @@
 
 from .csv_export import parse_export_lines, read_export_files
 from .sinks import (
+    Counted,
     committed_versions,
     new_build,
     publish_build,
@@ -16,6 +17,7 @@ from .sinks import (
 from .tables import crash_reports, scan_table, table_path
 
 __all__ = [
+    "Counted",
     "committed_versions",
     "crash_reports",
     "new_build",

@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -95,12 +96,26 @@ def new_build(target: str) -> str:
     return f"{target.rstrip('/')}/{_new_version()}"
 
 
-def write_in_build(df: DataFrame, build: str, name: str) -> DataFrame:
-    """Write a table of a build and return it as stored."""
-    df.write.mode("errorifexists").parquet(f"{build}/{name}")
+def write_in_build(df: DataFrame, build: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a table of a build, in a folder per value of ``partition_by``, and return it as stored."""
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{build}/{name}")
     return df.sparkSession.read.parquet(f"{build}/{name}")
 
 
+class Counted:
+    """Aggregates over a DataFrame that are taken while it is read for something else, as for a write."""
+
+    def __init__(self, df: DataFrame, aggregates: dict[str, Column]):
+        self._names, self._seen = list(aggregates), Observation()
+        #: The same rows; writing them, or what is made of each of them, takes the aggregates.
+        self.rows = df.observe(self._seen, *[c.alias(f"m{i}") for i, c in enumerate(aggregates.values())])
+
+    def values(self) -> dict[str, int]:
+        """The aggregates by name, once the rows have been written."""
+        seen = self._seen.get
+        return {name: seen[f"m{i}"] for i, name in enumerate(self._names)}
+
+
 def publish_build(spark: SparkSession, build: str) -> None:
     """Make all tables of a build the current ones, by one marker file."""
     fs, marker = _fs(spark, f"{build}/_SUCCESS")

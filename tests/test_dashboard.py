@@ -1,10 +1,16 @@
 """Dashboard views against a brute-force evaluation (filter the star per view)."""
 
+import datetime
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from roadlens.operators import measures as M
+from roadlens.operators.measures import apply_slicers, crashes_yoy_by_view
 from roadlens.plans import common, dashboard
+from roadlens.plans.curated import stored_star
+from roadlens.sources import scan_table
 
 
 def test_render_views_matches_filtering_each_view(spark, small):
@@ -83,3 +89,40 @@ def test_shares_sum_to_one_per_group(spark, small):
     assert all(r.s == pytest.approx(1.0) for r in shares)
     cells = M.condition_crash_share(star).agg(F.sum("condition_crash_share")).first()[0]
     assert cells == pytest.approx(1.0)
+
+
+def test_yoy_by_view_moves_leap_days_back_once(spark):
+    """2020-02-29 and 2020-02-28 both move to 2019-02-28, which counts once."""
+    day = datetime.date
+    rows = [(day(2019, 2, 28), "Rain")] * 3 + [(day(2019, 7, 1), "Clear")] * 2 + [(day(2019, 8, 1), "Clear")]
+    rows += [(day(2020, 2, 28), "Rain"), (day(2020, 2, 29), "Clear"), (day(2020, 7, 1), "Clear"), (None, "Rain")]
+    star = spark.createDataFrame([(d, d and d.year, d and (d.month + 2) // 3, w, "Daylight", "No injury") for d, w in rows],
+                                 "crash_date date, year bigint, quarter bigint, weather_group string, lighting_group string, severity_group string")
+    dates = star.where("year is not null").select(F.col("crash_date").alias("full_date"), "year", "quarter").distinct()
+    filters = [(1, "year", "2020"), (2, "year", "2020"), (2, "quarter", "1"), (3, "year", "2020"), (3, "weather_group", "Rain"), (3, "weather_group", "Rain"),
+               (5, "quarter", "1"), (6, "year", "2019"), (7, "year", "1999"), (8, "year", "2019"), (8, "year", "2020"), (9, "year", "2020")]
+    views = spark.createDataFrame([(i, "Overview") for i in range(1, 9)], "view_id bigint, page string")
+    found = {r.view_id: (r.current_crashes, r.prior_crashes, r.crashes_yoy)
+             for r in crashes_yoy_by_view(star, dates, views, spark.createDataFrame(filters, "view_id bigint, slicer string, value string")).collect()}
+    assert found == {1: (3, 5, -0.4), 2: (2, 3, -1 / 3), 3: (1, 3, -2 / 3), 4: (10, 5, 1.0), 5: (5, 3, 2 / 3), 6: (6, 0, None), 7: (0, 0, None), 8: (9, 5, 0.8)}
+
+
+def test_yoy_of_one_year_agrees_with_the_yearly_table(spark, data_dir):
+    base = f"{data_dir}/odd"
+    years = {str(r.year): (r.current_crashes, r.prior_crashes, r.crashes_yoy) for r in dashboard.crashes_yoy(spark, base).collect()}
+    filters = {}
+    for r in scan_table(spark, base, "view_filters").collect():
+        filters.setdefault(r.view_id, set()).add((r.slicer, r.value))
+    alone = {i: next(iter(f))[1] for i, f in filters.items() if len(f) == 1 and next(iter(f))[0] == "year"}
+    found = {r.view_id: (r.current_crashes, r.prior_crashes, r.crashes_yoy) for r in dashboard.crashes_yoy_by_view(spark, base).collect()}
+    totals = {r.view_id: r.total_crashes for r in dashboard.render_dashboard_views(spark, base).collect()}
+    assert {i: current for i, (current, _, _) in found.items()} == totals
+    checked = [i for i, year in alone.items() if i in found and year in years]
+    assert checked and all(found[i] == years[alone[i]] for i in checked)
+
+
+def test_a_selection_of_years_reads_only_their_folders(spark, small):
+    star = apply_slicers(stored_star(spark, small), {"year": [2021]})
+    plan = star.groupBy("weather_group").count()._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*year#\d+L? = 2021", plan), plan
+    assert star.count() == common.star(spark, small).where("year = 2021").count() > 0

@@ -18,12 +18,12 @@ def _line(*args, **kwargs):
     return ",".join("" if v is None else str(v) if isinstance(v, int) else f'"{v}"' for v in _row(*args, **kwargs))
 
 
-def _save(spark, folder, deliveries):
+def _save(spark, folder, deliveries, **corrected):
     files = {
         "a.csv": [_line("1", "old"), _line(" 1 ", "A"), _line("", "A blank"), _line("9", "A", hour=99)],
         "b.csv": [_line("9", "B"), _line("2", "B")],
         "bad.csv": [_line("3", "bad") + ",more"],
-    }
+    } | {f"{name}.csv": rows for name, rows in corrected.items()}
     lines = [(name, i, line) for name, rows in files.items() for i, line in enumerate([HEADER, *rows], 1)]
     raw = [_row("1", "x"), _row("1", "x again"), _row("3", "x"), _row("3", "x"), _row(None, "x none"), _row(" ", "x blank")]
     tables = {
@@ -69,3 +69,11 @@ def test_every_delivery_is_checked(spark, tmp_path):
     assert got == {7: (4, 0, True, 1), 5: (0, -1, False, 0), 4: (2, None, None, 0), 3: (4, -1, False, 1), 2: (0, -6, False, 0)}
     assert out[7].null_or_blank_crash_record_ids == 1 and out[7].duplicate_id_rows_excluding_missing_ids == 1
     assert out[7].latest_crash_datetime == datetime(2021, 3, 5, 13, 5, 7) and out[2].latest_crash_datetime is None
+
+
+def test_a_corrected_file_replaces_a_rejected_one(spark, tmp_path):
+    target = str(tmp_path / "merged")
+    merge_deliveries(spark, _save(spark, tmp_path / "first", DELIVERIES), target)
+    again = [*DELIVERIES, (11, "bad.csv", datetime(2025, 2, 1), 1), (12, "a.csv", datetime(2025, 2, 2), 4)]
+    merged = merge_deliveries(spark, _save(spark, tmp_path / "second", again, bad=[_line("3", "good")]), target)
+    assert _seen(merged) == sorted([x for x in MERGED if x != ("x", None)] + [("good", 11)], key=str)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadlens.operators.suite import declared_tests
 from roadlens.plans import common, curated
+from roadlens.sources import read_build
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -73,13 +74,13 @@ def test_build_star_schema_writes_versions(spark, small):
 
 
 def test_failed_build_leaves_the_previous_one(spark, small, tmp_path, monkeypatch):
-    from roadlens.sources import committed_versions, read_build
+    from roadlens.sources import committed_versions
 
     target = str(tmp_path / "warehouse")
     curated.build_star_schema(spark, small, target)
     before = committed_versions(spark, target)
 
-    def broken(tables):
+    def broken(*tables):
         raise RuntimeError("made to fail")
 
     monkeypatch.setattr(curated, "run_suite", broken)
@@ -97,3 +98,12 @@ def test_relationship_check_reports_missing_parents(spark):
     parent = spark.createDataFrame([(1,)], "k bigint")
     bad = Q.check_relationships(child, "k", parent, "k").collect()
     assert [(r.crash_record_id, r.k) for r in bad] == [("b", 2)]
+
+
+def test_violations_counted_while_writing_equal_those_of_a_scan(spark, data_dir, tmp_path):
+    base, target = f"{data_dir}/odd", str(tmp_path / "warehouse")
+    curated.build_star_schema(spark, base, target)
+    stored = {r.test_name: r.failing_rows for r in read_build(spark, target, "quality_suite").collect()}
+    assert stored == {r.test_name: r.failing_rows for r in curated.quality_suite(spark, base).collect()}
+    built = read_build(spark, target, "mart_risk_factors").drop("average_posted_speed_limit", "average_units_per_crash")
+    assert sorted(built.collect()) == sorted(curated.risk_factor_mart(spark, base).select(built.columns).collect())
