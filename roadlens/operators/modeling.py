@@ -18,6 +18,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
@@ -180,30 +182,29 @@ def learn_features(train: DataFrame, min_frequency: float = 0.005) -> FeatureSpe
     return FeatureSpec(medians, levels, has_rare, frequent)
 
 
-def _newton_terms(beta: list[float]):
-    """Per-partition gradient, Hessian and loss of the weighted log-loss at ``beta``."""
-    b = list(beta)
-    p = len(b)
+def _logistic_terms():
+    """Weighted log-loss of some rows with its gradient and Hessian; made here, so that it ships by value to Python workers."""
 
-    def run(batches):
-        import numpy as np
-        import pandas as pd
+    def terms(x, y, w, beta):
+        z = x @ beta
+        prob = 0.5 * (1.0 + np.tanh(0.5 * z))
+        hessian = (x * (w * prob * (1.0 - prob))[:, None]).T @ x
+        return float(np.sum(w * (np.logaddexp(0.0, z) - y * z))), x.T @ (w * (prob - y)), hessian
 
-        coef = np.asarray(b, dtype=float)
-        g = np.zeros(p)
-        h = np.zeros((p, p))
-        loss = 0.0
+    return terms
+
+
+def _partial_terms(terms, at: list[float]):
+    """Sums of ``terms`` over the rows of each partition."""
+
+    def run(batches):
+        theta = np.asarray(at, dtype=float)
+        p = len(theta)
+        loss, g, h = 0.0, np.zeros(p), np.zeros((p, p))
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.vstack(pdf["x"].to_numpy())
-            y = pdf["y"].to_numpy(dtype=float)
-            w = pdf["w"].to_numpy(dtype=float)
-            z = x @ coef
-            prob = 0.5 * (1.0 + np.tanh(0.5 * z))
-            g += x.T @ (w * (prob - y))
-            h += (x * (w * prob * (1.0 - prob))[:, None]).T @ x
-            loss += float(np.sum(w * (np.logaddexp(0.0, z) - y * z)))
+            if len(pdf):
+                parts = terms(np.vstack(pdf["x"].to_numpy()), pdf["y"].to_numpy(dtype=float), pdf["w"].to_numpy(dtype=float), theta)
+                loss, g, h = loss + parts[0], g + parts[1], h + parts[2]
         yield pd.DataFrame({"g": [g.tolist()], "h": [h.ravel().tolist()], "loss": [loss]})
 
     return run
@@ -213,9 +214,6 @@ def _summer():
     """Partial-sum reducer; built by a factory so it ships by value to Python workers."""
 
     def run(batches):
-        import numpy as np
-        import pandas as pd
-
         g = h = None
         loss = 0.0
         for pdf in batches:
@@ -229,55 +227,84 @@ def _summer():
     return run
 
 
-def newton_logistic(
-    rows: DataFrame, n_features: int, max_iter: int = 50, tol: float = 1e-14, combine_width: int = 32
-) -> list[float]:
-    """Minimise ½‖β‖² + Σ w · logloss(y, x·β) by damped Newton steps.
+def newton_minimise(
+    rows: DataFrame, terms, start: Sequence[float], extra: tuple[float, float] | None = None,
+    max_iter: int = 60, tol: float = 1e-14, combine_width: int = 32,
+) -> tuple[np.ndarray, float, np.ndarray]:
+    """Minimise ½‖β‖² + Σ terms(x, y, w, β) by damped Newton steps.
 
-    ``rows`` holds ``x`` (array of doubles), ``y`` and ``w``. Each evaluation is
-    one distributed pass: every task reduces its rows to a gradient, a
-    Hessian (size fixed by the feature count, not the data) and a loss; the
+    ``rows`` holds ``x`` (array of doubles), ``y`` and ``w``; ``terms`` gives the loss of
+    some rows with its gradient and Hessian. With ``extra``, the last parameter isn't
+    penalised and stays within these bounds. Returns the parameters, the objective and its
+    Hessian there. Each evaluation is one distributed pass: every task reduces its rows to
+    a gradient, a Hessian (size fixed by the feature count, not the data) and a loss; the
     partials are summed in a second small stage of at most ``combine_width``
-    tasks before the driver solves the p × p system. The objective is strongly
-    convex, so a handful of passes reaches machine precision. It ends when a
-    step would lower the objective by less than the share ``tol`` of it: that
-    last step squares what is left of the error, and rounding in sums over very
-    many rows can't hold it up. Raises an error if it does not converge.
+    tasks before the driver solves the p × p system. It ends when a step would lower the
+    objective by less than the share ``tol`` of it: that last step squares what is left of
+    the error, and rounding in sums over very many rows can't hold it up. Raises an error
+    if it does not converge.
     """
-    import numpy as np
-
-    p = n_features
+    p = len(start)
+    penalised = np.ones(p)
+    if extra:
+        penalised[-1] = 0.0
     schema = "g array<double>, h array<double>, loss double"
 
-    def evaluate(beta):
-        partials = rows.mapInPandas(_newton_terms(list(beta)), schema)
-        width = combine_width
-        total = partials.repartition(width).mapInPandas(_summer(), schema).collect()
-        g = np.sum([np.asarray(r["g"]) for r in total], axis=0) + beta
-        h = np.sum([np.asarray(r["h"]) for r in total], axis=0).reshape(p, p) + np.eye(p)
-        obj = sum(r["loss"] for r in total) + 0.5 * float(beta @ beta)
-        return obj, g, h
-
-    beta = np.zeros(p)
-    obj, g, h = evaluate(beta)
+    def evaluate(theta):
+        partials = rows.mapInPandas(_partial_terms(terms, theta.tolist()), schema)
+        total = partials.repartition(combine_width).mapInPandas(_summer(), schema).collect()
+        g = np.sum([np.asarray(r["g"]) for r in total], axis=0) + penalised * theta
+        h = np.sum([np.asarray(r["h"]) for r in total], axis=0).reshape(p, p) + np.diag(penalised)
+        return sum(r["loss"] for r in total) + 0.5 * float(penalised @ theta**2), g, h
+
+    def bounded(theta):
+        if extra:
+            theta[-1] = min(max(theta[-1], extra[0]), extra[1])
+        return theta
+
+    theta = np.asarray(start, dtype=float)
+    obj, g, h = evaluate(theta)
     for _ in range(max_iter):
-        step = np.linalg.solve(h, g)
+        # At a bound that the objective pushes against, the extra parameter stays.
+        held = extra is not None and ((theta[-1] <= extra[0] and g[-1] >= 0) or (theta[-1] >= extra[1] and g[-1] <= 0))
+        n, step, damping = p - held, np.zeros(p), 0.0
+        while damping or np.linalg.eigvalsh(h[:n, :n])[0] <= 0:  # not convex here
+            damping = max(4 * damping, 1e-6 * np.abs(np.diag(h)).max())
+            if np.linalg.eigvalsh(h[:n, :n] + damping * np.eye(n))[0] > 0:
+                break
+        step[:n] = np.linalg.solve(h[:n, :n] + damping * np.eye(n), g[:n])
         decrease = float(g @ step)  # twice what the objective can still fall by
         if decrease <= tol * max(1.0, abs(obj)):
-            return (beta - step).tolist()
+            theta = bounded(theta - step)
+            obj, _, h = evaluate(theta)
+            return theta, obj, h
         t = 1.0
         while True:
-            cand = beta - t * step
+            cand = bounded(theta - t * step)
             c_obj, c_g, c_h = evaluate(cand)
             if c_obj <= obj + 1e-12 * abs(obj) or t < 1e-8:
                 break
             t *= 0.5
         if t < 1e-8 and decrease > 1e-8 * max(1.0, abs(obj)):
             raise RuntimeError(f"the fit found no descent although the objective can fall by {decrease / 2:.3g}")
-        beta, obj, g, h = cand, c_obj, c_g, c_h
+        theta, obj, g, h = cand, c_obj, c_g, c_h
     raise RuntimeError(f"the fit did not converge in {max_iter} iterations")
 
 
+def newton_logistic(rows: DataFrame, n_features: int) -> tuple[list[float], np.ndarray]:
+    """Coefficients that minimise ½‖β‖² + Σ w · logloss(y, x·β), and the Hessian there.
+
+    The objective is strongly convex, so a handful of passes reaches machine precision.
+    """
+    beta, _, hessian = newton_minimise(rows, _logistic_terms(), np.zeros(n_features))
+    return beta.tolist(), hessian
+
+
+def model_rows(frame: DataFrame, spec: FeatureSpec, label: Column, weight: Column) -> DataFrame:
+    """Features with a one for the intercept, label and weight, as the solvers read them."""
+    return frame.select(F.array(*spec.columns(), F.lit(1.0)).alias("x"), label.cast("double").alias("y"), weight.cast("double").alias("w"))
+
+
 def fit_penalised_logistic(
     train: DataFrame, spec: FeatureSpec, label: str, weight: str, ids: Sequence[str] = ID_COLS,
     solver: str = "newton", max_iter: int = 1000, tol: float = 1e-10,
@@ -291,13 +318,9 @@ def fit_penalised_logistic(
     Hessian.
     """
     if solver == "newton":
-        rows = train.select(
-            F.array(*spec.columns(), F.lit(1.0)).alias("x"),
-            F.col(label).cast("double").alias("y"),
-            F.col(weight).cast("double").alias("w"),
-        ).persist()
+        rows = model_rows(train, spec, F.col(label), F.col(weight)).persist()
         try:
-            beta = newton_logistic(rows, len(spec.names()) + 1)
+            beta, _ = newton_logistic(rows, len(spec.names()) + 1)
         finally:
             rows.unpersist()
         return beta[:-1], beta[-1]

@@ -13,11 +13,14 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import safe_divide
+from ..functions import clipped_exp, safe_divide
 from ..operators import modeling as ML
+from ..operators.count_models import compare_count_models
+from ..operators.inference import Z_95
 from ..sources import replace_table, stored_files, table_path, work_dir
 from . import common
 
@@ -212,3 +215,43 @@ def model_quality_by_year(spark: SparkSession, base: str, last_training_year: in
         F.avg((F.col("probability") - F.col("label")) ** 2).alias("brier_score"),
     )
     return rates.join(ML.roc_auc(scores, key), key).join(ML.average_precision(scores, key), key)
+
+
+def injury_count_models(spark: SparkSession, base: str) -> DataFrame:
+    """Which regression of the number of injuries explains the many crashes without any.
+
+    Rows with a negative or fractional number of injuries are left out.
+    """
+    injuries = F.coalesce("injuries_total", F.lit(0.0))
+    counted = common.features(spark, base).withColumn("injuries", injuries).where((injuries >= 0) & (injuries % 1 == 0))
+    frame = ML.model_frame(counted, keep=["injuries"])
+    stored = spark.read.parquet(replace_table(frame, f"{work_dir(spark)}/roadlens/models/frame_of_counts"))
+    spec = ML.learn_features(stored)
+    found = compare_count_models(ML.model_rows(stored, spec, F.col("injuries"), F.lit(1.0)), len(spec.names()) + 1)
+    return spark.createDataFrame(
+        found,
+        "model string, row_count bigint, dispersion double, zero_inflation double, log_likelihood double, aic double, "
+        "observed_zero_share double, expected_zero_share double",
+    )
+
+
+def odds_ratio_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """95% confidence intervals of every condition's odds ratio, from unweighted models of all crashes.
+
+    Standard errors come from the curvature of the fitted objective. An outcome that lacks a class has no rows.
+    """
+    frame = ML.model_frame(common.features(spark, base), keep=[])
+    stored = spark.read.parquet(replace_table(frame, f"{work_dir(spark)}/roadlens/models/frame_of_all"))
+    n, *positives = stored.agg(F.count("*"), *[F.count_if(F.col(o) == 1) for o in ML.OUTCOMES]).first()
+    found, spec = [], ML.learn_features(stored) if n else None
+    for o, positive in zip(ML.OUTCOMES, positives):
+        if 0 < positive < n:
+            beta, hessian = ML.newton_logistic(ML.model_rows(stored, spec, F.col(o), F.lit(1.0)), len(spec.names()) + 1)
+            errors = np.sqrt(np.diag(np.linalg.inv(hessian))).tolist()
+            found += list(zip([o] * len(spec.names()), spec.names(), beta, errors))
+    rows = spark.createDataFrame(found, "outcome string, feature string, coefficient double, std_error double")
+    return rows.withColumns({
+        "odds_ratio": clipped_exp(F.col("coefficient")),
+        "lower": clipped_exp(F.col("coefficient") - Z_95 * F.col("std_error")),
+        "upper": clipped_exp(F.col("coefficient") + Z_95 * F.col("std_error")),
+    })
