@@ -107,11 +107,8 @@ COMPLETE_CASE_COLUMNS = [
 
 
 def basic_event_flags(extract: DataFrame) -> DataFrame:
-    """Complete-case frame with the basic event flags (severe = incapacitating only)."""
-    from .staging import complete_cases
-
-    cc = complete_cases(extract, COMPLETE_CASE_COLUMNS)
-    return cc.withColumns(
+    """Add the basic event flags (severe = incapacitating only)."""
+    return extract.withColumns(
         {
             "is_rain": F.col("weather_condition") == D.RAIN_LABEL,
             "is_night": F.col("lighting_condition").isin(D.DARK_LABELS),

@@ -2,9 +2,10 @@
 
 Every operator computes all of its columns in one ``agg`` (one scan, partial
 aggregation before the shuffle) and unpivots the one-row result into rows with
-``inline``. Exact quantiles use ``percentile``, whose buffer grows with the
-number of distinct values, which suits the small code domains used here; the
-approximate variant is for unbounded domains.
+``inline``. ``by`` gives the same rows for every group. Exact quantiles use
+``percentile``, whose buffer grows with the number of distinct values, which
+suits the small code domains used here; for columns with many values there are
+:func:`roadlens.operators.selection.exact_quantiles` and the approximate variant.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 from ..functions import count_true, percent, safe_divide
 
 
-def _inline(df: DataFrame, structs: list[Column]) -> DataFrame:
-    return df.select(F.inline(F.array(*structs)))
+def _inline(df: DataFrame, structs: list[Column], by: Sequence[str] = ()) -> DataFrame:
+    return df.select(*by, F.inline(F.array(*structs)))
 
 
-def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def describe_numeric(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max per numeric column."""
     aggs = []
     for c in cols:
@@ -34,7 +35,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.percentile(v, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
             F.max(v).alias(f"{c}__max"),
         ]
-    one = df.agg(*aggs)
+    one = df.groupBy(*by).agg(*aggs)
     structs = [
         F.struct(
             F.lit(c).alias("column_name"),
@@ -49,10 +50,10 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         )
         for c in cols
     ]
-    return _inline(one, structs)
+    return _inline(one, structs, by)
 
 
-def central_tendency(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def central_tendency(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Mean, exact median, mode (smallest on a tie) and sample std per column."""
     aggs = []
     for c in cols:
@@ -63,7 +64,7 @@ def central_tendency(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.mode(v, deterministic=True).alias(f"{c}__mode"),
             F.stddev_samp(v).alias(f"{c}__std"),
         ]
-    one = df.agg(*aggs)
+    one = df.groupBy(*by).agg(*aggs)
     structs = [
         F.struct(
             F.lit(c).alias("column_name"),
@@ -74,18 +75,18 @@ def central_tendency(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         )
         for c in cols
     ]
-    return _inline(one, structs)
+    return _inline(one, structs, by)
 
 
-def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
+def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Exact, linearly interpolated quantiles: rows (column_name, prob, value)."""
-    one = df.agg(*[F.percentile(F.col(c).cast("double"), list(probs)).alias(c) for c in cols])
+    one = df.groupBy(*by).agg(*[F.percentile(F.col(c).cast("double"), list(probs)).alias(c) for c in cols])
     structs = [
         F.struct(F.lit(c).alias("column_name"), F.lit(float(p)).alias("prob"), F.col(c)[i].alias("value"))
         for c in cols
         for i, p in enumerate(probs)
     ]
-    return _inline(one, structs)
+    return _inline(one, structs, by)
 
 
 def approx_quantiles(
@@ -105,35 +106,31 @@ def approx_quantiles(
     return _inline(one, structs)
 
 
-def box_summary(df: DataFrame, col: str) -> DataFrame:
+def box_summary(df: DataFrame, col: str, by: Sequence[str] = (), scope: Column | None = None) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier count of one column (NULLs ignored).
 
-    The quartiles are a one-row aggregate used as scalar subqueries, so the
-    second pass reads them without a join.
+    ``scope`` restricts it to the rows where a predicate holds. The table is read once:
+    everything follows from how often each value occurs.
     """
     v = F.col(col).cast("double")
-    q = df.agg(F.percentile(v, [0.25, 0.5, 0.75]).alias("q"))
-    q1 = q.select(F.col("q")[0]).scalar()
-    med = q.select(F.col("q")[1]).scalar()
-    q3 = q.select(F.col("q")[2]).scalar()
-    lo = q1 - 1.5 * (q3 - q1)
-    hi = q3 + 1.5 * (q3 - q1)
-    # Values outside [lo, hi] are exactly those outside the whiskers.
-    summary = df.where(v.isNotNull()).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.min(F.when(v >= lo, v)).alias("lower_whisker"),
-        F.max(F.when(v <= hi, v)).alias("upper_whisker"),
-        count_true((v < lo) | (v > hi)).alias("outlier_count"),
+    v = v if scope is None else F.when(scope, v)
+    counted = df.groupBy(*by, v.alias("__v")).agg(F.count("*").alias("__n"))
+    present = F.when(F.col("__v").isNotNull(), F.struct(F.col("__v").alias("v"), F.col("__n").alias("n")))
+    one = counted.groupBy(*by).agg(
+        F.sum(F.when(F.col("__v").isNotNull(), F.col("__n"))).alias("n"),
+        F.percentile("__v", [0.25, 0.5, 0.75], F.col("__n")).alias("__q"),
+        F.collect_list(present).alias("__values"),
     )
-    return summary.select(
-        "n",
-        q1.alias("q1"),
-        med.alias("median"),
-        q3.alias("q3"),
-        (q3 - q1).alias("iqr"),
-        "lower_whisker",
-        "upper_whisker",
-        "outlier_count",
+    q1, median, q3 = (F.col("__q")[i] for i in range(3))
+    lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    values = F.transform("__values", lambda x: x["v"])
+    # Values outside [lo, hi] are exactly those outside the whiskers.
+    outliers = F.aggregate("__values", F.lit(0).cast("bigint"), lambda s, x: s + F.when((x["v"] < lo) | (x["v"] > hi), x["n"]).otherwise(0))
+    return one.select(
+        *by, F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), q1.alias("q1"), median.alias("median"), q3.alias("q3"), (q3 - q1).alias("iqr"),
+        F.array_min(F.filter(values, lambda x: x >= lo)).alias("lower_whisker"),
+        F.array_max(F.filter(values, lambda x: x <= hi)).alias("upper_whisker"),
+        outliers.alias("outlier_count"),
     )
 
 
@@ -143,7 +140,7 @@ def _as_text(c: Column, integral_double: bool = False) -> Column:
     return c.cast("string")
 
 
-def value_counts(df: DataFrame, cols: Sequence[str], scopes: dict[str, Column] | None = None) -> DataFrame:
+def value_counts(df: DataFrame, cols: Sequence[str], scopes: dict[str, Column] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Count per non-NULL value of each column: (column_name, value, crash_count).
 
     All columns are unpivoted first, so a single shuffle counts them all.
@@ -156,8 +153,8 @@ def value_counts(df: DataFrame, cols: Sequence[str], scopes: dict[str, Column] |
         return F.when(scopes[c], v) if c in scopes else v
 
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), member(c).alias("value")) for c in cols])
-    long = df.select(F.inline(pairs)).where(F.col("value").isNotNull())
-    return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).cast("bigint").alias("crash_count"))
+    long = df.select(*by, F.inline(pairs)).where(F.col("value").isNotNull())
+    return long.groupBy(*by, "column_name", "value").agg(F.count(F.lit(1)).cast("bigint").alias("crash_count"))
 
 
 def frequency_table(
@@ -215,10 +212,10 @@ def top_categories(df: DataFrame, specs: Sequence[tuple[str, int, bool]]) -> Dat
     return ranked.where(F.col("rank") <= limit).select("column_name", "rank", "value", "frequency", "share")
 
 
-def flag_counts(df: DataFrame, flags: Sequence[str]) -> DataFrame:
+def flag_counts(df: DataFrame, flags: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Number of rows where each boolean flag is true: (flag, true_count)."""
-    one = df.agg(*[count_true(F.col(f)).alias(f) for f in flags])
-    return _inline(one, [F.struct(F.lit(f).alias("flag"), F.col(f).alias("true_count")) for f in flags])
+    one = df.groupBy(*by).agg(*[count_true(F.col(f)).alias(f) for f in flags])
+    return _inline(one, [F.struct(F.lit(f).alias("flag"), F.col(f).alias("true_count")) for f in flags], by)
 
 
 def missing_profile(df: DataFrame, cols: Sequence[str], digits: int = 2) -> DataFrame:

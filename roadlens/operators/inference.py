@@ -19,7 +19,7 @@ from ..functions import chi2_sf_1dof, count_true, log_factorial, safe_divide
 Z_95 = 1.959963984540054
 
 
-def event_probabilities(df: DataFrame, events: dict[str, Column | tuple[Column, Column]]) -> DataFrame:
+def event_probabilities(df: DataFrame, events: dict[str, Column | tuple[Column, Column]], by: Sequence[str] = ()) -> DataFrame:
     """Share of rows where each predicate holds (NULL counts as false), in one scan.
 
     An event is a predicate, or (predicate, population) to count it among the
@@ -31,7 +31,7 @@ def event_probabilities(df: DataFrame, events: dict[str, Column | tuple[Column,
         pred, pop = spec if isinstance(spec, tuple) else (spec, F.lit(True))
         pop = F.coalesce(pop, F.lit(False))
         aggs += [count_true(pop & F.coalesce(pred, F.lit(False))).alias(f"n{i}"), count_true(pop).alias(f"d{i}")]
-    one = df.agg(*aggs)
+    one = df.groupBy(*by).agg(*aggs)
     structs = [
         F.struct(
             F.lit(name).alias("event"),
@@ -42,25 +42,27 @@ def event_probabilities(df: DataFrame, events: dict[str, Column | tuple[Column,
         )
         for i, name in enumerate(events)
     ]
-    return one.select(F.inline(F.array(*structs)))
+    return one.select(*by, F.inline(F.array(*structs)))
 
 
 def two_by_two(
-    df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()
+    df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = (), population: Column | None = None
 ) -> DataFrame:
     """a, b, c, d counts per (factor, outcome) pair, optionally per ``by`` group.
 
     a, b: factor true with / without the outcome; c, d: factor false or NULL.
+    ``population`` restricts the counts to the rows where it holds; a group without any has zeros.
     """
+    counted = F.lit(True) if population is None else F.coalesce(population, F.lit(False))
     aggs = []
     for i, (f, o) in enumerate(pairs):
         fac = F.coalesce(F.col(f), F.lit(False))
         out = F.coalesce(F.col(o), F.lit(False))
         aggs += [
-            count_true(fac & out).alias(f"a{i}"),
-            count_true(fac & ~out).alias(f"b{i}"),
-            count_true(~fac & out).alias(f"c{i}"),
-            count_true(~fac & ~out).alias(f"d{i}"),
+            count_true(counted & fac & out).alias(f"a{i}"),
+            count_true(counted & fac & ~out).alias(f"b{i}"),
+            count_true(counted & ~fac & out).alias(f"c{i}"),
+            count_true(counted & ~fac & ~out).alias(f"d{i}"),
         ]
     grouped = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
     structs = [
@@ -77,6 +79,11 @@ def two_by_two(
     return grouped.select(*by, F.inline(F.array(*structs)))
 
 
+def _group_columns(counts: DataFrame) -> list[str]:
+    """The columns by which :func:`two_by_two` grouped."""
+    return [c for c in counts.columns if c not in ("factor", "outcome", "a", "b", "c", "d")]
+
+
 def risk_measures(counts: DataFrame) -> DataFrame:
     """Risks, risk difference, relative risk and odds ratio from a, b, c, d."""
     a, b, c, d = (F.col(x).cast("double") for x in "abcd")
@@ -106,6 +113,7 @@ def chi_square(counts: DataFrame, alpha: float = 0.05) -> DataFrame:
     chi2 = F.when(margins > 0, n * corrected * corrected / margins)
     p = chi2_sf_1dof(chi2)
     return counts.select(
+        *_group_columns(counts),
         "factor",
         "outcome",
         n.cast("bigint").alias("n"),
@@ -134,16 +142,17 @@ def wilson_intervals(counts: DataFrame, z: float = Z_95) -> DataFrame:
         F.struct(F.lit(False).alias("factor_present"), (F.col("c") + F.col("d")).alias("n"), F.col("c").alias("cases")),
         F.struct(F.lit(True).alias("factor_present"), (F.col("a") + F.col("b")).alias("n"), F.col("a").alias("cases")),
     )
-    long = counts.select("factor", "outcome", F.inline(groups))
+    by = _group_columns(counts)
+    long = counts.select(*by, "factor", "outcome", F.inline(groups))
     p, lo, hi = wilson_bounds(F.col("n"), F.col("cases"), z)
     return long.select(
-        "factor", "outcome", "factor_present", F.col("n").cast("bigint").alias("n"),
+        *by, "factor", "outcome", "factor_present", F.col("n").cast("bigint").alias("n"),
         F.col("cases").cast("bigint").alias("cases"), p.alias("proportion"), lo.alias("lower"), hi.alias("upper"),
     )
 
 
 def conditional_rows(
-    df: DataFrame, specs: Sequence[tuple[str, str, Column, Column, Sequence[bool], Column]]
+    df: DataFrame, specs: Sequence[tuple[str, str, Column, Column, Sequence[bool], Column]], by: Sequence[str] = ()
 ) -> DataFrame:
     """P(event | condition = holds) rows from one aggregate.
 
@@ -169,27 +178,27 @@ def conditional_rows(
                     safe_divide(F.col(f"e{i}{int(h)}"), F.col(f"g{i}{int(h)}")).alias("probability"),
                 )
             )
-    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+    return df.groupBy(*by).agg(*aggs).select(*by, F.inline(F.array(*structs)))
 
 
-def poisson_fit(df: DataFrame, col: str, k_max: int = 9) -> DataFrame:
+def poisson_fit(df: DataFrame, col: str, k_max: int = 9, by: Sequence[str] = ()) -> DataFrame:
     """λ = mean of ``col``; mass e^-λ λ^k / k! for k = 0..k_max (log-space for large k)."""
-    lam = df.agg(F.avg(F.col(col).cast("double")).alias("lam"))
+    lam = df.groupBy(*by).agg(F.avg(F.col(col).cast("double")).alias("lam"))
     k = F.col("k")
     pmf = F.exp(-F.col("lam") + k * F.log(F.col("lam")) - log_factorial(k))
     pmf = F.when(F.col("lam") == 0, F.when(k == 0, F.lit(1.0)).otherwise(F.lit(0.0))).otherwise(pmf)
-    ks = lam.select(F.explode(F.sequence(F.lit(0), F.lit(k_max))).alias("k"), "lam")
-    return ks.select(k.cast("bigint").alias("k"), F.col("lam").alias("lambda"), pmf.alias("pmf"))
+    ks = lam.select(*by, F.explode(F.sequence(F.lit(0), F.lit(k_max))).alias("k"), "lam")
+    return ks.select(*by, k.cast("bigint").alias("k"), F.col("lam").alias("lambda"), pmf.alias("pmf"))
 
 
-def binomial_fit(df: DataFrame, flag: str, trials: int = 10) -> DataFrame:
+def binomial_fit(df: DataFrame, flag: str, trials: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """p = share of rows where ``flag`` is true; mass C(n,k) p^k (1-p)^(n-k), k = 0..n."""
-    share = df.agg(
+    share = df.groupBy(*by).agg(
         safe_divide(count_true(F.coalesce(F.col(flag), F.lit(False))), F.count(F.lit(1))).alias("p")
     )
     k = F.col("k")
     choose = F.exp(log_factorial(F.lit(trials)) - log_factorial(k) - log_factorial(F.lit(trials) - k))
     p = F.col("p")
     pmf = choose * F.pow(p, k) * F.pow(1.0 - p, F.lit(trials) - k)
-    ks = share.select(F.explode(F.sequence(F.lit(0), F.lit(trials))).alias("k"), "p")
-    return ks.select(k.cast("bigint").alias("k"), "p", pmf.alias("pmf"))
+    ks = share.select(*by, F.explode(F.sequence(F.lit(0), F.lit(trials))).alias("k"), "p")
+    return ks.select(*by, k.cast("bigint").alias("k"), "p", pmf.alias("pmf"))

@@ -5,31 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import domain as D
-from ..functions import count_true, exact_in, safe_divide
+from ..functions import count_true, safe_divide
 from ..operators import describe as S
 from ..operators import geo as G
 from ..operators import inference as I
-from ..operators.analysis import (
-    EXTRACT_COLUMNS,
-    FEATURE_FLAGS,
-    basic_event_flags,
-    descriptive_scope,
-    geo_rows,
-    in_descriptive_scope,
-    is_complete_case,
-)
-from . import common
-
-# The four standard (factor, outcome) pairs of the risk comparisons.
-STANDARD_PAIRS = [
-    ("is_bad_weather", "has_injury"),
-    ("is_dark", "is_severe"),
-    ("high_speed", "is_fatal"),
-    ("is_weekend", "has_injury"),
-]
-
-QUANTILE_PROBS = [0.10, 0.25, 0.50, 0.75, 0.90]
+from ..operators.analysis import EXTRACT_COLUMNS, geo_rows
+from ..operators.selection import exact_quantiles
+from ..sources import replace_table, work_dir
+from . import common, statistics
 
 
 def analysis_extract(spark: SparkSession, base: str) -> DataFrame:
@@ -69,36 +52,28 @@ def extract_quality_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def describe_numeric(spark: SparkSession, base: str) -> DataFrame:
-    cols = ["crash_hour", "crash_day_of_week", "crash_month", "injuries_total", "injuries_fatal"]
-    return S.describe_numeric(common.extract(spark, base), cols)
+    return statistics.describe_numeric(common.extract(spark, base))
 
 
 def central_tendency(spark: SparkSession, base: str) -> DataFrame:
-    cols = ["crash_hour", "posted_speed_limit", "injuries_total", "injuries_fatal"]
-    return S.central_tendency(common.extract(spark, base), cols)
+    return statistics.central_tendency(common.extract(spark, base))
 
 
 def numeric_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    cols = ["crash_hour", "injuries_total", "posted_speed_limit"]
-    return S.quantiles(common.extract(spark, base), cols, QUANTILE_PROBS)
+    return statistics.numeric_quantiles(common.extract(spark, base))
 
 
 def approx_numeric_quantiles(spark: SparkSession, base: str) -> DataFrame:
     cols = ["crash_hour", "posted_speed_limit", "injuries_total", "unit_count"]
-    return S.approx_quantiles(common.extract(spark, base), cols, QUANTILE_PROBS, accuracy=10000)
+    return S.approx_quantiles(common.extract(spark, base), cols, statistics.QUANTILE_PROBS, accuracy=10000)
 
 
 def hour_box_summary(spark: SparkSession, base: str) -> DataFrame:
-    return S.box_summary(descriptive_scope(common.extract(spark, base)), "crash_hour")
+    return statistics.hour_box_summary(common.extract(spark, base))
 
 
 def category_value_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Counts per value; calendar and condition columns over the descriptive scope only."""
-    scoped = ["crash_hour", "crash_day_of_week", "crash_month", "weather_condition", "lighting_condition"]
-    scope = in_descriptive_scope()
-    return S.value_counts(
-        common.extract(spark, base), scoped + ["posted_speed_limit"], scopes={c: scope for c in scoped}
-    )
+    return statistics.category_value_counts(common.extract(spark, base))
 
 
 def frequency_tables(spark: SparkSession, base: str) -> DataFrame:
@@ -114,7 +89,7 @@ def top_categories(spark: SparkSession, base: str) -> DataFrame:
 
 
 def analysis_flag_counts(spark: SparkSession, base: str) -> DataFrame:
-    return S.flag_counts(common.features(spark, base), FEATURE_FLAGS)
+    return statistics.analysis_flag_counts(common.features(spark, base))
 
 
 def weekday_hour_crosstab(spark: SparkSession, base: str) -> DataFrame:
@@ -146,117 +121,70 @@ def temporal_coverage(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------ probabilities
 
 def event_probabilities(spark: SparkSession, base: str) -> DataFrame:
-    """Shares of basic conditions and outcomes, all from one scan of the extract."""
-    scope = in_descriptive_scope()
-    hour = F.col("crash_hour")
-    return I.event_probabilities(
-        common.extract(spark, base),
-        {
-            "rain": (F.col("weather_condition") == D.RAIN_LABEL, scope),
-            "darkness": (F.col("lighting_condition").isin(D.DARK_LABELS), scope),
-            # Rows with a NULL hour leave the peak-hours denominator.
-            "peak_hours": (hour.between(*D.PEAK_HOURS), scope & hour.isNotNull()),
-            "speed_over_40": F.col("posted_speed_limit") > 40,
-            "speed_over_50": F.col("posted_speed_limit") > 50,
-            "any_injury": F.col("injuries_total") > 0,
-            "any_death": F.col("injuries_fatal") > 0,
-            "incapacitating": F.col("severity_label") == D.INCAPACITATING_LABEL,
-        },
-    )
+    return statistics.event_probabilities(common.extract(spark, base))
 
 
 def rain_darkness_joint_probability(spark: SparkSession, base: str) -> DataFrame:
-    scope = descriptive_scope(common.extract(spark, base))
-    both = exact_in("weather_condition", [D.RAIN_LABEL]) & exact_in("lighting_condition", D.DARK_LABELS)
-    one = scope.agg(F.count(F.lit(1)).cast("bigint").alias("rows"), count_true(both).alias("both_rows"))
-    return one.withColumn("probability", safe_divide("both_rows", "rows"))
+    return statistics.rain_darkness_joint_probability(common.extract(spark, base))
 
 
 def conditional_probabilities(spark: SparkSession, base: str) -> DataFrame:
-    """Conditional shares over the descriptive scope and the complete-case rows, in one scan."""
-    scope = in_descriptive_scope()
-    complete = is_complete_case()
-    rain = F.col("weather_condition") == D.RAIN_LABEL
-    night = F.col("lighting_condition").isin(D.DARK_LABELS)
-    high_speed = F.col("posted_speed_limit") > D.HIGH_SPEED_LIMIT
-    injury = F.col("injuries_total") > 0
-    fatal = F.col("injuries_fatal") > 0
-    severe = F.col("severity_label") == D.INCAPACITATING_LABEL
-    both = [True, False]
-    return I.conditional_rows(
-        common.extract(spark, base),
-        [
-            ("rain", "darkness", rain, night, [True], scope),
-            ("injury", "is_rain", injury, rain, both, complete),
-            ("fatal", "high_speed", fatal, high_speed, both, complete),
-            ("severe", "is_night", severe, night, both, complete),
-        ],
-    )
+    return statistics.conditional_probabilities(common.extract(spark, base))
 
 
 def category_probability(spark: SparkSession, base: str, value: str = "STREET") -> DataFrame:
-    """Share of one road type; falls back to the most common type if it never occurs."""
-    ex = common.extract(spark, base)
-    counts = ex.groupBy("trafficway_type").agg(F.count(F.lit(1)).cast("bigint").alias("matching_rows"))
-    total = counts.agg(F.sum("matching_rows").cast("bigint")).scalar()
-    ranked = counts.where(F.col("trafficway_type").isNotNull()).orderBy(
-        F.desc(F.col("trafficway_type") == value), F.desc("matching_rows"), F.asc("trafficway_type")
-    ).limit(1)
-    return ranked.select(
-        "trafficway_type",
-        (F.col("trafficway_type") != value).alias("used_fallback"),
-        "matching_rows",
-        total.alias("total_rows"),
-        safe_divide(F.col("matching_rows"), total).alias("probability"),
-    )
+    return statistics.category_probability(common.extract(spark, base), value=value)
 
 
 def risk_lift_table(spark: SparkSession, base: str) -> DataFrame:
-    cc = basic_event_flags(common.extract(spark, base))
-    pairs = [("high_speed", "fatal"), ("is_night", "severe"), ("is_rain", "injury")]
-    counts = I.two_by_two(cc, pairs)
-    a, b, c, d = (F.col(x) for x in "abcd")
-    return counts.select(
-        "factor",
-        F.col("outcome").alias("event"),
-        safe_divide(a, a + b).alias("p_with"),
-        safe_divide(c, c + d).alias("p_without"),
-        safe_divide(safe_divide(a, a + b), safe_divide(c, c + d)).alias("relative_increase"),
-    )
+    return statistics.risk_lift_table(common.extract(spark, base))
 
 
 def poisson_injury_fit(spark: SparkSession, base: str) -> DataFrame:
-    return I.poisson_fit(common.extract(spark, base), "injuries_total", 9)
+    return statistics.poisson_injury_fit(common.extract(spark, base))
 
 
 def binomial_injury_fit(spark: SparkSession, base: str) -> DataFrame:
-    return I.binomial_fit(common.features(spark, base), "has_injury", 10)
+    return statistics.binomial_injury_fit(common.features(spark, base))
 
 
 def speed_limit_normal_fit(spark: SparkSession, base: str) -> DataFrame:
-    v = F.col("posted_speed_limit").cast("double")
-    return common.extract(spark, base).agg(
-        F.count(v).cast("bigint").alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std")
-    ).withColumn("std", F.when(F.col("n") >= 2, F.col("std")))
+    return statistics.speed_limit_normal_fit(common.extract(spark, base))
 
 
 def risk_comparison(spark: SparkSession, base: str) -> DataFrame:
-    return I.risk_measures(I.two_by_two(common.features(spark, base), STANDARD_PAIRS))
+    return statistics.risk_comparison(common.features(spark, base))
 
 
 def risk_comparison_by_year(spark: SparkSession, base: str) -> DataFrame:
     feats = common.features(spark, base).where(F.col("crash_datetime").isNotNull())
-    return I.risk_measures(I.two_by_two(feats, STANDARD_PAIRS, by=["year"]))
+    return I.risk_measures(I.two_by_two(feats, statistics.STANDARD_PAIRS, by=["year"]))
 
 
 def chi_square_tests(spark: SparkSession, base: str) -> DataFrame:
-    feats = common.features(spark, base)
-    # Every analysis feature is NULL-free, so no row is dropped for a NULL factor.
-    return I.chi_square(I.two_by_two(feats, STANDARD_PAIRS))
+    return statistics.chi_square_tests(common.features(spark, base))
 
 
 def wilson_intervals(spark: SparkSession, base: str) -> DataFrame:
-    return I.wilson_intervals(I.two_by_two(common.features(spark, base), STANDARD_PAIRS))
+    return statistics.wilson_intervals(common.features(spark, base))
+
+
+def beat_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Every police beat's own statistics: one row for each number or verdict of each statistic.
+
+    The analysis frame is stored once, narrowed to what the statistics read.
+    """
+    rows = common.features(spark, base).drop("crash_record_id", "street_name", "latitude", "longitude")
+    stored = spark.read.parquet(replace_table(rows, f"{work_dir(spark)}/roadlens/beat_rows"))
+    return statistics.profiles(stored, ["beat_of_occurrence"])
+
+
+def reporting_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Exact quartiles and outer deciles, per crash year, of the hours from a crash until the police heard of it."""
+    seconds = F.unix_timestamp("police_notified_datetime") - F.unix_timestamp("crash_datetime")
+    delays = common.staged(spark, base).where(seconds >= 0).select("crash_year", (seconds / 3600.0).alias("delay_hours"))
+    found = exact_quantiles(delays, ["delay_hours"], statistics.QUANTILE_PROBS, by=["crash_year"])
+    return found.select("crash_year", "prob", F.col("value").alias("delay_hours"))
 
 
 # ------------------------------------------------------------ time and place
