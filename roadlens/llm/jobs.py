@@ -103,6 +103,7 @@ def benchmark_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
     """How the tokens of two tokenizers correspond in every document, with a digest of the groups."""
-    aligned = align_tokenizers(scan_table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
-    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    docs = scan_table(spark, base, "documents")
+    aligned = align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), digest)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

@@ -17,12 +17,11 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -245,7 +244,9 @@ def _align_long(texts: DataFrame, files: tuple[str, str], kind: str, size: int)
     return fragments.mapInArrow(finish, f"id {kind}, {_RESULT_SQL}")
 
 
-def align_tokenizers(docs: DataFrame, byte_file: str, piece_file: str, size: int = RANGE, frequent: int = FREQUENT_PAIRS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def align_tokenizers(
+    docs: DataFrame, byte_file: str, piece_file: str, groups_as: Column | None = None, size: int = RANGE, frequent: int = FREQUENT_PAIRS, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """Align the tokens of every whole text and rate its links by how many texts share them.
 
     ``byte_file`` is a byte-level BPE and reads a space and the text; ``piece_file`` is a
@@ -253,6 +254,8 @@ def align_tokenizers(docs: DataFrame, byte_file: str, piece_file: str, size: int
     id, ``n_a`` and ``n_b`` tokens, ``groups`` as ``a1,a2|b1;a3|b2,b3``, ``n_groups``,
     ``n_links``, ``count_sum`` (over the links, the number of texts in which that pair of
     ids is linked) and ``n_best`` (links whose number is the highest for their first id).
+    The groups take more room than the text; who needs only something derived from them can
+    pass it as ``groups_as``, and it is stored and returned in their place.
 
     A NULL or empty text, and one whose bytes the tokens don't give back, has no tokens:
     zeros and an empty string. Rows with NULL or repeated ids are texts of their own. Other
@@ -261,7 +264,13 @@ def align_tokenizers(docs: DataFrame, byte_file: str, piece_file: str, size: int
     kind, files = docs.schema[id_col].dataType.simpleString(), (byte_file, piece_file)
     texts, length = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), F.coalesce(F.length(text_col), F.lit(0))
     aligned = _align_short(texts.where(length <= size), files, kind).unionAll(_align_long(texts.where(length > size), files, kind, size))
-    aligned = stored(aligned.withColumn("place", F.monotonically_increasing_id()), "aligned-texts")
+    n_groups = F.when(F.col("groups") == "", 0).otherwise(F.length("groups") - F.length(F.replace("groups", F.lit(";"), F.lit(""))) + 1)
+    n_links = F.aggregate("times", F.lit(0).cast("long"), lambda s, x: s + x)
+    aligned = aligned.select(
+        "id", "n_a", "n_b", (F.col("groups") if groups_as is None else groups_as).alias("groups"), n_groups.cast("long").alias("n_groups"), n_links.alias("n_links"),
+        "links", "times", F.monotonically_increasing_id().alias("place"),
+    )
+    aligned = stored(aligned, "aligned-texts")
 
     first_id = F.shiftright("link", 32)
     counts = stored(aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("n")), "link-counts")
@@ -276,10 +285,8 @@ def align_tokenizers(docs: DataFrame, byte_file: str, piece_file: str, size: int
     parts = [found.groupBy("place").agg(*sums) for found in (links.join(F.broadcast(common), "link"), rare)]
     totals = parts[0].unionAll(parts[1]).groupBy("place").agg(F.sum("count_sum").alias("count_sum"), F.sum("n_best").alias("n_best"))
 
-    n_groups = F.when(F.col("groups") == "", 0).otherwise(F.length("groups") - F.length(F.replace("groups", F.lit(";"), F.lit(""))) + 1)
-    n_links = F.aggregate("times", F.lit(0).cast("long"), lambda s, x: s + x)
     zero = F.lit(0).cast("long")
     return aligned.join(totals, "place", "left").select(
-        F.col("id").alias(id_col), "n_a", "n_b", "groups", n_groups.cast("long").alias("n_groups"), n_links.alias("n_links"),
+        F.col("id").alias(id_col), "n_a", "n_b", "groups", "n_groups", "n_links",
         F.coalesce("n_best", zero).alias("n_best"), F.coalesce("count_sum", zero).alias("count_sum"),
     )
