@@ -56,9 +56,12 @@ class _PieceIds(dict):
         self.tokenizer, self.words, self.model = tokenizer, LatinWords(tokenizer), tokenizer.model
 
     def __missing__(self, piece: str) -> bytes:
-        form = self.words.form(piece)
-        found = self.tokenizer.encode(piece, add_special_tokens=False).ids if form is None else [t.id for t in self.model.tokenize(form)]
-        ids = array("I", found).tobytes()
+        if (form := self.words.form(piece)) is not None:
+            ids = array("I", [t.id for t in self.model.tokenize(form)]).tobytes()
+        elif len(parts := PIECE.findall(piece)) > 1:  # a word with the marks after it
+            ids = b"".join(map(self.__getitem__, parts))
+        else:
+            ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
         if len(piece) <= KEPT_LENGTH:
             if len(self) >= KEPT_PIECES:
                 self.clear()
@@ -79,6 +82,8 @@ class TextEncoder:
         tokenizer.no_padding()
         self._ids = _PieceIds(tokenizer)
         self._cut = cut
+        # White space that leaves no tokens need not be part of a piece.
+        self._pieces = PIECE.findall if tokenizer.encode(" \t\n\r", add_special_tokens=False).ids else str.split
         self.largest_id = max(tokenizer.get_vocab(with_added_tokens=True).values(), default=0)
 
     def encode(self, text: str | None) -> bytes:
@@ -86,7 +91,7 @@ class TextEncoder:
             return b""
         if not self._cut or _UNUSUAL_SPACE.search(text):
             return array("I", self._ids.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        return b"".join(map(self._ids.__getitem__, PIECE.findall(text)))
+        return b"".join(map(self._ids.__getitem__, self._pieces(text)))
 
 
 @lru_cache(maxsize=2)
