@@ -172,15 +172,17 @@ def nearest_neighbours(table: DataFrame, is_query: Column, n: int = 20, id_col:
 
     Returns ``query_id``, ``rank`` from 1, the neighbour's id and ``score`` in double
     precision; ties go to the smaller id. All candidates are returned if there are fewer.
-    Rows take no part if their id is NULL or their vector is NULL, all zeros, shorter than
-    others or has a NULL or non-finite component. Equal vectors are one node of the graph,
-    of which the ``n + 1`` smallest ids can be found.
+    Rows take no part if their id is NULL or their vector is NULL, all zeros, has a NULL or
+    non-finite component or another length than most have (of two equally frequent lengths
+    the longer counts). Equal vectors are one node of the graph, of which the ``n + 1``
+    smallest ids can be found. An empty table gives no rows.
     """
     vector = F.col(vector_col).cast("array<float>")
     sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     rows = stored(table.where(F.col(id_col).isNotNull() & sound).select(F.col(id_col).cast("long").alias("id"), vector.alias("v"), is_query.alias("asks")), "vectors")
-    length, scale = rows.agg(F.max(F.size("v")), F.max(F.array_max(F.transform("v", lambda x: F.abs(x))))).first()
-    length, scale = length or 1, scale or 1.0
+    largest = F.max(F.array_max(F.transform("v", lambda x: F.abs(x))))
+    usual = rows.groupBy(F.size("v").alias("length")).agg(F.count("*").alias("n"), largest.alias("scale")).orderBy(F.desc("n"), F.desc("length")).first()
+    length, scale = (usual.length, usual.scale) if usual else (1, 1.0)
     rows = rows.where(F.size("v") == length)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -189,7 +189,11 @@ def test_neighbours_recall(spark):
         hits += len({i for i, _ in found[q]} & set(ids[best].tolist()))
         assert len(found[q]) == 10 and [s for _, s in found[q]] == sorted((s for _, s in found[q]), reverse=True)
     assert hits / (10 * len(found)) >= 0.9
-    assert nearest_neighbours(table.where("vec_id < 3"), F.lit(True), n=10).count() == 6
+    few = table.where("vec_id < 3")
+    assert nearest_neighbours(few, F.lit(True), n=10).count() == 6
+    longer = spark.createDataFrame([(5000, [1.0] * 17)], table.schema)
+    assert nearest_neighbours(few.unionAll(longer), F.lit(True), n=10).count() == 6
+    assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
 def test_neighbours_beside_very_long_vectors(spark):
@@ -230,6 +234,26 @@ def test_head_ends_without_its_end_tag():
     assert visible_text("<head><meta charset=x><style>p{}</style>\n Hello <b>you</b>") == "Hello you"
 
 
+def test_hidden_at_any_depth():
+    page = "<div>" * 3000 + "<script>secret()</script><p hidden>no<b>pe</b></p>seen" + "</div>" * 3000 + "tail"
+    assert visible_text(page) == "seen\ntail"
+    assert visible_text("<ul><li>" * 300 + "x").endswith("- x")
+
+
+def test_menus_and_drawings():
+    assert visible_text("Size <select><option>S<option selected>M<option>L</select> now") == "Size M now"
+    assert visible_text("<select multiple><optgroup><option>S</option><option>M</option></optgroup></select>") == "S M"
+    assert visible_text("<svg><title>t</title><defs><text>no</text></defs><text>Up</text><text>Down</text></svg>") == "Up Down"
+
+
+def test_cells_line_up():
+    spans = "<table><tr><th colspan=2>Both<th>End<tr><td>a<td>bcd<td>e<tr><td rowspan=2>long<td>f<td>g<tr><td>h<td>i</table>"
+    assert visible_text(spans).split("\n") == ["Both       End", "a     bcd  e", "long  f    g", "      h    i"]
+    wide = f"<table><tr><td>{'w' * 60}<td>x<td>y<tr><td>a<td>b<td>c</table>"
+    assert visible_text(wide).split("\n") == ["w" * 60, " " * 42 + "x  y", "a" + " " * 41 + "b  c"]
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "u"), (2, "", "v"), (3, "<div>" * 5000 + "deep", None), (4, "</p><td>x", "w")], "page_id long, html string, text string")
     assert {r.page_id: r.text for r in render_pages(pages).collect()} == {1: "", 2: "", 3: "deep", 4: "x"}
+    assert render_pages(pages.limit(0)).count() == 0
