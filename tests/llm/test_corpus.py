@@ -172,6 +172,19 @@ def test_shards_are_even_and_whole(docs):
     assert shard_documents(docs.limit(0)).count() == 0
 
 
+def test_copies_share_a_shard_that_has_room(spark):
+    rows = [(i, f"text {i} " + "word " * (i % 9)) for i in range(1000)]
+    copies = [(5000 + i, "the same text") for i in range(60)]
+    more = [[(same_id, "the same text")] * 1500 for same_id in (None, 7)]  # more copies than a shard holds, all with one id
+    for added in (copies, *more):
+        found = shard_documents(spark.createDataFrame(rows + added, "doc_id long, text string")).collect()
+        sizes = Counter()
+        for r in found:
+            sizes[r.shard] += r["size"]
+        assert len(found) == len(rows + added) and len(sizes) == 8 and max(sizes.values()) <= 1.05 * min(sizes.values())
+        assert added is not copies or len({r.shard for r in found if r.doc_id >= 5000}) == 1
+
+
 def test_neighbours_recall(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(700, 16)).astype(np.float32)
