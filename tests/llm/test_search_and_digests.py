@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadlens.llm.lexical_search import search_documents
 from roadlens.llm.text_digests import digest, digest_likeness, text_digest
+from roadlens.llm import token_alignment
 from roadlens.llm.token_alignment import TokenAligner, align_tokenizers
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
@@ -89,6 +90,15 @@ def test_alignment_of_nothing(docs):
     assert align_tokenizers(docs.limit(0), *FILES).count() == 0
 
 
+def test_kept_words_are_bounded_by_their_length(monkeypatch):
+    monkeypatch.setattr(token_alignment, "KEPT", 20_000, raising=False)
+    aligner, rng = TokenAligner(*FILES), random.Random(3)
+    for _ in range(60):  # texts without spaces, made up for the test: each is a single word
+        text = "".join(rng.choices("abcdefgh", k=1000))
+        assert aligner.whole(f"of {text}").text == (aligner.whole("of") + aligner.whole(text)).text
+    assert sum(map(len, aligner.known)) <= 20_000 and "of" in aligner.known
+
+
 def test_fragments_compose_in_any_grouping():
     aligner, rng = TokenAligner(*FILES), random.Random(1)
     for _ in range(200):
