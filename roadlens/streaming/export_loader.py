@@ -27,17 +27,18 @@ def start_export_stream(
     source_dir: str,
     target: str,
     checkpoint: str,
-    files_per_batch: int = 8,
+    bytes_per_batch: int = 1 << 30,
 ) -> StreamingQuery:
     """Start loading export files from ``source_dir`` into ``target``.
 
     ``target/records`` receives accepted records, ``target/files`` one verdict
-    row per file (accepted, first bad line, records).
+    row per file (accepted, first bad line, records). A batch takes files up to
+    ``bytes_per_batch``, so many small ones don't make many batches.
     """
     stream = (
         spark.readStream.format("text")
         .options(**LINE_OPTIONS)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .load(source_dir)
         .selectExpr(*LINE_COLUMNS)
     )

@@ -51,6 +51,14 @@ def test_export_stream_loads_each_file_once_and_resumes(spark, tmp_path):
     assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, second.select(*batch.columns).collect()))
 
 
+def test_small_files_share_a_batch(spark, tmp_path):
+    for i in range(20):
+        _write(tmp_path / "inbox" / f"{i}.csv", [HEADER, _record(i)])
+    target = tmp_path / "loaded"
+    assert run_export_stream(spark, str(tmp_path / "inbox"), str(target)).count() == 20
+    assert len(list((target / "files").glob("batch_id=*"))) == 1
+
+
 def test_daily_stream_updates_old_days_without_double_counting(spark, data_dir, tmp_path):
     base = f"{data_dir}/sf0.001"
     raw = crash_reports(spark, base)
