@@ -82,16 +82,17 @@ def zero_inflated_terms(x, y, w, theta):
 
 
 def compare_count_models(rows: DataFrame, n_features: int) -> list[tuple]:
-    """Fit the three models to ``rows`` (``x``, whole ``y`` from 0 on, ``w``).
+    """Fit the three models to ``rows`` (``x``, whole ``y`` from 0 on, and how often they occur, ``w``).
 
     Each minimises half the squared length of its coefficients less the log-likelihood.
     Returns tuples of model, rows, dispersion, zero inflation, log-likelihood without the
     penalty, AIC, and the shares of zeros observed and expected. Without rows there are no
     models.
     """
-    n, zeros, mean = rows.agg(F.count("*"), F.count_if(F.col("y") == 0), F.avg("y")).first()
+    n, zeros, total = rows.agg(F.sum("w"), F.sum(F.when(F.col("y") == 0, F.col("w")).otherwise(0.0)), F.sum(F.col("w") * F.col("y"))).first()
     if not n:
         return []
+    n, mean = round(n), total / n
     start = np.zeros(n_features)
     start[-1] = math.log(max(mean, 1e-3))  # the intercept
     poisson, *_ = newton_minimise(rows, poisson_terms, start)

@@ -15,11 +15,13 @@ Scale notes:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
@@ -201,11 +203,13 @@ def _partial_terms(terms, at: list[float]):
         theta = np.asarray(at, dtype=float)
         p = len(theta)
         loss, g, h = 0.0, np.zeros(p), np.zeros((p, p))
-        for pdf in batches:
-            if len(pdf):
-                parts = terms(np.vstack(pdf["x"].to_numpy()), pdf["y"].to_numpy(dtype=float), pdf["w"].to_numpy(dtype=float), theta)
+        for batch in batches:
+            if batch.num_rows:
+                x, y, w = (batch.column(c) for c in ("x", "y", "w"))
+                x = x.flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+                parts = terms(x, y.to_numpy(zero_copy_only=False), w.to_numpy(zero_copy_only=False), theta)
                 loss, g, h = loss + parts[0], g + parts[1], h + parts[2]
-        yield pd.DataFrame({"g": [g.tolist()], "h": [h.ravel().tolist()], "loss": [loss]})
+        yield pa.RecordBatch.from_pydict({"g": [g.tolist()], "h": [h.ravel().tolist()], "loss": [loss]})
 
     return run
 
@@ -251,7 +255,7 @@ def newton_minimise(
     schema = "g array<double>, h array<double>, loss double"
 
     def evaluate(theta):
-        partials = rows.mapInPandas(_partial_terms(terms, theta.tolist()), schema)
+        partials = rows.mapInArrow(_partial_terms(terms, theta.tolist()), schema)
         total = partials.repartition(combine_width).mapInPandas(_summer(), schema).collect()
         g = np.sum([np.asarray(r["g"]) for r in total], axis=0) + penalised * theta
         h = np.sum([np.asarray(r["h"]) for r in total], axis=0).reshape(p, p) + np.diag(penalised)
@@ -291,18 +295,29 @@ def newton_minimise(
     raise RuntimeError(f"the fit did not converge in {max_iter} iterations")
 
 
-def newton_logistic(rows: DataFrame, n_features: int) -> tuple[list[float], np.ndarray]:
+def newton_logistic(rows: DataFrame, n_features: int, max_iter: int = 60) -> tuple[list[float], np.ndarray]:
     """Coefficients that minimise ½‖β‖² + Σ w · logloss(y, x·β), and the Hessian there.
 
     The objective is strongly convex, so a handful of passes reaches machine precision.
     """
-    beta, _, hessian = newton_minimise(rows, _logistic_terms(), np.zeros(n_features))
+    beta, _, hessian = newton_minimise(rows, _logistic_terms(), np.zeros(n_features), max_iter=max_iter)
     return beta.tolist(), hessian
 
 
-def model_rows(frame: DataFrame, spec: FeatureSpec, label: Column, weight: Column) -> DataFrame:
-    """Features with a one for the intercept, label and weight, as the solvers read them."""
-    return frame.select(F.array(*spec.columns(), F.lit(1.0)).alias("x"), label.cast("double").alias("y"), weight.cast("double").alias("w"))
+@contextmanager
+def model_rows(frame: DataFrame, spec: FeatureSpec, label: Column, weight: Column) -> Iterator[DataFrame]:
+    """Features with a one for the intercept, label and weight, as the solvers read them.
+
+    Rows alike in all of these count as one with their weights added up. They are kept as
+    they are in ``frame`` while the solver runs; indicators, many times larger, are made in
+    every pass.
+    """
+    keys = [*NUMERIC, *BINARY, *CATEGORICAL, label.cast("double").alias("y"), weight.cast("double").alias("each")]
+    alike = frame.groupBy(*keys).agg(F.count(F.lit(1)).alias("times")).persist()
+    try:
+        yield alike.select(F.array(*spec.columns(), F.lit(1.0)).alias("x"), "y", (F.col("each") * F.col("times")).alias("w"))
+    finally:
+        alike.unpersist()
 
 
 def fit_penalised_logistic(
@@ -318,11 +333,8 @@ def fit_penalised_logistic(
     Hessian.
     """
     if solver == "newton":
-        rows = model_rows(train, spec, F.col(label), F.col(weight)).persist()
-        try:
+        with model_rows(train, spec, F.col(label), F.col(weight)) as rows:
             beta, _ = newton_logistic(rows, len(spec.names()) + 1)
-        finally:
-            rows.unpersist()
         return beta[:-1], beta[-1]
     return _fit_mllib(train, spec, label, weight, ids, max_iter, tol)
 

@@ -227,7 +227,8 @@ def injury_count_models(spark: SparkSession, base: str) -> DataFrame:
     frame = ML.model_frame(counted, keep=["injuries"])
     stored = spark.read.parquet(replace_table(frame, f"{work_dir(spark)}/roadlens/models/frame_of_counts"))
     spec = ML.learn_features(stored)
-    found = compare_count_models(ML.model_rows(stored, spec, F.col("injuries"), F.lit(1.0)), len(spec.names()) + 1)
+    with ML.model_rows(stored, spec, F.col("injuries"), F.lit(1.0)) as rows:
+        found = compare_count_models(rows, len(spec.names()) + 1)
     return spark.createDataFrame(
         found,
         "model string, row_count bigint, dispersion double, zero_inflation double, log_likelihood double, aic double, "
@@ -246,11 +247,12 @@ def odds_ratio_intervals(spark: SparkSession, base: str) -> DataFrame:
     found, spec = [], ML.learn_features(stored) if n else None
     for o, positive in zip(ML.OUTCOMES, positives):
         if 0 < positive < n:
-            beta, hessian = ML.newton_logistic(ML.model_rows(stored, spec, F.col(o), F.lit(1.0)), len(spec.names()) + 1)
+            with ML.model_rows(stored, spec, F.col(o), F.lit(1.0)) as rows:
+                beta, hessian = ML.newton_logistic(rows, len(spec.names()) + 1)
             errors = np.sqrt(np.diag(np.linalg.inv(hessian))).tolist()
             found += list(zip([o] * len(spec.names()), spec.names(), beta, errors))
-    rows = spark.createDataFrame(found, "outcome string, feature string, coefficient double, std_error double")
-    return rows.withColumns({
+    ratios = spark.createDataFrame(found, "outcome string, feature string, coefficient double, std_error double")
+    return ratios.withColumns({
         "odds_ratio": clipped_exp(F.col("coefficient")),
         "lower": clipped_exp(F.col("coefficient") - Z_95 * F.col("std_error")),
         "upper": clipped_exp(F.col("coefficient") + Z_95 * F.col("std_error")),

@@ -98,3 +98,11 @@ def test_lbfgs_solver_reaches_the_same_minimiser(spark):
     newton = ML.fit_penalised_logistic(train, spec, "has_injury", "weight")
     lbfgs = ML.fit_penalised_logistic(train, spec, "has_injury", "weight", solver="lbfgs")
     assert np.allclose(newton[0] + [newton[1]], lbfgs[0] + [lbfgs[1]], atol=1e-3)
+
+
+def test_rows_alike_are_fitted_as_one(spark):
+    row = (30.0, 2.0, *[0] * len(ML.BINARY), *["a"] * len(ML.CATEGORICAL))
+    names = [*ML.NUMERIC, *ML.BINARY, *ML.CATEGORICAL, "label"]
+    frame = spark.createDataFrame([(*row, i % 2) for i in range(100)], names)
+    with ML.model_rows(frame, ML.learn_features(frame), F.col("label"), F.lit(0.5)) as rows:
+        assert sorted((r.y, r.w) for r in rows.collect()) == [(0.0, 25.0), (1.0, 25.0)]
