@@ -2,8 +2,9 @@
 
 The star is aggregated once, to measure cells per combination of slicer members and
 chart detail (month, street, beat or map cell). Every visual groups these cells by its
-own categories and adds the roll-ups over unused slicers, so that each view finds the
-rows it selects by an equi-join. No crash row ever meets a view.
+own categories and adds the roll-ups over unused slicers, so that each selection finds
+its rows by an equi-join. Views of a page that select the same share one answer, which is
+worked out once. No crash row ever meets a view.
 """
 
 from __future__ import annotations
@@ -70,6 +71,8 @@ KPIS = {v.page: v.name for v in VISUALS if v.category is None}
 #: Place of a map cell; the same for all of its rows.
 _PLACE = ("grid_latitude", "grid_longitude")
 _KEYS = ("visual", "category", "series")
+#: So many views at most receive their common answer together; more are dealt over several tasks.
+VIEWS_AT_ONCE = 200
 
 
 def _sums() -> list[Column]:
@@ -98,7 +101,9 @@ def visual_cells(cells: DataFrame) -> DataFrame:
             entry = F.struct(F.lit(v.page).alias("page"), F.lit(v.name).alias("visual"), c.cast("string").alias("category"), s.cast("string").alias("series"))
             entries.append(F.when((F.col("detail") == v.detail) & F.expr(v.only), entry))
     members = [F.concat(F.lit(MEMBER_PREFIX), s).alias(s) for s in SLICERS]
-    rows = cells.select(F.inline(F.array_compact(F.array(*entries))), *members, *BASE_MEASURES, *_PLACE)
+    # Every cell enters a sum for each set of unused slicers, so even few cells are dealt over all partitions.
+    dealt = cells.repartition(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")), "detail", "key", *SLICERS)
+    rows = dealt.select(F.inline(F.array_compact(F.array(*entries))), *members, *BASE_MEASURES, *_PLACE)
     keys = ("page", *_KEYS)
     for s in SLICERS:  # each step sums over one more slicer; a NULL member is in the sums alone
         rows = rows.withColumn(s, F.explode(F.array_compact(F.array(F.col(s), F.lit(ANY_MEMBER)))))
@@ -106,10 +111,10 @@ def visual_cells(cells: DataFrame) -> DataFrame:
 
 
 def selected_rows(selections: DataFrame, rolled: DataFrame) -> DataFrame:
-    """The visual cells that each view selects."""
+    """The visual cells of each selection."""
     for s in SLICERS:
         selections = selections.withColumn(s, F.explode(s))
-    return selections.join(rolled, ["page", *SLICERS]).select("view_id", *_KEYS, *BASE_MEASURES, *_PLACE)
+    return selections.join(rolled, ["page", *SLICERS]).select("selection", *_KEYS, *BASE_MEASURES, *_PLACE)
 
 
 def render_pages(rolled: DataFrame, views: DataFrame, filters: DataFrame) -> DataFrame:
@@ -119,34 +124,45 @@ def render_pages(rolled: DataFrame, views: DataFrame, filters: DataFrame) -> Dat
     against the overall rate drop the view's weather and lighting selections from the
     latter and keep the others. A view that selects nothing keeps the row of its cards.
     """
-    selections = view_selections(views.select("view_id", "page"), filters)
+    members = {s: F.sort_array(s) for s in SLICERS}  # equal selections read alike
+    asked = view_selections(views.select("view_id", "page"), filters).withColumns(members)
+    asked = asked.withColumn("selection", F.md5(F.to_json(F.struct("page", *SLICERS)).cast("binary")))
+    answers = _answers(rolled, asked.select("selection", "page", *SLICERS).distinct())
+    place = F.row_number().over(Window.partitionBy("selection").orderBy("view_id"))
+    receivers = asked.select("view_id", "selection", F.floor(place / VIEWS_AT_ONCE).alias("part"))
+    copies = answers.join(receivers.select("selection", "part").distinct(), "selection")
+    return copies.join(receivers, ["selection", "part"]).select("view_id", *_KEYS, *MEASURES)
+
+
+def _answers(rolled: DataFrame, selections: DataFrame) -> DataFrame:
+    """The rows of every visual for each selection of a page's slicer members."""
     cards = F.element_at(F.create_map(*[F.lit(x) for pair in KPIS.items() for x in pair]), F.col("page"))
-    nothing = views.select(
-        "view_id", cards.alias("visual"), *[F.lit(None).cast("string").alias(c) for c in _KEYS[1:]],
+    nothing = selections.select(
+        "selection", cards.alias("visual"), *[F.lit(None).cast("string").alias(c) for c in _KEYS[1:]],
         *[F.lit(0).cast(rolled.schema[m].dataType).alias(m) for m in BASE_MEASURES], *[F.lit(None).cast("double").alias(p) for p in _PLACE],
     ).where("visual IS NOT NULL")
-    found = with_ratios(selected_rows(selections, rolled).unionAll(nothing).groupBy("view_id", *_KEYS).agg(*_sums()))
+    found = with_ratios(selected_rows(selections, rolled).unionAll(nothing).groupBy("selection", *_KEYS).agg(*_sums()))
 
     anywhere = {s: F.array(F.lit(ANY_MEMBER)) for s in ("weather_group", "lighting_group")}
     every = selected_rows(selections.withColumns(anywhere), rolled.where(F.col("visual") == KPIS["Risk Factors"]))
     rates = ("injury_rate", "fatality_rate", "severe_or_fatal_rate")
-    overall = with_ratios(every.groupBy("view_id").agg(*_sums())).select("view_id", *[F.col(r).alias(f"overall_{r}") for r in rates])
+    overall = with_ratios(every.groupBy("selection").agg(*_sums())).select("selection", *[F.col(r).alias(f"overall_{r}") for r in rates])
 
     def share(*within: str) -> Column:
-        return safe_divide("total_crashes", F.sum("total_crashes").over(Window.partitionBy("view_id", "visual", *within)))
+        return safe_divide("total_crashes", F.sum("total_crashes").over(Window.partitionBy("selection", "visual", *within)))
 
     # Shares and ranks are needed for few rows; map cells, the most numerous, stay out of the windows.
     small = found.where(F.col("visual") != "grid_hotspots").withColumns(
         {
             "share_in_weather": share("category"),
             "condition_crash_share": share(),
-            "place": F.rank().over(Window.partitionBy("view_id", "visual").orderBy(F.desc("total_crashes"))),
+            "place": F.rank().over(Window.partitionBy("selection", "visual").orderBy(F.desc("total_crashes"))),
         }
     )
     for v in VISUALS:
         if v.top:
             small = small.where((F.col("visual") != v.name) | (F.col("place") <= v.top))
-    compared = small.join(overall, "view_id", "left").withColumns({f"{r}_vs_overall": F.col(r) - F.col(f"overall_{r}") for r in rates})
+    compared = small.join(overall, "selection", "left").withColumns({f"{r}_vs_overall": F.col(r) - F.col(f"overall_{r}") for r in rates})
     rows = compared.unionByName(found.where(F.col("visual") == "grid_hotspots"), allowMissingColumns=True)
     shown = [F.when(F.col("visual").isin([v.name for v in VISUALS if m in v.measures]), F.col(m)).alias(m) for m in MEASURES]
-    return rows.select("view_id", *_KEYS, *shown)
+    return rows.select("selection", *_KEYS, *shown)

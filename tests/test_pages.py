@@ -71,6 +71,18 @@ def test_other_pages_and_unknown_views_have_no_rows(rendered):
     assert not [r for r in rendered if r.view_id % 10 == 3 or r.view_id == 999]
 
 
+def test_equal_selections_are_answered_once(spark, star, monkeypatch):
+    """Many made-up views of one page that select the same."""
+    seen, rows = [], pages.selected_rows
+    monkeypatch.setattr(pages, "selected_rows", lambda selections, rolled: seen.append(selections) or rows(selections, rolled))
+    views = spark.range(500).selectExpr("id AS view_id", "'Risk Factors' AS page")
+    filters = views.selectExpr("view_id", "'year' AS slicer", "explode(IF(view_id % 2 = 0, array('2021', '2022'), array('2022', '2021'))) AS value")
+    out = pages.render_pages(pages.visual_cells(pages.measure_cells(star)), views, filters)
+    assert [s.count() for s in seen] == [1, 1]
+    shown = out.groupBy("visual", "category", "series").agg(F.count_distinct("view_id").alias("views"), F.count("*").alias("rows")).collect()
+    assert shown and all(r.views == r.rows == 500 for r in shown)
+
+
 def test_stored_star_equals_the_projected_one(spark, small, star):
     columns = ["crash_record_id", "year", "quarter", "month_start", "weather_group", "lighting_group", "severity_group", "mapped", "geo_grid_id", "injuries_total"]
     assert sorted(map(str, star.select(*columns).collect())) == sorted(map(str, common.star(spark, small).select(*columns).collect()))
