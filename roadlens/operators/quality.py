@@ -44,11 +44,19 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence) -> DataFram
 def check_relationships(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Child rows whose non-NULL foreign key has no parent row.
 
-    Only distinct keys meet the parent, so a key that most rows share is no burden.
+    The missing keys, few beside the rows, go to every task: rows that share a key aren't brought together.
     """
-    keys = child.where(F.col(fk).isNotNull()).select(F.col(fk).alias("__fk")).distinct()
-    missing = keys.join(parent.select(F.col(pk).alias("__pk")), F.col("__fk") == F.col("__pk"), "left_anti")
-    return child.join(missing, F.col(fk) == F.col("__fk"), "left_semi")
+    missing = missing_parents(child, fk, parent, pk)
+    return child.join(F.broadcast(missing), F.col(fk) == F.col("missing_key"), "left_semi")
+
+
+def missing_parents(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
+    """Non-NULL foreign keys that have no parent row, with the number of child rows that hold them.
+
+    Rows are counted per key before they meet the parent, so a key that most rows share is no burden.
+    """
+    keys = child.where(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("missing_key")).agg(F.count(F.lit(1)).alias("child_rows"))
+    return keys.join(parent.select(F.col(pk).alias("__pk")), F.col("missing_key") == F.col("__pk"), "left_anti")
 
 
 def check_grain(df: DataFrame, keys: Sequence[str]) -> DataFrame:

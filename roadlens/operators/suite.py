@@ -164,8 +164,8 @@ def run_suite(tables: dict[str, DataFrame], counted: dict[str, int] | None = Non
         ]
         parts.append(one.select(F.inline(F.array(*structs))))
 
-    def one_count(name: str, table: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).cast("bigint").alias("failing_rows")).select(
+    def one_count(name: str, table: str, df: DataFrame, rows: Column = F.lit(1)) -> DataFrame:
+        return df.agg(F.coalesce(F.sum(rows), F.lit(0)).cast("bigint").alias("failing_rows")).select(
             F.lit(name).alias("test_name"), F.lit(table).alias("table_name"), "failing_rows"
         )
 
@@ -195,8 +195,8 @@ def run_suite(tables: dict[str, DataFrame], counted: dict[str, int] | None = Non
     for t in tests:
         df = tables.get(t.table)
         if t.kind == "relationships":
-            bad = Q.check_relationships(df.select(t.column), t.column, tables[t.arg], t.column)
-            parts.append(one_count(t.name, t.table, bad))
+            missing = Q.missing_parents(df, t.column, tables[t.arg], t.column)
+            parts.append(one_count(t.name, t.table, missing, F.col("child_rows")))
         elif t.kind == "row" and t.column == "binary_flags":
             parts.append(one_count(t.name, t.table, Q.check_binary_flags(df)))
         elif t.kind == "table" and t.column == "reconciles_with_fact":

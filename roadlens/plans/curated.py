@@ -115,7 +115,7 @@ def relationship_violations(spark: SparkSession, base: str) -> DataFrame:
         p = dim.select(F.lit(key).alias("key_column"), F.col(key).cast("bigint").alias("key_value"))
         parents = p if parents is None else parents.unionByName(p)
     missing = child.select("key_column", "key_value").distinct().join(parents, ["key_column", "key_value"], "left_anti")
-    return child.join(missing, ["key_column", "key_value"]).select(
+    return child.join(F.broadcast(missing), ["key_column", "key_value"]).select(
         "crash_record_id", "key_column", "key_value"
     )
 

@@ -100,6 +100,18 @@ def test_relationship_check_reports_missing_parents(spark):
     assert [(r.crash_record_id, r.k) for r in bad] == [("b", 2)]
 
 
+def test_relationship_check_counts_rows_per_key(spark):
+    """A key that most rows share must not bring these rows together in one task."""
+    from roadlens.operators import quality as Q
+
+    child = spark.createDataFrame([(1,)] * 50 + [(2,)] * 3 + [(3,), (None,)], "k bigint")
+    parent = spark.createDataFrame([(1,)], "k bigint")
+    missing = Q.missing_parents(child, "k", parent, "k").select("missing_key", "child_rows")
+    assert sorted(tuple(r) for r in missing.collect()) == [(2, 3), (3, 1)]
+    plan = Q.check_relationships(child, "k", parent, "k")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [k" in plan and "LeftSemi" in plan
+
+
 def test_violations_counted_while_writing_equal_those_of_a_scan(spark, data_dir, tmp_path):
     base, target = f"{data_dir}/odd", str(tmp_path / "warehouse")
     curated.build_star_schema(spark, base, target)
