balanced_class_weights: split and count the model frame for all outcomes together

Symptom: the model run behind balanced_class_weights read the model frame 28 times and rewrote it for each of the three outcomes, so the part of its cost that follows the data was large.
Evidence: on 916,200 crashes it read 25.7 million rows and shuffled 85 MB, of which 67 MB grouped the same features once per outcome. From 91,620 to 916,200 crashes, executor CPU grew with the power 0.77 of the rows and shuffle with 0.81.
Fix: one pass assigns the training and test rows of all outcomes, from the cut-off of each class instead of a table of all hash buckets. Equal features are counted together once, with the training rows of each class, and the three fits start from these counts.
Effect: at 1 GB of input CPU 1128 -> 817 s, shuffle 0.58 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 7.28 -> 4.93 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 3012 -> 2015 s, shuffle 2.74 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 40.13 -> 25.87 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 1077 -> 831 s, shuffle 0.58 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 7.28 -> 4.93 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -33,6 +33,7 @@ ID_COLS = ["row_id"]
 NUMERIC = ["posted_speed_limit", "unit_count"]
 BINARY = ["is_weekend", "is_dark", "is_bad_weather", "is_intersection", "is_hit_and_run"]
 CATEGORICAL = ["crash_hour", "crash_month", "trafficway_type", "traffic_control_device"]
+FEATURES = [*NUMERIC, *BINARY, *CATEGORICAL]
 OUTCOMES = ["has_injury", "is_severe", "is_fatal"]
 INFREQUENT = "infrequent"
 BUCKET_BITS = 16
@@ -60,42 +61,54 @@ def _row_hash(seed: int, salt: str, ids: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(seed), F.lit(salt), *[F.col(c) for c in ids])
 
 
-def stratified_test_flag(
-    frame: DataFrame, label: str, test_fraction: float = 0.2, seed: int = 42, ids: Sequence[str] = ID_COLS
-) -> DataFrame:
-    """Add ``test_<label>``: exactly round(test_fraction × class size) test rows per class.
-
-    Halves round up. Rows are ordered by a seeded hash of their identity, so
-    the split is repeatable on any partitioning.
-    """
-    h = _row_hash(seed, label, ids)
-    tagged = frame.withColumns({"__h": h, "__b": F.shiftright(h, 64 - BUCKET_BITS), "__y": F.col(label)})
-    per_bucket = tagged.groupBy("__y", "__b").agg(F.count(F.lit(1)).alias("__cnt"))
+def _split_cuts(frame: DataFrame, label: str, bucket: Column, test_fraction: float) -> DataFrame:
+    """Per class with test rows: the bucket that holds the last of them, the rows before that bucket and the number of test rows."""
+    per_bucket = frame.groupBy(F.col(label).alias("y"), bucket.alias("b")).agg(F.count(F.lit(1)).alias("rows"))
     # The bucket table is bounded (2 classes × 2^16 buckets), so windows over it are small.
-    by_class = Window.partitionBy("__y")
-    ordered = by_class.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    by_class = Window.partitionBy("y")
+    earlier = by_class.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     tenths = int(round(test_fraction * 10))
     buckets = per_bucket.select(
-        "__y",
-        "__b",
-        "__cnt",
-        F.coalesce(F.sum("__cnt").over(ordered), F.lit(0)).alias("__before"),
+        "y",
+        "b",
+        F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"),
         # round(fraction × n) with halves up, in integers when the fraction is in tenths.
         (
-            F.floor((F.sum("__cnt").over(by_class) * tenths + 5) / 10)
+            F.floor((F.sum("rows").over(by_class) * tenths + 5) / 10)
             if abs(test_fraction * 10 - tenths) < 1e-12
-            else F.floor(F.sum("__cnt").over(by_class) * test_fraction + 0.5)
-        ).alias("__k"),
+            else F.floor(F.sum("rows").over(by_class) * test_fraction + 0.5)
+        ).alias("test_rows"),
     )
-    joined = tagged.join(F.broadcast(buckets), ["__y", "__b"])
-    whole_test = F.col("__before") + F.col("__cnt") <= F.col("__k")
-    whole_train = F.col("__before") >= F.col("__k")
-    settled = joined.where(whole_test | whole_train).withColumn("__test", whole_test)
-    boundary = joined.where(~whole_test & ~whole_train)
-    rank = F.row_number().over(Window.partitionBy("__y", "__b").orderBy("__h", *ids))
-    ranked = boundary.withColumn("__test", F.col("__before") + rank <= F.col("__k"))
-    out = settled.unionByName(ranked)
-    return out.withColumnRenamed("__test", f"test_{label}").drop("__h", "__b", "__y", "__cnt", "__before", "__k")
+    last = (F.col("before") < F.col("test_rows")) & (F.col("before") + F.col("rows") >= F.col("test_rows"))
+    return buckets.where(last).select(F.col("y").alias(label), F.struct(F.col("b").alias("cut"), "before", "test_rows").alias(f"__{label}"))
+
+
+def stratified_test_flag(
+    frame: DataFrame, label: str | Sequence[str], test_fraction: float = 0.2, seed: int = 42, ids: Sequence[str] = ID_COLS
+) -> DataFrame:
+    """Add ``test_<label>``, for one label or several: exactly round(test_fraction × class size) test rows per class.
+
+    Halves round up. Rows are ordered by a seeded hash of their identity, so
+    the split is repeatable on any partitioning. Every label has a split of its own;
+    several together cost one pass over whole rows.
+    """
+    labels = [label] if isinstance(label, str) else list(label)
+    tagged, ranked_too, by_bucket, by_rank = frame, F.lit(False), {}, {}
+    for o in labels:
+        h = _row_hash(seed, o, ids)
+        bucket = F.shiftright(h, 64 - BUCKET_BITS)
+        # Two rows at most: a bounded broadcast.
+        cuts = _split_cuts(frame, o, bucket, test_fraction)
+        tagged = tagged.where(F.col(o).isNotNull()).join(F.broadcast(cuts), o, "left")
+        cut = F.col(f"__{o}.cut")
+        at_cut = F.coalesce(bucket == cut, F.lit(False))
+        ranked_too = ranked_too | at_cut
+        by_bucket[f"test_{o}"] = F.coalesce(bucket < cut, F.lit(False))
+        place = F.col(f"__{o}.before") + F.row_number().over(Window.partitionBy(o, bucket).orderBy(h, *ids))
+        by_rank[f"test_{o}"] = F.when(at_cut, place <= F.col(f"__{o}.test_rows")).otherwise(by_bucket[f"test_{o}"])
+    # Only the rows of the buckets with a cut are ranked.
+    out = tagged.where(~ranked_too).withColumns(by_bucket).unionByName(tagged.where(ranked_too).withColumns(by_rank))
+    return out.select(*frame.columns, *by_bucket)
 
 
 def split_counts(split_frame: DataFrame, outcomes: Sequence[str] = OUTCOMES) -> DataFrame:
@@ -116,9 +129,25 @@ def split_counts(split_frame: DataFrame, outcomes: Sequence[str] = OUTCOMES) ->
     return split_frame.agg(*aggs).select(F.inline(F.array(*structs)))
 
 
-def class_weights(train: DataFrame, label: str) -> DataFrame:
-    """(class, class_rows, weight = n / (2 × class_rows)) over training rows."""
-    counts = train.groupBy(F.col(label).alias("class")).agg(F.count(F.lit(1)).cast("bigint").alias("class_rows"))
+def count_alike(split_frame: DataFrame, outcomes: Sequence[str] = OUTCOMES) -> DataFrame:
+    """Rows alike in all features as one, with the training rows of each outcome's classes among them."""
+    counts = [count_true((F.col(o) == y) & ~F.col(f"test_{o}")).alias(f"{o}_{y}") for o in outcomes for y in (0, 1)]
+    return split_frame.groupBy(*FEATURES).agg(*counts)
+
+
+def counted_training_rows(alike: DataFrame, outcome: str) -> DataFrame:
+    """An outcome's training rows from :func:`count_alike`: features, label and how many ``times`` a row occurs."""
+    classes = F.array(*[F.struct(F.lit(y).alias(outcome), F.col(f"{outcome}_{y}").alias("times")) for y in (0, 1)])
+    return alike.select(*FEATURES, F.inline(classes)).where("times > 0")
+
+
+def _times(times: str | None) -> Column:
+    return F.lit(1) if times is None else F.col(times)
+
+
+def class_weights(train: DataFrame, label: str, times: str | None = None) -> DataFrame:
+    """(class, class_rows, weight = n / (2 × class_rows)) over training rows, each counted ``times`` (once by default)."""
+    counts = train.groupBy(F.col(label).alias("class")).agg(F.sum(_times(times)).cast("bigint").alias("class_rows"))
     n = F.sum("class_rows").over(Window.partitionBy())  # over at most two rows
     return counts.select("class", "class_rows", (n / (2.0 * F.col("class_rows"))).alias("weight"))
 
@@ -157,16 +186,16 @@ class FeatureSpec:
         return cols
 
 
-def learn_features(train: DataFrame, min_frequency: float = 0.005) -> FeatureSpec:
-    """Training medians and one-hot vocabularies (bounded by 1 / min_frequency levels)."""
+def learn_features(train: DataFrame, min_frequency: float = 0.005, times: str | None = None) -> FeatureSpec:
+    """Training medians and one-hot vocabularies (bounded by 1 / min_frequency levels); a row counts ``times``, once by default."""
     stats = train.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.percentile(F.col(c), 0.5).alias(c) for c in NUMERIC],
+        F.coalesce(F.sum(_times(times)), F.lit(0)).alias("n"),
+        *[F.percentile(F.col(c), 0.5, _times(times)).alias(c) for c in NUMERIC],
     ).first()
     n = stats["n"]
     medians = {c: stats[c] for c in NUMERIC}
     pairs = F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).alias("level")) for c in CATEGORICAL])
-    counts = train.select(F.inline(pairs)).groupBy("col", "level").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = train.select(_times(times).alias("times"), F.inline(pairs)).groupBy("col", "level").agg(F.sum("times").alias("cnt"))
     frequent_mask = F.col("cnt") >= F.lit(min_frequency * n)
     summary = counts.groupBy("col").agg(
         F.sort_array(F.collect_list(F.when(frequent_mask, F.col("level")))).alias("frequent"),
@@ -305,15 +334,19 @@ def newton_logistic(rows: DataFrame, n_features: int, max_iter: int = 60) -> tup
 
 
 @contextmanager
-def model_rows(frame: DataFrame, spec: FeatureSpec, label: Column, weight: Column) -> Iterator[DataFrame]:
+def model_rows(
+    frame: DataFrame, spec: FeatureSpec, label: Column, weight: Column, times: str | None = None
+) -> Iterator[DataFrame]:
     """Features with a one for the intercept, label and weight, as the solvers read them.
 
-    Rows alike in all of these count as one with their weights added up. They are kept as
+    Rows alike in all of these count as one with their weights added up; ``times`` names the
+    column that says how many each row stands for, if that is done. They are kept as
     they are in ``frame`` while the solver runs; indicators, many times larger, are made in
     every pass.
     """
-    keys = [*NUMERIC, *BINARY, *CATEGORICAL, label.cast("double").alias("y"), weight.cast("double").alias("each")]
-    alike = frame.groupBy(*keys).agg(F.count(F.lit(1)).alias("times")).persist()
+    keys = [*FEATURES, label.cast("double").alias("y"), weight.cast("double").alias("each")]
+    alike = frame.select(*keys, F.col(times).alias("times")) if times else frame.groupBy(*keys).agg(F.count(F.lit(1)).alias("times"))
+    alike.persist()
     try:
         yield alike.select(F.array(*spec.columns(), F.lit(1.0)).alias("x"), "y", (F.col("each") * F.col("times")).alias("w"))
     finally:
@@ -322,7 +355,7 @@ def model_rows(frame: DataFrame, spec: FeatureSpec, label: Column, weight: Colum
 
 def fit_penalised_logistic(
     train: DataFrame, spec: FeatureSpec, label: str, weight: str, ids: Sequence[str] = ID_COLS,
-    solver: str = "newton", max_iter: int = 1000, tol: float = 1e-10,
+    solver: str = "newton", max_iter: int = 1000, tol: float = 1e-10, times: str | None = None,
 ) -> tuple[list[float], float]:
     """Weighted logistic regression with an L2 penalty on all coefficients, intercept included.
 
@@ -330,12 +363,14 @@ def fit_penalised_logistic(
     :func:`newton_logistic`, exact to machine precision in a few passes; the
     feature count is bounded by the vocabulary rule, so its Hessian is small.
     ``solver="lbfgs"`` uses MLlib instead, for feature spaces too wide for a
-    Hessian.
+    Hessian; it takes every row once. ``times`` is as in :func:`model_rows`.
     """
     if solver == "newton":
-        with model_rows(train, spec, F.col(label), F.col(weight)) as rows:
+        with model_rows(train, spec, F.col(label), F.col(weight), times) as rows:
             beta, _ = newton_logistic(rows, len(spec.names()) + 1)
         return beta[:-1], beta[-1]
+    if times:
+        raise ValueError("this solver takes every row once")
     return _fit_mllib(train, spec, label, weight, ids, max_iter, tol)
 
 

@@ -38,31 +38,29 @@ _RUNS: dict[tuple, ModelRun] = {}
 PARALLEL_FITS = 3
 
 
-def _fit(train: DataFrame, outcome: str) -> tuple[ML.FeatureSpec, list[float], float]:
-    """Features, coefficients and intercept of a class-weighted model."""
-    weights = ML.class_weights(train, outcome)
+def _fit(train: DataFrame, outcome: str, times: str | None = None) -> tuple[ML.FeatureSpec, list[float], float]:
+    """Features, coefficients and intercept of a class-weighted model; ``times`` names a column of row counts."""
+    weights = ML.class_weights(train, outcome, times)
     # Two rows at most: a bounded broadcast.
     weighted = train.join(F.broadcast(weights.select(F.col("class").alias(outcome), "weight")), outcome)
-    spec = ML.learn_features(train)
-    return spec, *ML.fit_penalised_logistic(weighted, spec, outcome, "weight")
+    spec = ML.learn_features(train, times=times)
+    return spec, *ML.fit_penalised_logistic(weighted, spec, outcome, "weight", times=times)
 
 
 def _build(spark: SparkSession, base: str) -> ModelRun:
     root = f"{work_dir(spark)}/roadlens/models"
     frame = ML.model_frame(common.features(spark, base, with_row_id=True))
-    # Each split step reads its input twice (bucket totals, then assignment), so
-    # the frame is stored once and every outcome's split is stored in turn:
-    # the lineage stays linear instead of doubling per outcome.
+    # The split reads its input several times (bucket totals, then assignment), so the frame is stored first.
     stored = spark.read.parquet(replace_table(frame, f"{root}/frame"))
-    frame_path = ""
-    for o in ML.OUTCOMES:
-        frame_path = replace_table(ML.stratified_test_flag(stored, o), f"{root}/frame_split_{o}")
-        stored = spark.read.parquet(frame_path)
+    frame_path = replace_table(ML.stratified_test_flag(stored, ML.OUTCOMES), f"{root}/frame_split")
+    stored = spark.read.parquet(frame_path)
+    # All fits read the same features, so equal ones are counted together once for all outcomes.
+    alike = spark.read.parquet(replace_table(ML.count_alike(stored), f"{root}/frame_alike"))
 
     # The three fits are independent: their Spark jobs run side by side, so
     # the executors stay busy while the driver solves each Newton step.
     with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        fitted = dict(zip(ML.OUTCOMES, pool.map(lambda o: _fit(stored.where(~F.col(f"test_{o}")), o), ML.OUTCOMES)))
+        fitted = dict(zip(ML.OUTCOMES, pool.map(lambda o: _fit(ML.counted_training_rows(alike, o), o, "times"), ML.OUTCOMES)))
 
     coef_rows = []
     score_frames = []

@@ -42,6 +42,38 @@ def test_split_sizes_are_exact_and_repeatable(spark):
     assert sorted(a.select(*key).collect()) == sorted(b.select(*key).collect())
 
 
+def test_one_pass_splits_all_outcomes_as_single_ones_do(spark):
+    frame = _frame(spark, 3000)
+    frame = frame.unionAll(frame.where("row_id < 900")).withColumn("is_fatal", F.when(F.col("row_id") != 5, F.col("is_fatal")))
+    together = ML.stratified_test_flag(frame, ML.OUTCOMES)
+    assert together.columns == [*frame.columns, *[f"test_{o}" for o in ML.OUTCOMES]]
+    assert together.count() == frame.where("is_fatal IS NOT NULL").count()  # a row without a label has no class
+    frame = frame.where("is_fatal IS NOT NULL")
+    for o in ML.OUTCOMES:
+        key = ["row_id", o, f"test_{o}"]
+        assert sorted(together.select(*key).collect()) == sorted(ML.stratified_test_flag(frame, o).select(*key).collect())
+        tests = {r[o]: (r["n"], r["t"]) for r in together.groupBy(o).agg(F.count("*").alias("n"), F.count_if(f"test_{o}").alias("t")).collect()}
+        assert all(t == (2 * n + 5) // 10 for n, t in tests.values()) and len(tests) == 2
+    assert ML.stratified_test_flag(frame.limit(0), ML.OUTCOMES).count() == 0
+
+
+def test_counted_rows_give_the_model_of_single_rows(spark):
+    frame = _frame(spark, 300)
+    split = ML.stratified_test_flag(frame.unionAll(frame).unionAll(frame.where("row_id % 3 = 0")), ML.OUTCOMES)
+    alike = ML.count_alike(split)
+    assert alike.count() <= 300
+    for o in ("has_injury", "is_severe"):
+        found = []
+        for train, times in ((split.where(~F.col(f"test_{o}")), None), (ML.counted_training_rows(alike, o), "times")):
+            weights = ML.class_weights(train, o, times)
+            spec = ML.learn_features(train, times=times)
+            weighted = train.join(weights.select(F.col("class").alias(o), "weight"), o)
+            coefs, intercept = ML.fit_penalised_logistic(weighted, spec, o, "weight", times=times)
+            found.append((sorted(weights.collect()), spec, np.array([*coefs, intercept])))
+        assert found[0][:2] == found[1][:2]
+        assert np.allclose(found[0][2], found[1][2], atol=1e-10)
+
+
 def test_features_merge_rare_levels_and_drop_first(spark):
     frame = _frame(spark)
     spec = ML.learn_features(frame, min_frequency=0.005)
