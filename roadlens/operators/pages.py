@@ -101,10 +101,11 @@ def visual_cells(cells: DataFrame) -> DataFrame:
             entry = F.struct(F.lit(v.page).alias("page"), F.lit(v.name).alias("visual"), c.cast("string").alias("category"), s.cast("string").alias("series"))
             entries.append(F.when((F.col("detail") == v.detail) & F.expr(v.only), entry))
     members = [F.concat(F.lit(MEMBER_PREFIX), s).alias(s) for s in SLICERS]
-    # Every cell enters a sum for each set of unused slicers, so even few cells are dealt over all partitions.
-    dealt = cells.repartition(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")), "detail", "key", *SLICERS)
-    rows = dealt.select(F.inline(F.array_compact(F.array(*entries))), *members, *BASE_MEASURES, *_PLACE)
     keys = ("page", *_KEYS)
+    rows = cells.select(F.inline(F.array_compact(F.array(*entries))), *members, *BASE_MEASURES, *_PLACE)
+    # The cells of a category meet in one task before they are multiplied, so their sums need no further
+    # shuffle. There are many times more sums than cells, so each task takes fewer cells than usual.
+    rows = rows.repartition(4 * int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
     for s in SLICERS:  # each step sums over one more slicer; a NULL member is in the sums alone
         rows = rows.withColumn(s, F.explode(F.array_compact(F.array(F.col(s), F.lit(ANY_MEMBER)))))
     return rows.groupBy(*keys, *SLICERS).agg(*_sums())

@@ -71,6 +71,17 @@ def test_other_pages_and_unknown_views_have_no_rows(rendered):
     assert not [r for r in rendered if r.view_id % 10 == 3 or r.view_id == 999]
 
 
+def test_sums_over_slicers_are_not_shuffled(spark, star):
+    """Only the cells are dealt out, not the many sums that they enter; rows without a street or beat are summed as well."""
+    cells = spark.createDataFrame(pages.measure_cells(star).collect(), pages.measure_cells(star).schema)
+    rolled = pages.visual_cells(cells)
+    assert rolled._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    everything = rolled.where(" AND ".join(f"{s} = '{M.ANY_MEMBER}'" for s in M.SLICERS))
+    unnamed = everything.where("visual = 'top_mapped_streets' AND category IS NULL").agg(F.sum("total_crashes")).first()[0]
+    assert (unnamed or 0) == star.where("street_name IS NULL").count()
+    assert everything.where("visual = 'overview_kpis'").first().total_crashes == star.count()
+
+
 def test_equal_selections_are_answered_once(spark, star, monkeypatch):
     """Many made-up views of one page that select the same."""
     seen, rows = [], pages.selected_rows
