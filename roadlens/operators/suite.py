@@ -4,14 +4,15 @@ Each test is declared as data (kind, table, column, argument). Row-level
 tests of a table (not NULL, accepted values, hand-written row predicates) are
 fused into a single aggregate per table, so they cost one scan, or none if the
 violations were counted while the table was written. Key tests
-(uniqueness, grain, relationships) each need a grouping or an anti join and
-are one small job each. Failing rows count violating rows; a test passes with
+(uniqueness, grain, relationships) need a grouping or an anti join, one per
+table and kind. Failing rows count violating rows; a test passes with
 zero.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -164,8 +165,8 @@ def run_suite(tables: dict[str, DataFrame], counted: dict[str, int] | None = Non
         ]
         parts.append(one.select(F.inline(F.array(*structs))))
 
-    def one_count(name: str, table: str, df: DataFrame, rows: Column = F.lit(1)) -> DataFrame:
-        return df.agg(F.coalesce(F.sum(rows), F.lit(0)).cast("bigint").alias("failing_rows")).select(
+    def one_count(name: str, table: str, df: DataFrame) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).cast("bigint").alias("failing_rows")).select(
             F.lit(name).alias("test_name"), F.lit(table).alias("table_name"), "failing_rows"
         )
 
@@ -192,12 +193,31 @@ def run_suite(tables: dict[str, DataFrame], counted: dict[str, int] | None = Non
         ]
         parts.append(one.select(F.inline(F.array(*structs))))
 
+    # Relationships of one table share a pass as well: its keys are unpivoted to (column, value)
+    # and counted before they meet those of all its parents.
+    def keys(df: DataFrame, *columns: str) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("bigint").alias("v")) for c in columns])
+        return df.select(F.explode(pairs).alias("key")).where("key.v IS NOT NULL")
+
+    related: dict[str, list[Test]] = {}
     for t in tests:
-        df = tables.get(t.table)
         if t.kind == "relationships":
-            missing = Q.missing_parents(df, t.column, tables[t.arg], t.column)
-            parts.append(one_count(t.name, t.table, missing, F.col("child_rows")))
-        elif t.kind == "row" and t.column == "binary_flags":
+            related.setdefault(t.table, []).append(t)
+    for table, group in related.items():
+        parents = reduce(DataFrame.unionAll, [keys(tables[t.arg], t.column) for t in group])
+        missing = Q.missing_parents(keys(tables[table], *[t.column for t in group]), "key", parents, "key")
+        held = [F.when(F.col("missing_key.c") == t.column, F.col("child_rows")) for t in group]
+        one = missing.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(f"r{i}") for i, n in enumerate(held)])
+        structs = [
+            F.struct(F.lit(t.name).alias("test_name"), F.lit(t.table).alias("table_name"),
+                     F.col(f"r{i}").alias("failing_rows"))
+            for i, t in enumerate(group)
+        ]
+        parts.append(one.select(F.inline(F.array(*structs))))
+
+    for t in tests:
+        df = tables.get(t.table)
+        if t.kind == "row" and t.column == "binary_flags":
             parts.append(one_count(t.name, t.table, Q.check_binary_flags(df)))
         elif t.kind == "table" and t.column == "reconciles_with_fact":
             parts.append(one_count(t.name, t.table, Q.check_totals_reconcile(tables["fact"], df)))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,15 +158,19 @@ def approx_distinct_crash_ids(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def curated_tables(staged: DataFrame) -> dict[str, DataFrame]:
-    """The staged view and every table built from it, keyed by suite table name."""
+def curated_tables(staged: DataFrame, members: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The staged view and every table built from it, keyed by suite table name.
+
+    ``members`` holds the rows that dimensions are made from, if they are not to read the staged rows.
+    """
     fact = build_fact(staged)
+    members = members or {}
     return {
         "staged": staged,
-        "dim_date": dim_date(staged),
-        "dim_weather": dim_weather(staged),
-        "dim_lighting": dim_lighting(staged),
-        "dim_severity": dim_severity(staged),
+        "dim_date": dim_date(members.get("dim_date", staged)),
+        "dim_weather": dim_weather(members.get("dim_weather", staged)),
+        "dim_lighting": dim_lighting(members.get("dim_lighting", staged)),
+        "dim_severity": dim_severity(members.get("dim_severity", staged)),
         "fact": fact,
         "mart_daily": mart_crashes_daily(fact),
         "mart_risk": mart_risk_factors(staged),
@@ -227,6 +233,21 @@ def stored_star(spark: SparkSession, base: str) -> DataFrame:
     return joined_star(fact, dates, *others)
 
 
+@contextmanager
+def dimension_members(staged: DataFrame) -> Iterator[dict[str, DataFrame]]:
+    """Per dimension, the distinct staged values that it is made from, all found in one pass and kept meanwhile."""
+    sources = {
+        "dim_date": "crash_date", "dim_weather": "weather_condition",
+        "dim_lighting": "lighting_condition", "dim_severity": "most_severe_injury",
+    }
+    values = staged.groupingSets([[F.col(c)] for c in sources.values()], *sources.values())
+    found = values.agg(*[(F.grouping(c) == 0).alias(f"of_{d}") for d, c in sources.items()]).persist()
+    try:
+        yield {d: found.where(f"of_{d}").select(c) for d, c in sources.items()}
+    finally:
+        found.unpersist()
+
+
 def write_curated(build: str, raw: DataFrame) -> dict[str, DataFrame]:
     """Write dimensions, fact, marts and test results into a build; return the tables as stored.
 
@@ -243,14 +264,16 @@ def write_curated(build: str, raw: DataFrame) -> dict[str, DataFrame]:
         stored[name] = write_in_build(counts[name].rows, build, BUILT_NAMES[name])
 
     write("fact", build_fact(counts["staged"].rows))
-    for name in ("dim_date", "dim_weather", "dim_lighting", "dim_severity"):
-        write(name, curated_tables(staged)[name])
+    with dimension_members(staged) as members:
+        for name in members:
+            write(name, curated_tables(staged, members)[name])
     fact = stored["fact"]
     write("mart_daily", mart_crashes_daily(fact))
     write("mart_risk", mart_risk_from_fact(fact, stored["dim_weather"], stored["dim_lighting"]))
     write("mart_severity", mart_severity_summary(fact))
     counted = {test: n for table in counts.values() for test, n in table.values().items()}
-    results = write_in_build(run_suite(stored | {"raw": raw}, counted), build, "quality_suite")
+    # The fact holds the staged ids row for row, so both tables' ids are tested in one pass over it.
+    results = write_in_build(run_suite(stored | {"raw": raw, "staged": fact}, counted), build, "quality_suite")
     failed = [r["test_name"] for r in results.where(~F.col("passed")).select("test_name").collect()]
     if failed:
         _LOG.warning("quality tests failing after build: %s", ", ".join(sorted(failed)))

@@ -1,11 +1,13 @@
 """Invariants of the curated layer and the data tests, on the small and odd tables."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from roadlens.operators.suite import declared_tests
+from roadlens.operators.suite import declared_tests, run_suite
 from roadlens.plans import common, curated
-from roadlens.sources import read_build
+from roadlens.sources import read_build, write_in_build
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -119,3 +121,33 @@ def test_violations_counted_while_writing_equal_those_of_a_scan(spark, data_dir,
     assert stored == {r.test_name: r.failing_rows for r in curated.quality_suite(spark, base).collect()}
     built = read_build(spark, target, "mart_risk_factors").drop("average_posted_speed_limit", "average_units_per_crash")
     assert sorted(built.collect()) == sorted(curated.risk_factor_mart(spark, base).select(built.columns).collect())
+
+
+def test_dimensions_and_keys_are_read_in_one_pass(spark, data_dir):
+    """Rows with missing dates and labels give the same dimensions; the suite reads the fact's keys once."""
+    for folder in ("sf0.001", "odd"):
+        staged = common.staged(spark, f"{data_dir}/{folder}")
+        staged = staged.unionAll(staged.limit(3).withColumns({c: F.lit(None).cast(staged.schema[c].dataType) for c in ("crash_date", "weather_condition", "most_severe_injury")}))
+        plain = curated.curated_tables(staged)
+        with curated.dimension_members(staged) as members:
+            tables = curated.curated_tables(staged, members)
+            for name in ("dim_date", "dim_weather", "dim_lighting", "dim_severity"):
+                assert sorted(map(str, tables[name].collect())) == sorted(map(str, plain[name].collect())), name
+
+
+def test_suite_counts_rows_without_parents_per_key(spark, small):
+    tables = curated.curated_tables(common.staged(spark, small)) | {"raw": common.raw(spark, small)}
+    labels = [r.weather_key for r in tables["dim_weather"].collect()]
+    tables["dim_weather"] = tables["dim_weather"].where(F.col("weather_key") != labels[0])
+    lost = tables["fact"].where(F.col("weather_key") == labels[0]).count()
+    found = {r.test_name: r.failing_rows for r in run_suite(tables).where("test_name LIKE 'relationships%'").collect()}
+    keys = ("date_key", "weather_key", "lighting_key", "severity_key")
+    assert found == {f"relationships:fact.{k}": lost if k == "weather_key" else 0 for k in keys}
+
+
+def test_suite_reads_the_keys_of_the_fact_once(spark, small, tmp_path):
+    tables = curated.curated_tables(common.staged(spark, small)) | {"raw": common.raw(spark, small)}
+    tables["fact"] = write_in_build(tables["fact"], str(tmp_path), "fact")
+    plan = run_suite(tables)._jdf.queryExecution().optimizedPlan().toString()
+    # Row tests, unique ids, all relationships, and totals against the daily mart.
+    assert len(re.findall(r"Relation \[crash_record_id#\d+,date_key#", plan)) == 4
